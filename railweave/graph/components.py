@@ -90,6 +90,7 @@ def _with_mirror_image(graph: Graph) -> Graph:
         ),
         2 * graph.n_vertices,
         2 * graph.n_edges,
+        graph.is_even,
     )
 
 

@@ -1,14 +1,11 @@
 """PageRank by power iteration, and by passing on increments."""
 
 from collections.abc import Callable
-from itertools import pairwise
-from math import ceil, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railweave.graph.structure import STEPS_PER_JOB, Adjacency, Graph, adjacency_of, gather, own
-from railweave.operators.skew import Salting
+from railweave.graph.structure import STEPS_PER_JOB, Graph, adjacency_of, gather, own
 from railweave.sources.workspace import RollingStore
 
 DAMPING = 0.9
@@ -16,6 +13,7 @@ MAX_ITERATIONS = 100
 TOLERANCE_PER_STATION = 1e-6
 # Without this cap the threshold would exceed any possible change at two million stations.
 TOLERANCE_STATION_CAP = 1_000
+ITERATIONS_PER_SAVE = 8
 
 
 class NotConvergedError(RuntimeError):
@@ -38,35 +36,51 @@ def pagerank(
 
     The result is the first iterate whose absolute changes sum to less than ``threshold``; a
     threshold of 0 runs exactly ``max_iterations``. ``start`` gives every vertex a first rank,
-    summing to 1, and ``on_progress`` receives the ranks after each Spark job.
+    summing to 1. Iterates are cached where the edges lie, so each takes one shuffle; every few
+    are also saved, and handed to ``on_progress``.
     """
     if graph.n_vertices == 0:
         return graph.vertices.selectExpr("id", "0D AS pagerank")
     if threshold is None:
         threshold = TOLERANCE_PER_STATION * min(graph.n_vertices, TOLERANCE_STATION_CAP)
-    restart = f"{1 / graph.n_vertices!r}D" if home is None else f"double(id = {home})"
-    ranks = graph.vertices.selectExpr("id", f"{restart} AS pagerank") if start is None else start
 
+    def restart(mass: float, vertex: str) -> str:
+        share = mass / graph.n_vertices if home is None else mass
+        receives = f"{vertex} >= 0" if home is None else f"{vertex} = {home}"
+        # A bare number would become part of the generated code, to be compiled anew each time.
+        return f"array(0D, {share!r}D)[int({receives})]"
+
+    if start is None:
+        start = graph.vertices.selectExpr("id", f"{restart(1.0, 'id')} AS pagerank")
+    sent = "sum(if(out_weight > 0, pagerank, 0))"
+    received = f"{damping!r}D * sum(if(stay, 0, pagerank * weight / out_weight))"
     progress = RollingStore()
-    changes: list[float] = []
-    with adjacency_of(_with_shares(graph, damping)) as adjacency:
-        while len(changes) < max_iterations:
-            n_steps = min(_steps_needed(changes, threshold), max_iterations - len(changes))
-            iterates = _iterate(adjacency, ranks, restart, n_steps, progress)
-            steps = list(pairwise(iterates.columns[1:]))
-            moved = iterates.selectExpr(*[f"sum(abs({new} - {old}))" for old, new in steps]).first()
-            for (_, latest), change in zip(steps, moved):
-                changes.append(change)
-                if change < threshold:
-                    break
-            ranks = iterates.selectExpr("id", f"{latest} AS pagerank")
-            if on_progress:
-                on_progress(ranks)
-            if changes[-1] < threshold:
-                return ranks
+    ranks, figures = progress.save(start.join(_out_weights(graph), "id", "left"), sent=sent)
+    with adjacency_of(graph) as adjacency:
+        for iteration in range(1, max_iterations + 1):
+            rest = restart(1 - damping * figures["sent"], "dst")
+            updated = gather(
+                adjacency.follow(ranks),
+                f"{received} + {rest} AS pagerank",
+                f"{own('pagerank')} AS previous",
+                f"{own('out_weight')} AS out_weight",
+            ).persist()
+            figures = updated.selectExpr(f"{sent} sent", "sum(abs(pagerank - previous)) change")
+            figures = figures.first()
+            ranks.unpersist()
+            ranks = updated
+
+            has_converged = figures["change"] < threshold
+            if has_converged or iteration == max_iterations or iteration % ITERATIONS_PER_SAVE == 0:
+                ranks, _ = progress.save(updated)
+                updated.unpersist()
+                if on_progress:
+                    on_progress(ranks.select("id", "pagerank"))
+            if has_converged:
+                return ranks.select("id", "pagerank")
     if threshold > 0:
         raise NotConvergedError(f"PageRank did not converge in {max_iterations} iterations")
-    return ranks
+    return ranks.select("id", "pagerank")
 
 
 def incremental_pagerank(graph: Graph, reset: float = 0.15, tolerance: float = 1e-4) -> DataFrame:
@@ -78,9 +92,11 @@ def incremental_pagerank(graph: Graph, reset: float = 0.15, tolerance: float = 1
     if graph.n_vertices == 0:
         return graph.vertices.selectExpr("id", "0D AS pagerank")
     is_sending = f"increment > {tolerance!r}D"
+    totals = graph.edges_with(_out_weights(graph), ["src"])
+    shares = totals.selectExpr("src", "dst", f"{1 - reset!r}D * weight / src_out_weight AS weight")
     state = graph.vertices.selectExpr("id", f"{reset!r}D AS total", f"{reset!r}D AS increment")
     progress = RollingStore()
-    with adjacency_of(_with_shares(graph, 1 - reset)) as adjacency:
+    with adjacency_of(graph.with_edges(shares)) as adjacency:
         while True:
             wave = state.where(is_sending)
             resting = state.where(f"NOT {is_sending}").selectExpr("id", "total", "0D")
@@ -96,51 +112,5 @@ def incremental_pagerank(graph: Graph, reset: float = 0.15, tolerance: float = 1
                 return state.selectExpr("id", f"total * {scale!r}D AS pagerank")
 
 
-def _with_shares(graph: Graph, damping: float) -> Graph:
-    """Reweight each edge to the part of its source's rank that it carries."""
-    totals = graph.edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    hubs = Salting.measure(graph.edges, ["src"], n_rows=graph.n_edges)
-    share = f"{damping!r}D * weight / total AS weight"
-    edges = hubs.join(graph.edges, totals).selectExpr("src", "dst", share)
-    return graph.with_edges(edges)
-
-
-def _iterate(
-    adjacency: Adjacency, ranks: DataFrame, restart: str, n_steps: int, progress: RollingStore
-) -> DataFrame:
-    """Run several iterations in one job; returns ``id`` and the iterates ``rank_0``, ``rank_1``...
-
-    How much rank restarts in an iteration is a sum over all vertices, which would end the job
-    each time. But the iteration is linear, so two vectors travel the edges without any restarts:
-    ``flow``, from the present ranks, and ``pulse``, from one unit of restart. Iterate ``t`` is
-    ``flow_t`` plus each restart ``i`` times ``pulse_(t - i)``, and the size of each restart
-    follows afterwards from the rule that ranks sum to 1.
-    """
-    state = ranks.selectExpr("id", "pagerank AS flow_0", f"{restart} AS pulse_0")
-    names = ["flow_0", "pulse_0"]
-    for step in range(1, n_steps + 1):
-        state = gather(
-            adjacency.follow(state),
-            *[f"{own(name)} AS {name}" for name in names],
-            f"sum(flow_{step - 1} * weight) AS flow_{step}",
-            f"sum(pulse_{step - 1} * weight) AS pulse_{step}",
-        )
-        names += [f"flow_{step}", f"pulse_{step}"]
-    stored, totals = progress.save(state, **{name: f"sum({name})" for name in names})
-
-    restarts: dict[int, float] = {}
-    iterates = ["flow_0 AS rank_0"]
-    for step in range(1, n_steps + 1):
-        restarted = sum(size * totals[f"pulse_{step - at}"] for at, size in restarts.items())
-        restarts[step] = 1 - totals[f"flow_{step}"] - restarted
-        pulses = " + ".join(f"{size!r}D * pulse_{step - at}" for at, size in restarts.items())
-        iterates.append(f"flow_{step} + {pulses} AS rank_{step}")
-    return stored.selectExpr("id", *iterates)
-
-
-def _steps_needed(changes: list[float], threshold: float) -> int:
-    """Guess from the latest rate of decay how long the next job should be."""
-    if len(changes) < 2 or not 0 < threshold <= changes[-1] < changes[-2]:
-        return STEPS_PER_JOB
-    remaining = log(threshold / changes[-1]) / log(changes[-1] / changes[-2])
-    return min(STEPS_PER_JOB, ceil(remaining + 0.5))
+def _out_weights(graph: Graph) -> DataFrame:
+    return graph.edges.groupBy(F.expr("src AS id")).agg(F.sum("weight").alias("out_weight"))

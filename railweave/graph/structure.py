@@ -1,15 +1,15 @@
 """Graphs over numbered stations, and the one join from which their iterations are built."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railweave.operators import skew
 from railweave.operators.ordering import number_rows
-from railweave.session import partitions_for, scoped_settings
+from railweave.session import concurrently, partitions_for, scoped_settings, shuffle_partitions
 from railweave.sources.workspace import store_counted
 
 # Steps chained into one Spark job before the state is written and its lineage cut.
@@ -18,12 +18,16 @@ STEPS_PER_JOB = 8
 
 @dataclass(frozen=True)
 class Graph:
-    """Stored ``vertices`` (``id``, ...) and ``edges`` (``src``, ``dst``, ...) with their sizes."""
+    """Stored ``vertices`` (``id``, ...) and ``edges`` (``src``, ``dst``, ...) with their sizes.
+
+    ``is_even`` says that no vertex has enough edges to unbalance a join.
+    """
 
     vertices: DataFrame
     edges: DataFrame
     n_vertices: int
     n_edges: int
+    is_even: bool = False
 
     @classmethod
     def of_stations(cls, stations: DataFrame, edges: DataFrame) -> "Graph":
@@ -32,11 +36,15 @@ class Graph:
         Ids count from 0 in key order, so they cannot collide and the smallest id is the smallest
         key. Other columns of both tables are kept.
         """
-        vertices, n_vertices = number_rows(stations, ["station_key"], "id")
-        named = skew.join_ends(edges, vertices.select("station_key", "id"), "station_key")
+        (vertices, n_vertices), hubs = concurrently(
+            edges.sparkSession,
+            lambda: number_rows(stations, ["station_key"], "id"),
+            lambda: skew.hot_ends(edges),
+        )
+        named = skew.join_ends(edges, vertices["station_key", "id"], "station_key", hot=hubs)
         renamed = named.drop("src", "dst").withColumnsRenamed({"src_id": "src", "dst_id": "dst"})
         numbered, n_edges = store_counted(renamed)
-        return cls(vertices, numbered, n_vertices, n_edges)
+        return cls(vertices, numbered, n_vertices, n_edges, is_even=not hubs)
 
     @classmethod
     def of_edges(cls, edges: DataFrame) -> "Graph":
@@ -46,20 +54,26 @@ class Graph:
         vertices, n_vertices = store_counted(vertices) if n_edges else (vertices, 0)
         return cls(vertices, stored, n_vertices, n_edges)
 
+    @property
+    def may_have_hubs(self) -> bool:
+        """Whether it is worth looking for vertices whose edges must be spread over tasks."""
+        return not self.is_even and self.n_edges >= skew.HOT_KEY_ROWS
+
     def with_edges(self, edges: DataFrame) -> "Graph":
-        """The same vertices joined by other edges."""
+        """The same vertices with a stored selection or reweighting of the edges."""
         stored, n_edges = store_counted(edges)
-        return Graph(self.vertices, stored, self.n_vertices, n_edges)
+        return replace(self, edges=stored, n_edges=n_edges)
 
     def both_ways(self, weight: str = "1L") -> "Graph":
         """Each edge in both directions, weighted by an SQL expression."""
         ends = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
         edges = self.edges.selectExpr(ends, f"{weight} AS weight")
-        return Graph(self.vertices, edges, self.n_vertices, 2 * self.n_edges)
+        return replace(self, edges=edges, n_edges=2 * self.n_edges)
 
-    def edges_with(self, attributes: DataFrame) -> DataFrame:
-        """The edges between vertices listed in ``attributes``, with ``src_*`` and ``dst_*``."""
-        return skew.join_ends(self.edges, attributes, "id", n_pairs=self.n_edges)
+    def edges_with(self, attributes: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
+        """The edges whose ``ends`` are listed in ``attributes``, with ``<end>_*`` columns."""
+        hubs = skew.hot_ends(self.edges, ends) if self.may_have_hubs else {}
+        return skew.join_ends(self.edges, attributes, "id", ends, hot=hubs)
 
 
 @dataclass(frozen=True)
@@ -102,8 +116,11 @@ def adjacency_of(graph: Graph) -> Iterator[Adjacency]:
     n_partitions = partitions_for(spark, n_rows)
     leaving = graph.edges.selectExpr("src AS id", "* EXCEPT (src)", "false AS stay")
     staying = graph.vertices.selectExpr("id", "id AS dst", "0 AS weight", "true AS stay")
-    hub_rows = max(skew.HOT_KEY_ROWS, n_rows // n_partitions // 2)
-    hubs = skew.Salting.measure(leaving, ["id"], hub_rows, graph.n_edges)
+    hubs = skew.Salting(("id",), {})
+    if graph.may_have_hubs:
+        # Splitting costs every step a second shuffle, so it is kept for hubs that fill a task.
+        hub_rows = max(skew.HOT_KEY_ROWS, n_rows // shuffle_partitions(spark) // 4)
+        hubs = skew.Salting.measure(leaving, ["id"], hub_rows)
     edges = hubs.scatter(leaving.unionByName(staying, allowMissingColumns=True))
 
     settings = {

@@ -8,19 +8,19 @@ counts: a squared-error split depends only on weights and weighted means.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import inf
+from math import log
 from zlib import crc32
 
-import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railweave.network import FEATURES
+from railweave.operators.skew import salted_join
 from railweave.sources.filesystem import child, is_complete, mark_complete
-from railweave.sources.workspace import store_counted
+from railweave.sources.workspace import store, store_counted
 
 # Equal stations are dealt into this many pools, so that each tree's bootstrap draws some of them.
 _POOLS = 8
@@ -34,7 +34,7 @@ class ForestSettings:
     """The size of a forest; every split tries all features."""
 
     n_trees: int = 400
-    max_depth: int = 8
+    max_depth: int = 6
     n_levels: int = 128
     seed: int = 42
     features: Sequence[str] = FEATURES
@@ -74,11 +74,8 @@ def fit_forest(
         raise ValueError("The forest needs at least two stations: one to train on and one to test")
 
     levels = [f"{name}_level" for name in settings.features]
-    leveller = Bucketizer(
-        splitsArray=[_log_splits(*ranges[name], settings.n_levels) for name in settings.features],
-        inputCols=list(settings.features),
-        outputCols=levels,
-    )
+    formulas = [_log_level(name, *ranges[name], settings.n_levels) for name in settings.features]
+    leveller = SQLTransformer(statement=f"SELECT *, {', '.join(formulas)} FROM __THIS__")
     pool = F.pmod(F.xxhash64("station_key"), F.lit(_POOLS)).alias("pool")
     # Single precision hides the order of summation, which makes the forest reproducible.
     pools = leveller.transform(stations).groupBy(*levels, pool)
@@ -105,21 +102,31 @@ def fit_forest(
 
 
 def predict(model: PipelineModel, stations: DataFrame, name: str) -> DataFrame:
-    """Add the model's prediction to ``stations`` as the column ``name``."""
-    return model.transform(stations).select(*stations.columns, F.col("prediction").alias(name))
+    """Add the model's prediction to stored ``stations`` as the column ``name``.
+
+    Gives what ``model.transform`` gives, but walks the trees once per combination of levels.
+    """
+    leveller, assembler, *_ = model.stages
+    levels = assembler.getInputCols()
+    levelled = leveller.transform(stations)
+    scored = PipelineModel(model.stages[1:]).transform(levelled.select(*levels).distinct())
+    scored = store(scored.select(*levels, F.col("prediction").alias(name)))
+    return salted_join(levelled, scored, levels).select(*stations.columns, name)
 
 
 def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Each feature's share of the error that the trees' splits remove, highest first."""
-    forest = next(s for s in model.stages if isinstance(s, RandomForestRegressionModel))
-    shares = zip(model.stages[0].getInputCols(), forest.featureImportances.toArray().tolist())
+    _, assembler, forest, _ = model.stages
+    features = [name.removesuffix("_level") for name in assembler.getInputCols()]
+    shares = zip(features, forest.featureImportances.toArray().tolist())
     ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
     rows = [(feature, share, place) for place, (feature, share) in enumerate(ranked, start=1)]
     return spark.createDataFrame(rows, "feature STRING, importance DOUBLE, place BIGINT")
 
 
-def _log_splits(least_positive: float | None, greatest: float, n_levels: int) -> list[float]:
-    """Boundaries with equal ratios across a feature's positive values; zero gets its own level."""
+def _log_level(name: str, least_positive: float | None, greatest: float, n_levels: int) -> str:
+    """SQL for levels of equal ratio across a feature's positive values; zero gets its own."""
     if least_positive is None:
-        return [-inf, 1.0, inf]
-    return [-inf, *np.geomspace(least_positive * 0.999, greatest * 1.001, n_levels).tolist(), inf]
+        return f"0 AS {name}_level"
+    step = log(max(greatest / least_positive, 2)) / n_levels
+    return f"if({name} > 0, floor(ln({name} / {least_positive!r}D) / {step!r}D + 0.5), -1) AS {name}_level"

@@ -1,10 +1,8 @@
 """Holdout and cross-validated evaluation of the forest."""
 
 from dataclasses import dataclass
-from functools import reduce
-from multiprocessing.pool import ThreadPool
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 from railweave.models.forest import ForestSettings, fit_forest, predict
 from railweave.models.scores import regression_scores
 from railweave.models.splits import with_folds, with_split
+from railweave.session import concurrently
 from railweave.sources.workspace import store
 
 
@@ -63,13 +62,11 @@ def cross_validate(
     dealt = with_folds(stations, n_folds, settings.seed)
     folds = [row.fold for row in dealt.select("fold").distinct().collect()]
 
-    @inheritable_thread_target(stations.sparkSession)
     def predict_fold(fold: int) -> DataFrame:
         model = fit_forest(dealt.where(F.col("fold") != fold), label, settings)
         return store(predict(model, dealt.where(F.col("fold") == fold), prediction))
 
-    with ThreadPool(n_folds) as threads:
-        parts = threads.map(predict_fold, folds)
+    parts = concurrently(stations.sparkSession, *[partial(predict_fold, fold) for fold in folds])
     predictions = reduce(DataFrame.union, parts or [dealt.withColumn(prediction, F.lit(0.0))])
     by_fold = predictions.groupBy("fold").agg(*regression_scores(label, prediction))
     fold_scores = store(by_fold.selectExpr("fold", "r2 AS fold_r2"))

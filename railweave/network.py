@@ -12,6 +12,7 @@ MultiNetwork       a distance              every hop, loops included    damping
 =================  ======================  ===========================  ==========================
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import cached_property
@@ -34,13 +35,14 @@ from railweave.operators.ordering import OrderedGroups
 from railweave.operators.ranking import leaders
 from railweave.operators.skew import Salting
 from railweave.operators.stations import calls, merge_stations, spellings
+from railweave.session import concurrently
 from railweave.sources.workspace import store
 
 FEATURES = ("degree", "in_degree", "out_degree", "pagerank", "num_lines")
 
 
-class Network:
-    """The stops that meet some rules, and the hops between them.
+class Network(ABC):
+    """The stops that meet some rules, and the graph between their stations.
 
     ``input_order`` names the columns that break ties in distance and decide a station's first name.
     """
@@ -70,6 +72,56 @@ class Network:
         """The distinct ``station_key`` and ``line_name`` pairs, stored."""
         return store(calls(self.stops))
 
+    @cached_property
+    def stations(self) -> DataFrame:
+        """Each station's first name, centroid, ``num_lines`` and ``n_stops``."""
+        return merge_stations(self.stops, self.input_order)
+
+    @cached_property
+    def degrees(self) -> DataFrame:
+        """Every ``station_key`` with its degrees, zeros included."""
+        return self._count_ends(self._connect(linking.departures(self.lines)))
+
+    @property
+    def station_degrees(self) -> DataFrame:
+        """:attr:`stations` and :attr:`degrees` together."""
+        return self.stations.join(self.degrees, "station_key")
+
+    @cached_property
+    def graph(self) -> Graph:
+        """The numbered graph; its vertices have the columns of :attr:`degrees`."""
+        pairs = store(self._connect(linking.departures(self.lines)))
+        return Graph.of_stations(self._count_ends(pairs), pairs.where("dst IS NOT NULL"))
+
+    @cached_property
+    def vertices(self) -> DataFrame:
+        """The graph's vertices with the columns of :attr:`stations` too."""
+        spark = self.stops.sparkSession
+        graph, stations = concurrently(spark, lambda: self.graph, lambda: store(self.stations))
+        return graph.vertices.join(stations, "station_key")
+
+    @cached_property
+    def ranks(self) -> DataFrame:
+        """Every ``station_key`` with its ``pagerank``."""
+        return self.graph.vertices.join(self._rank(), "id").select("station_key", "pagerank")
+
+    @cached_property
+    def ranked(self) -> DataFrame:
+        """:attr:`vertices` and :attr:`ranks` together, stored."""
+        return store(self.vertices.join(self.ranks, "station_key"))
+
+    @abstractmethod
+    def _connect(self, departures: DataFrame) -> DataFrame:
+        """The edges, and rows without ``dst`` for the departures that make none."""
+
+    @abstractmethod
+    def _count_ends(self, pairs: DataFrame) -> DataFrame:
+        """The degrees of all stations in the result of :meth:`_connect`."""
+
+    @abstractmethod
+    def _rank(self) -> DataFrame:
+        """Every vertex ``id`` with its ``pagerank``."""
+
 
 class DirectedNetwork(Network):
     """Complete stops joined in the direction of rising distance; the basis of the traffic model."""
@@ -83,79 +135,57 @@ class DirectedNetwork(Network):
         super().__init__(raw_stops, DIRECTED_RULES, input_order)
         self.damping = damping
 
-    @cached_property
-    def stations(self) -> DataFrame:
-        """Each station's first name, centroid, ``num_lines`` and ``n_stops``."""
-        return merge_stations(self.stops, self.input_order)
-
-    @cached_property
+    @property
     def edges(self) -> DataFrame:
         """``src``, ``dst`` and ``weight`` per ordered pair of different stations."""
         return linking.weighted_edges(self.hops)
 
-    @cached_property
-    def degrees(self) -> DataFrame:
-        """The stations with their three degrees, zeros included."""
-        return linking.with_degrees(self.stations, self.edges)
-
-    @cached_property
-    def graph(self) -> Graph:
-        """The numbered graph; its vertices have all the columns of :attr:`degrees`."""
-        edges = store(self.edges)
-        return Graph.of_stations(linking.with_degrees(self.stations, edges), edges)
-
-    @cached_property
-    def ranked(self) -> DataFrame:
-        """The graph's vertices with their ``pagerank``, stored."""
-        return store(self.graph.vertices.join(pagerank(self.graph, self.damping), "id"))
-
     @property
     def metrics(self) -> DataFrame:
         """Each station's key, name and five model features."""
         return self.ranked.select("station_key", "station_name", *FEATURES)
 
+    def _connect(self, departures: DataFrame) -> DataFrame:
+        pairs = departures.selectExpr("src", "nullif(dst, src) AS dst").groupBy("src", "dst")
+        return pairs.agg(F.count("*").alias("weight"))
 
-class MapNetwork(Network):
-    """Stops inside the service area joined without direction; the basis of maps and routing."""
+    def _count_ends(self, pairs: DataFrame) -> DataFrame:
+        return linking.degrees(pairs)
 
-    def __init__(self, raw_stops: DataFrame, box: Box = SERVICE_BOX, damping: float = DAMPING):
-        super().__init__(raw_stops, replace(MAP_RULES, box=box), ("row_ord",))
-        self.box = box
-        self.damping = damping
+    def _rank(self) -> DataFrame:
+        return pagerank(self.graph, self.damping)
 
-    @cached_property
-    def stations(self) -> DataFrame:
-        """Each station's first name, centroid, ``num_lines`` and ``n_stops``."""
-        return merge_stations(self.stops)
-
-    @cached_property
-    def links(self) -> DataFrame:
-        """Each linked pair of stations once, as ``src < dst``, stored."""
-        return store(linking.undirected(self.hops).selectExpr("a AS src", "b AS dst").distinct())
 
-    @cached_property
-    def linked_stations(self) -> DataFrame:
-        """Each station's first name, centroid and number of neighbours ``n_links``."""
-        counted = linking.with_degrees(self.stations, self.links)
-        return counted.selectExpr("station_key", "station_name", "lat", "lon", "degree AS n_links")
+class MapNetwork(Network):
+    """Stops inside the service area joined without direction; the basis of maps and routing.
 
-    @cached_property
-    def graph(self) -> Graph:
-        """The numbered graph of :attr:`linked_stations` and :attr:`links`."""
-        return Graph.of_stations(self.linked_stations, self.links)
+    Its graph has each link once, as ``src < dst``, and its only degree is ``n_links``.
+    """
 
-    @cached_property
-    def ranked(self) -> DataFrame:
-        """The graph's vertices with their ``pagerank``, stored."""
-        return store(self.graph.vertices.join(pagerank(self.graph.both_ways(), self.damping), "id"))
+    def __init__(self, raw_stops: DataFrame, box: Box = SERVICE_BOX, damping: float = DAMPING):
+        super().__init__(raw_stops, replace(MAP_RULES, box=box), ("row_ord",))
+        self.damping = damping
 
     def hubs(self, k: int) -> DataFrame:
         """The ``k`` vertices with most links, ties by smallest key."""
         return leaders(self.graph.vertices, "n_links", k)
 
+    def _connect(self, departures: DataFrame) -> DataFrame:
+        ends = ["least(src, dst) AS src", "if(src <> dst, greatest(src, dst), NULL) AS dst"]
+        return departures.selectExpr(*ends).distinct()
+
+    def _count_ends(self, pairs: DataFrame) -> DataFrame:
+        return linking.degrees(pairs).selectExpr("station_key", "degree AS n_links")
+
+    def _rank(self) -> DataFrame:
+        return pagerank(self.graph.both_ways(), self.damping)
+
 
 class MultiNetwork(Network):
-    """Any stop with a name, line and distance; parallel services and loops each count."""
+    """Any stop with a name, line and distance; parallel services and loops each count.
+
+    Its graph folds parallel hops into one weighted edge, and its degrees count the hops.
+    """
 
     def __init__(self, raw_stops: DataFrame):
         route_columns = raw_stops.select("row_ord", *MULTIGRAPH_RULES.required)
@@ -172,18 +202,11 @@ class MultiNetwork(Network):
         smallest = F.min("station_name").alias("station_name")
         return self.spellings.groupBy("station_key").agg(smallest)
 
-    @cached_property
-    def degrees(self) -> DataFrame:
-        """The stations with their numbers of hops in and out, zeros included."""
-        return linking.with_degrees(self.stations, self.hops)
+    def _connect(self, departures: DataFrame) -> DataFrame:
+        return departures.groupBy("src", "dst").agg(F.count("*").alias("weight"))
 
-    @cached_property
-    def graph(self) -> Graph:
-        """The numbered graph, with parallel hops folded into one weighted edge."""
-        edges = store(self.hops.groupBy("src", "dst").agg(F.count("*").alias("weight")))
-        return Graph.of_stations(linking.with_degrees(self.stations, edges, "weight"), edges)
+    def _count_ends(self, pairs: DataFrame) -> DataFrame:
+        return linking.degrees(pairs, "weight")
 
-    @cached_property
-    def ranked(self) -> DataFrame:
-        """The graph's vertices with their ``pagerank``, stored."""
-        return store(self.graph.vertices.join(incremental_pagerank(self.graph), "id"))
+    def _rank(self) -> DataFrame:
+        return incremental_pagerank(self.graph)

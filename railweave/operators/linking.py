@@ -17,10 +17,13 @@ def along_lines(stops: DataFrame, input_order: Sequence[str] = ("row_ord",)) ->
     return OrderedGroups.of(placed, ["line_name"], ["sort_km"], ties=input_order)
 
 
-def hops(lines: OrderedGroups, *carried: str) -> DataFrame:
-    """Pair each stop with the next of its line; ``carried`` columns come from the first."""
-    paired = lines.with_next("station_key", "dist_km").rows.where("next_station_key IS NOT NULL")
-    return paired.selectExpr(
+def departures(lines: OrderedGroups, *carried: str) -> DataFrame:
+    """Each stop as ``src`` with the next of its line as ``dst``, which is null at the line's end.
+
+    Every station has a departure, so a graph built from them needs no second pass to find its
+    isolated stations. ``carried`` columns come from the stop that is left.
+    """
+    return lines.with_next("station_key", "dist_km").rows.selectExpr(
         "line_name",
         *carried,
         "station_key AS src",
@@ -29,6 +32,11 @@ def hops(lines: OrderedGroups, *carried: str) -> DataFrame:
     )
 
 
+def hops(lines: OrderedGroups, *carried: str) -> DataFrame:
+    """The departures that lead to another stop."""
+    return departures(lines, *carried).where("dst IS NOT NULL")
+
+
 def drop_self_loops(pairs: DataFrame) -> DataFrame:
     """Keep the hops or edges that join two different stations."""
     return pairs.where("src <> dst")
@@ -53,21 +61,18 @@ def links_listing_lines(line_hops: DataFrame) -> DataFrame:
 
 
 def degrees(edges: DataFrame, weight: str = "1") -> DataFrame:
-    """In-, out- and total degree of each station that is on an edge.
+    """In-, out- and total degree of each station that occurs in ``edges``.
 
-    Each edge row counts ``weight`` times, an SQL expression over its columns.
+    Each row counts ``weight`` times, an SQL expression over its columns. A row without ``dst``
+    counts nothing but lists its ``src``.
     """
+    count = f"if(dst IS NULL, 0, bigint({weight}))"
     ends = edges.selectExpr(
-        f"inline(array(struct(src AS station_key, 0L AS arriving, bigint({weight}) AS leaving),"
-        f" struct(dst AS station_key, bigint({weight}) AS arriving, 0L AS leaving)))"
+        f"inline(array(struct(src AS station_key, 0L AS arriving, {count} AS leaving),"
+        f" struct(coalesce(dst, src) AS station_key, {count} AS arriving, 0L AS leaving)))"
     )
     return ends.groupBy("station_key").agg(
         F.expr("sum(arriving) + sum(leaving) AS degree"),
         F.expr("sum(arriving) AS in_degree"),
         F.expr("sum(leaving) AS out_degree"),
     )
-
-
-def with_degrees(stations: DataFrame, edges: DataFrame, weight: str = "1") -> DataFrame:
-    """Add the three degrees to every station, with zeros where it has no edge."""
-    return stations.join(degrees(edges, weight), "station_key", "left").fillna(0, DEGREES)

@@ -89,20 +89,27 @@ def salted_join(
     return Salting.measure(many, keys, hot_rows).join(many, few, how)
 
 
+def hot_ends(pairs: DataFrame, ends: Sequence[str] = ("src", "dst")) -> dict[int, int]:
+    """The :attr:`Salting.parts` of the keys that are frequent at the ends of ``pairs``."""
+    return Salting.measure(pairs.select(F.explode(F.array(*ends)).alias("key")), ["key"]).parts
+
+
 def join_ends(
     pairs: DataFrame,
     attributes: DataFrame,
     key: str,
-    ends: tuple[str, str] = ("src", "dst"),
+    ends: Sequence[str] = ("src", "dst"),
     how: str = "inner",
-    n_pairs: int | None = None,
+    hot: dict[int, int] | None = None,
 ) -> DataFrame:
-    """Attach ``attributes`` to both ends of each pair, as ``<end>_<attribute>`` columns."""
+    """Attach ``attributes`` to the ends of each pair, as ``<end>_<attribute>`` columns.
+
+    ``hot`` is the result of :func:`hot_ends`, if that is known already.
+    """
     names = [name for name in attributes.columns if name != key]
-    both_ends = pairs.select(F.explode(F.array(*ends)).alias(key))
-    parts = Salting.measure(both_ends, [key], n_rows=n_pairs).parts
+    hot = hot_ends(pairs, ends) if hot is None else hot
     for end in ends:
         renamed = [f"{name} AS {end}_{name}" for name in names]
         at_end = attributes.selectExpr(f"{key} AS {end}", *renamed)
-        pairs = Salting((end,), parts).join(pairs, at_end, how)
+        pairs = Salting((end,), hot).join(pairs, at_end, how)
     return pairs

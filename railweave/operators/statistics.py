@@ -20,7 +20,7 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
 
 
-def network_size(stops: DataFrame, edges: DataFrame) -> DataFrame:
+def network_size(stops: DataFrame, degrees: DataFrame) -> DataFrame:
     """One row with the exact numbers of stops, stations, spellings, lines, edges and isolates."""
     register = stops.agg(
         F.count("*").alias("n_stops"),
@@ -28,12 +28,10 @@ def network_size(stops: DataFrame, edges: DataFrame) -> DataFrame:
         F.count_distinct("station_name").alias("n_spellings"),
         F.count_distinct("line_name").alias("n_lines"),
     )
-    graph = linking.degrees(edges).selectExpr(
-        "coalesce(sum(out_degree), 0) AS n_edges", "count(*) AS n_linked"
-    )
-    return side_by_side(register, graph).selectExpr(
-        *register.columns, "n_edges", "n_stations - n_linked AS n_isolated"
+    graph = degrees.selectExpr(
+        "coalesce(sum(degree) DIV 2, 0) AS n_edges", "count_if(degree = 0) AS n_isolated"
     )
+    return side_by_side(register, graph)
 
 
 def estimate_size(lines: OrderedGroups, log2_registers: int = 14) -> DataFrame:

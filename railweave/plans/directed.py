@@ -36,7 +36,7 @@ def station_degrees(spark: SparkSession, source: str) -> DataFrame:
 
 def busiest_stations(spark: SparkSession, source: str, k: int = reports.BUSIEST.k) -> DataFrame:
     """List the stations with the most connections."""
-    degrees = DirectedNetwork(read_stops(spark, source)).degrees
+    degrees = DirectedNetwork(read_stops(spark, source)).station_degrees
     return leaders(degrees.select("station_key", "station_name", "degree"), "degree", k)
 
 
@@ -44,21 +44,20 @@ def least_connected(
     spark: SparkSession, source: str, k: int = reports.LEAST_CONNECTED.k
 ) -> DataFrame:
     """List the stations with the fewest connections, isolated ones included."""
-    degrees = DirectedNetwork(read_stops(spark, source)).degrees
+    degrees = DirectedNetwork(read_stops(spark, source)).station_degrees
     named = degrees.select("station_key", "station_name", "degree")
     return leaders(named, "degree", k, lowest=True)
 
 
 def isolated_stations(spark: SparkSession, source: str) -> DataFrame:
     """List the stations without any connection."""
-    degrees = DirectedNetwork(read_stops(spark, source)).degrees
+    degrees = DirectedNetwork(read_stops(spark, source)).station_degrees
     return degrees.where("degree = 0").select("station_key", "station_name")
 
 
 def pagerank_directed(spark: SparkSession, source: str, damping: float = DAMPING) -> DataFrame:
     """Rank all stations by weighted PageRank along the direction of travel."""
-    network = DirectedNetwork(read_stops(spark, source), damping=damping)
-    return network.ranked.select("station_key", "pagerank")
+    return DirectedNetwork(read_stops(spark, source), damping=damping).ranks
 
 
 def top_pagerank(spark: SparkSession, source: str, k: int = reports.TOP_PAGERANK.k) -> DataFrame:

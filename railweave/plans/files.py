@@ -51,8 +51,8 @@ def file_network_degrees(
 
     judged = deliveries.judge_records(delivered.join(files, "file_id", "left_semi"), header)
     network = DirectedNetwork(store(deliveries.loaded_records(judged)), deliveries.RECORD_KEY)
-    stations = network.degrees.select("station_key", "station_name", *linking.DEGREES, "num_lines")
-    return write_table(stations, folder, "file_stations")
+    columns = ["station_key", "station_name", *linking.DEGREES, "num_lines"]
+    return write_table(network.station_degrees.select(*columns), folder, "file_stations")
 
 
 def export_graph(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:

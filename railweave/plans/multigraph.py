@@ -32,23 +32,23 @@ def metrics_by_alias(spark: SparkSession, source: str) -> DataFrame:
 
 def isolated_vertices(spark: SparkSession, source: str) -> DataFrame:
     """List the stations that no hop touches, each under its smallest spelling."""
-    degrees = MultiNetwork(read_stops(spark, source)).degrees
+    degrees = MultiNetwork(read_stops(spark, source)).station_degrees
     return degrees.where("degree = 0").select("station_key", "station_name")
 
 
 def top_in_degree(spark: SparkSession, source: str) -> DataFrame:
     """List the five stations at which most hops arrive."""
-    return reports.MOST_ARRIVALS.select(MultiNetwork(read_stops(spark, source)).degrees)
+    return reports.MOST_ARRIVALS.select(MultiNetwork(read_stops(spark, source)).station_degrees)
 
 
 def top_out_degree(spark: SparkSession, source: str) -> DataFrame:
     """List the five stations from which most hops leave."""
-    return reports.MOST_DEPARTURES.select(MultiNetwork(read_stops(spark, source)).degrees)
+    return reports.MOST_DEPARTURES.select(MultiNetwork(read_stops(spark, source)).station_degrees)
 
 
 def pagerank_multigraph(spark: SparkSession, source: str) -> DataFrame:
     """Rank all stations by PageRank on the multigraph; the average station has rank 1."""
-    return MultiNetwork(read_stops(spark, source)).ranked.select("station_key", "pagerank")
+    return MultiNetwork(read_stops(spark, source)).ranks
 
 
 def multigraph_leaders(spark: SparkSession, source: str) -> DataFrame:

@@ -15,12 +15,14 @@ from railweave.sources.workspace import store
 def graph_variant_comparison(spark: SparkSession, source: str, box: Box = SERVICE_BOX) -> DataFrame:
     """Show how the three sets of cleaning and linking rules change the size of the network."""
     raw_stops = read_stops(spark, source)
-    directed, on_map = DirectedNetwork(raw_stops), MapNetwork(raw_stops, box)
-    multi = MultiNetwork(raw_stops)
+    networks = {
+        "directed": DirectedNetwork(raw_stops),
+        "undirected": MapNetwork(raw_stops, box),
+        "multigraph": MultiNetwork(raw_stops),
+    }
     sizes = {
-        "directed": statistics.network_size(directed.stops, directed.edges),
-        "undirected": statistics.network_size(on_map.stops, on_map.links),
-        "multigraph": statistics.network_size(multi.stops, multi.hops),
+        name: statistics.network_size(it.stops, it.degrees.withColumnRenamed("n_links", "degree"))
+        for name, it in networks.items()
     }
     rows = [size.select(F.lit(name).alias("graph"), "*") for name, size in sizes.items()]
     return reduce(DataFrame.union, rows)
@@ -40,7 +42,7 @@ def shared_track_lines(spark: SparkSession, source: str, box: Box = SERVICE_BOX)
 
 def degree_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Show how connections and lines are distributed over stations."""
-    degrees = DirectedNetwork(read_stops(spark, source)).degrees
+    degrees = DirectedNetwork(read_stops(spark, source)).station_degrees
     return statistics.distribution(degrees, [*linking.DEGREES, "num_lines"])
 
 

@@ -79,8 +79,8 @@ def score_updated_network(
     register = store(changes.apply_edits(changes.base_register(training.network.raw_stops), edits))
     updated = DirectedNetwork(register, changes.REGISTER_ORDER).metrics
     known = training.network.stations.selectExpr("station_key", "false AS is_new")
-    stations = updated.join(known, "station_key", "left").fillna(True, ["is_new"])
-    estimates = predict(model, stations.select("station_key", *FEATURES, "is_new"), PREDICTION)
+    scored = predict(model, updated, PREDICTION).join(known, "station_key", "left")
+    estimates = scored.fillna(True, ["is_new"]).select("station_key", *FEATURES, "is_new", PREDICTION)
     return write_table(estimates, training.folder, "updated_estimates")
 
 

@@ -1,9 +1,11 @@
-"""Creating a Spark session and reading or scoping its settings."""
+"""Creating a Spark session, sizing work to it, and scoping its settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from math import ceil
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MIN_TASK_ROWS = 40_000
@@ -18,6 +20,8 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column expression doubles planning time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A job generates more than the default 100 classes; an evicted one is compiled again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("railweave").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -35,6 +39,17 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(1, worthwhile, ceil(n_rows / MAX_TASK_ROWS))
 
 
+def concurrently(spark: SparkSession, *actions: Callable) -> list:
+    """Submit independent actions together, so that one's short stages leave no cores idle.
+
+    The actions must not use :func:`scoped_settings`, as settings belong to the whole session.
+    """
+    in_this_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(1, len(actions))) as threads:
+        running = [threads.submit(in_this_job_group(action)) for action in actions]
+        return [action.result() for action in running]
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the earlier ones back afterwards."""
