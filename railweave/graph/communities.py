@@ -8,17 +8,20 @@ from railweave.graph.structure import Graph
 from railweave.operators.ordering import OrderedGroups
 from railweave.operators.ranking import key_of_largest
 from railweave.operators.skew import Salting
-from railweave.sources.workspace import RollingStore, store, store_counted
+from railweave.sources.workspace import RollingStore, cleans_up, store, store_counted
 
 
+@cleans_up
 def community_labels(graph: Graph, resolution: float = 1.0, min_gain: float = 1e-3) -> DataFrame:
     """Give each ``id`` the ``label`` of its community, in a graph whose vertices have ``n_links``.
 
     Every vertex starts alone. Each pass merges linked communities where that raises modularity,
-    and contracts them, until a pass gains less than ``min_gain``. Communities are always
+    and collapses them, until a pass gains less than ``min_gain``. Communities are always
     connected. A higher ``resolution`` makes them smaller.
     """
-    levels = [graph.vertices.selectExpr("id", "id AS label")]
+    if not graph.n_edges:
+        return graph.vertices.selectExpr("id", "id AS label")
+    levels = []
     n_ends = 2.0 * graph.n_edges
     graph = Graph(
         graph.vertices.selectExpr("id", "double(n_links) AS volume"),
@@ -30,15 +33,16 @@ def community_labels(graph: Graph, resolution: float = 1.0, min_gain: float = 1e
         moved = graph.vertices.join(_merges(graph, n_ends / resolution), "id", "left")
         moved = moved.selectExpr("id", "coalesce(label, id) AS label", "volume", "surplus")
         moved, figures = RollingStore().save(moved, surplus="coalesce(sum(surplus), 0)")
-        levels.append(moved.select("id", "label"))
+        labels = moved.select("id", "label")
+        levels.append((labels, graph.n_vertices))
         if 2 * figures["surplus"] / n_ends <= min_gain:
             break
         volumes = moved.groupBy(F.expr("label AS id")).agg(F.sum("volume").alias("volume"))
-        links = between_groups(graph, levels[-1], "weight").groupBy("src", "dst")
+        links = between_groups(graph, labels, "weight").groupBy("src", "dst")
         edges, n_edges = store_counted(links.agg(F.sum("weight").alias("weight")))
         vertices, n_vertices = store_counted(volumes)
         graph = Graph(vertices, edges, n_vertices, n_edges)
-    return store(compose_labels(levels[1:] or levels))
+    return compose_labels(levels)
 
 
 def describe_communities(graph: Graph, labels: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from railweave.graph.paths import least_costs
 from railweave.graph.structure import STEPS_PER_JOB, Graph, adjacency_of, gather
-from railweave.operators.skew import salted_join
-from railweave.sources.workspace import store
+from railweave.operators.skew import Salting
+from railweave.sources.workspace import cleans_up, store
 
 
+@cleans_up
 def connected_labels(graph: Graph) -> DataFrame:
     """Give each ``id`` a ``label`` that it shares with exactly the vertices it is connected to.
 
@@ -24,11 +25,13 @@ def connected_labels(graph: Graph) -> DataFrame:
         with adjacency_of(graph.both_ways()) as adjacency:
             for _ in range(STEPS_PER_JOB):
                 labels = gather(adjacency.follow(labels), lowest)
-            levels.append(store(labels))
-        graph = Graph.of_edges(between_groups(graph, levels[-1]).distinct())
-    return store(compose_labels(levels))
+            labels = store(labels)
+        levels.append((labels, graph.n_vertices))
+        graph = Graph.of_edges(between_groups(graph, labels).distinct())
+    return compose_labels(levels)
 
 
+@cleans_up
 def strong_labels(graph: Graph) -> DataFrame:
     """Give each ``id`` a ``label`` shared with exactly those it can reach and be reached from.
 
@@ -55,7 +58,7 @@ def strong_labels(graph: Graph) -> DataFrame:
         )
         graph = Graph.of_edges(undecided.select("src", "dst"))
     labelled = alone.join(reduce(DataFrame.union, found), "id", "left")
-    return store(labelled.selectExpr("id", "coalesce(label, ticket) AS label"))
+    return labelled.selectExpr("id", "coalesce(label, ticket) AS label")
 
 
 def describe_groups(members: DataFrame, key: str, size: str) -> DataFrame:
@@ -71,12 +74,12 @@ def between_groups(graph: Graph, labels: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def compose_labels(levels: list[DataFrame]) -> DataFrame:
-    """Follow ``id -> label`` tables from the finest level up to the last that lists the label."""
-    labels = levels[-1]
-    for finer in reversed(levels[:-1]):
+def compose_labels(levels: list[tuple[DataFrame, int]]) -> DataFrame:
+    """Follow ``id -> label`` tables, given finest first with their sizes, as far as they lead."""
+    labels, _ = levels[-1]
+    for finer, n_rows in reversed(levels[:-1]):
         coarser = labels.selectExpr("label AS coarser", "id AS label")
-        joined = salted_join(finer, coarser, "label", "left")
+        joined = Salting.measure(finer, ["label"], n_rows=n_rows).join(finer, coarser, "left")
         labels = joined.selectExpr("id", "coalesce(coarser, label) AS label")
     return labels
 

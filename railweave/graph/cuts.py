@@ -113,7 +113,8 @@ class _Ancestry:
         folds = [f"{aggregate}({name}) AS {name}" for name, aggregate in aggregates.items()]
         targets = "explode(if(ancestor IS NULL, array(id), array(id, ancestor))) AS dst"
         for jump, _ in self._jumps:
-            values = gather(values.join(jump, "id", "left").selectExpr(targets, *aggregates), *folds)
+            passed_up = values.join(jump, "id", "left").selectExpr(targets, *aggregates)
+            values = gather(passed_up, *folds)
         return values
 
     def sum_from_root(self, values: DataFrame, name: str) -> DataFrame:

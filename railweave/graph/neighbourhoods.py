@@ -18,7 +18,8 @@ def triangle_counts(graph: Graph) -> DataFrame:
     sized = graph.edges_with(graph.vertices.select("id", "n_links"))
     upward = store(sized.selectExpr(f"if({rising}, src, dst) low", f"if({rising}, dst, src) high"))
     climbs = salted_join(upward.toDF("low", "middle"), upward.toDF("middle", "high"), "middle")
-    corners = climbs.join(upward, ["low", "high"]).selectExpr("explode(array(low, middle, high)) id")
+    triangles = climbs.join(upward, ["low", "high"])
+    corners = triangles.selectExpr("explode(array(low, middle, high)) AS id")
     return corners.groupBy("id").agg(F.count("*").alias("n_triangles"))
 
 

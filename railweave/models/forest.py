@@ -24,7 +24,8 @@ from railweave.sources.workspace import store, store_counted
 
 # Equal stations are dealt into this many pools, so that each tree's bootstrap draws some of them.
 _POOLS = 8
-_TRAINING_PARTITIONS = 4
+_MIN_TRAINING_TASKS = 4
+_POOLS_PER_TASK = 10_000
 # With fewer rows a bootstrap sample may be empty, and its tree would predict zero.
 _MIN_ROWS_TO_RESAMPLE = 16
 
@@ -83,9 +84,8 @@ def fit_forest(
         pools.agg(F.avg(label).cast("float").alias("label"), F.count("*").alias("weight"))
     )
     assembler = VectorAssembler(inputCols=levels, outputCol="features")
-    in_fixed_order = pools.repartition(_TRAINING_PARTITIONS, *levels).sortWithinPartitions(
-        *levels, "pool"
-    )
+    n_tasks = max(_MIN_TRAINING_TASKS, n_pools // _POOLS_PER_TASK)
+    in_fixed_order = pools.repartition(n_tasks, *levels).sortWithinPartitions(*levels, "pool")
     forest = RandomForestRegressor(
         weightCol="weight",
         predictionCol="forest_mean",
@@ -120,8 +120,8 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     features = [name.removesuffix("_level") for name in assembler.getInputCols()]
     shares = zip(features, forest.featureImportances.toArray().tolist())
     ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
-    rows = [(feature, share, place) for place, (feature, share) in enumerate(ranked, start=1)]
-    return spark.createDataFrame(rows, "feature STRING, importance DOUBLE, place BIGINT")
+    rows = [f"('{name}', {share!r}D, {place}L)" for place, (name, share) in enumerate(ranked, 1)]
+    return spark.sql(f"VALUES {', '.join(rows)} AS importances(feature, importance, place)")
 
 
 def _log_level(name: str, least_positive: float | None, greatest: float, n_levels: int) -> str:
@@ -129,4 +129,5 @@ def _log_level(name: str, least_positive: float | None, greatest: float, n_level
     if least_positive is None:
         return f"0 AS {name}_level"
     step = log(max(greatest / least_positive, 2)) / n_levels
-    return f"if({name} > 0, floor(ln({name} / {least_positive!r}D) / {step!r}D + 0.5), -1) AS {name}_level"
+    level = f"floor(ln({name} / {least_positive!r}D) / {step!r}D + 0.5)"
+    return f"if({name} > 0, {level}, -1) AS {name}_level"

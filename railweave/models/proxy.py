@@ -43,7 +43,8 @@ def scale_by_max(rows: DataFrame, least_maxima: Mapping[str, float]) -> DataFram
 
 def with_traffic_proxy(metrics: DataFrame, formula: ProxyFormula = ProxyFormula()) -> DataFrame:
     """Add the scaled measures, ``base_traffic``, ``noise`` and ``passenger_traffic_proxy``."""
-    scaled = scale_by_max(metrics, LEAST_MAXIMA).withColumnRenamed("num_lines_scaled", "lines_scaled")
+    scaled = scale_by_max(metrics, LEAST_MAXIMA)
+    scaled = scaled.withColumnRenamed("num_lines_scaled", "lines_scaled")
     base_traffic = (
         formula.base
         + formula.degree_weight * F.col("degree_scaled")

@@ -68,7 +68,7 @@ def apply_edits(register: DataFrame, new_edits: DataFrame) -> DataFrame:
 
 def live_stops(register: DataFrame) -> DataFrame:
     """The stops that are not deleted, and whether each is untouched, updated or inserted."""
-    origin = "CASE WHEN update_id IS NULL THEN 'base' WHEN in_base THEN 'updated' ELSE 'inserted' END"
+    origin = "if(update_id IS NULL, 'base', if(in_base, 'updated', 'inserted'))"
     live = register.where("NOT is_deleted")
     return live.selectExpr(*STOP_KEY, *STOP_VALUES, f"{origin} AS origin", "update_id")
 
@@ -110,7 +110,8 @@ def stop_versions(base: DataFrame, new_edits: DataFrame) -> DataFrame:
         "int(NOT is_deleted) AS n_versions",
     )
     timeline = OrderedGroups.of(store(events), STOP_KEY, ["moment"])
-    timeline = timeline.with_next("changed_at", "is_deleted").with_running_sum("n_versions", "version")
+    timeline = timeline.with_next("changed_at", "is_deleted")
+    timeline = timeline.with_running_sum("n_versions", "version")
     return timeline.rows.where("NOT is_deleted").selectExpr(
         *STOP_KEY,
         "version",

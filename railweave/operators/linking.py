@@ -57,7 +57,9 @@ def links_listing_lines(line_hops: DataFrame) -> DataFrame:
     """One row per link with its sorted ``lines`` as an array, for export."""
     lines = F.collect_set("line_name")
     links = undirected(line_hops).groupBy("a", "b")
-    return links.agg(F.sort_array(lines).alias("lines"), F.size(lines).cast("long").alias("num_lines"))
+    return links.agg(
+        F.sort_array(lines).alias("lines"), F.size(lines).cast("long").alias("num_lines")
+    )
 
 
 def degrees(edges: DataFrame, weight: str = "1") -> DataFrame:

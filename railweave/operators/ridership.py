@@ -18,8 +18,8 @@ def daily_counts(reports: DataFrame) -> DataFrame:
 
     ``n_reports`` counts rows, so drop redeliveries first where it matters.
     """
-    usable = reports.where(is_usable_report()).withColumn("station_key", station_key("station_name"))
-    days = usable.groupBy("station_key", "service_date").agg(
+    usable = reports.where(is_usable_report())
+    days = usable.groupBy(station_key("station_name").alias("station_key"), "service_date").agg(
         F.expr("max(struct(reported_at, report_id, passengers)) AS latest"),
         F.count("*").alias("n_reports"),
     )

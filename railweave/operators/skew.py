@@ -42,8 +42,10 @@ class Salting:
         sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
         hot = sizes.where(f"count >= {hot_rows * fraction}")
         largest = hot.orderBy(F.desc("count")).limit(n_tasks).collect()
-        total = sum(size for _, size in largest)
-        return cls(tuple(keys), {key: ceil(n_tasks * size / total) for key, size in largest})
+        # Parts are an even share of the hot rows, but not so small that copying outweighs them.
+        part_size = max(sum(size for _, size in largest) / n_tasks, hot_rows * fraction / 4)
+        parts = {key: ceil(size / part_size) for key, size in largest if size > part_size}
+        return cls(tuple(keys), parts)
 
     @property
     def join_keys(self) -> list[str]:

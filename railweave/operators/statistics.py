@@ -36,11 +36,12 @@ def network_size(stops: DataFrame, degrees: DataFrame) -> DataFrame:
 
 def estimate_size(lines: OrderedGroups, log2_registers: int = 14) -> DataFrame:
     """Distinct spellings, stations, lines and edges from sketches; 2**14 registers err by 1%."""
+    is_edge = "station_key <> next_station_key"
     measures = {
         "spellings": "xxhash64(station_name)",
         "stations": "xxhash64(station_key)",
         "lines": "xxhash64(line_name)",
-        "edges": "if(station_key <> next_station_key, xxhash64(station_key, next_station_key), NULL)",
+        "edges": f"if({is_edge}, xxhash64(station_key, next_station_key), NULL)",
     }
     estimates = [
         f"hll_sketch_estimate(hll_sketch_agg({item}, {log2_registers})) AS {name}"
@@ -99,5 +100,6 @@ def growth_by_year(stops: DataFrame) -> DataFrame:
 
     kinds = ("stations", "lines", "interchanges")
     new = events.groupBy("opened_year").agg(*[F.count_if(k).alias(f"new_{k}") for k in kinds])
+    # This window has one row per calendar year.
     by_then = Window.orderBy("opened_year")
     return new.withColumns({f"total_{k}": F.sum(f"new_{k}").over(by_then) for k in kinds})

@@ -17,14 +17,18 @@ from railweave.functions.geo import Box, Grid, great_circle_km, whole_metres
 from railweave.operators.ordering import OrderedGroups
 from railweave.operators.ranking import key_of_largest
 from railweave.operators.skew import salted_join
-from railweave.sources.workspace import store, store_counted
+from railweave.sources.workspace import cleans_up, store, store_counted
 
-CROWDED_CELL = 128
+# A grid is crowded if one cell, or the cell of the average station, holds more than this.
+MAX_CELL_LOAD = 256
+MEAN_CELL_LOAD = 12
 LONG_LINE_STATIONS = 64
 _SPOT_METRES = 0.125
-_GROWTH = 4
+_RADIUS_GROWTH = 3
+_DEPTH_GROWTH = 4
 
 
+@cleans_up
 def nearest_transfers(
     stations: DataFrame, calls: DataFrame, box: Box, max_metres: int = 500
 ) -> DataFrame:
@@ -34,7 +38,7 @@ def nearest_transfers(
     """
     members = _pile_up(stations, calls, box)
     others = members.selectExpr(*[f"{name} AS other_{name}" for name in members.columns])
-    tops = others.where(f"other_turn <= {_GROWTH}")
+    tops = others.where(f"other_turn <= {_DEPTH_GROWTH}")
     slack = 1 + 1000 * (members.agg(F.max("spread_km")).first()[0] or 0)
 
     waiting = members.drop("pile", "turn", "pile_size", "spread_km")
@@ -56,8 +60,8 @@ def nearest_transfers(
 def _pile_up(stations: DataFrame, calls: DataFrame, box: Box) -> DataFrame:
     """Give each station a ``pile``, a ``turn`` in it, and a digest of its lines.
 
-    Stations whose longest line is long have it as their ``trunk`` and are piled apart, so that the
-    other stations of that line can pass over them all at once.
+    A station's ``main_line`` is its longest. Those of a long one are piled apart, so that the other
+    stations of that line can pass over them all at once.
     """
     sized = salted_join(calls, calls.groupBy("line_name").count(), "line_name")
     digests = sized.groupBy("station_key").agg(
@@ -87,13 +91,15 @@ def _pile_up(stations: DataFrame, calls: DataFrame, box: Box) -> DataFrame:
 
 
 def _search_radii(tops: DataFrame, box: Box, max_metres: int) -> list[int]:
-    """Rising radii up to ``max_metres``, the first so small that no cell is crowded."""
+    """Rising radii up to ``max_metres``, the first so small that its grid is not crowded."""
+    mean_load = "sum(pow(count, 2)) / sum(count)"
+    is_crowded = f"max(count) > {MAX_CELL_LOAD} OR {mean_load} > {MEAN_CELL_LOAD}"
     radii = [max_metres]
     while radii[0] > 0:
         cells = tops.groupBy(Grid.reaching(radii[0], box).cell("other_lat", "other_lon")).count()
-        if cells.where(F.col("count") > CROWDED_CELL).isEmpty():
+        if not cells.selectExpr(is_crowded).first()[0]:
             break
-        radii.insert(0, radii[0] // _GROWTH)
+        radii.insert(0, radii[0] // _RADIUS_GROWTH)
     return radii
 
 
@@ -104,8 +110,9 @@ def _search_piles(pairs: DataFrame, others: DataFrame, calls: DataFrame, radius:
         "metres": whole_metres(km),
         "pile_metres": whole_metres(F.greatest(km - F.col("other_spread_km") * 1.001, F.lit(0))),
     }
-    worth_a_look = f"pile_metres <= {radius} AND NOT (other_is_long AND other_main_line = main_line)"
-    best, depth = None, _GROWTH
+    is_own_pile = "other_is_long AND other_main_line = main_line"
+    worth_a_look = f"pile_metres <= {radius} AND NOT ({is_own_pile})"
+    best, depth = None, _DEPTH_GROWTH
     while True:
         goes_deeper = f"(other_turn = {depth} AND other_pile_size > {depth})"
         is_candidate = f"(metres <= {radius} AND other_main_line <> main_line)"
@@ -119,14 +126,14 @@ def _search_piles(pairs: DataFrame, others: DataFrame, calls: DataFrame, radius:
         could_improve = "best IS NULL OR struct(pile_metres AS metres, other_key) < best"
         probes = pairs.where(goes_deeper).join(best, "key", "left").where(could_improve)
         own_columns = [name for name in pairs.columns if not name.startswith("other_")]
-        next_turns = f"explode(sequence({depth + 1}L, least({depth * _GROWTH}L, other_pile_size)))"
+        first_turn, depth = depth + 1, depth * _DEPTH_GROWTH
+        next_turns = f"explode(sequence({first_turn}L, least({depth}L, other_pile_size)))"
         probes, n_probes = store_counted(
             probes.selectExpr(*own_columns, "other_pile", f"{next_turns} AS other_turn")
         )
         if not n_probes:
             return best
         pairs = salted_join(probes, others, ["other_pile", "other_turn"])
-        depth *= _GROWTH
 
 
 def _without_common_line(pairs: DataFrame, calls: DataFrame) -> DataFrame:
@@ -138,5 +145,6 @@ def _without_common_line(pairs: DataFrame, calls: DataFrame) -> DataFrame:
         "if(n_lines <= other_n_lines, other_key, key) AS busier",
     )
     busier_calls = calls.selectExpr("station_key AS busier", "line_name")
-    sharing = salted_join(doubtful, calls, "station_key").join(busier_calls, ["busier", "line_name"])
+    on_lines = salted_join(doubtful, calls, "station_key")
+    sharing = on_lines.join(busier_calls, ["busier", "line_name"])
     return pairs.join(sharing, ["key", "other_key"], "left_anti")

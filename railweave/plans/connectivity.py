@@ -117,7 +117,7 @@ def station_triangles(spark: SparkSession, source: str, box: Box = SERVICE_BOX)
 def station_communities(
     spark: SparkSession, source: str, box: Box = SERVICE_BOX, resolution: float = 1.0
 ) -> DataFrame:
-    """Divide the map graph into connected, densely linked districts, named by their main station."""
+    """Divide the map graph into connected, densely linked districts, each named by its hub."""
     graph = MapNetwork(read_stops(spark, source), box).graph
     labels = community_labels(graph, resolution)
     members = graph.vertices.join(labels, "id").select("station_key", "label")

@@ -43,4 +43,5 @@ SELECT 'point' AS layer, station_key AS src, station_key AS dst, lon AS lon1, la
 FROM ranked
 UNION ALL
 SELECT 'segment', src, dst, here.lon, here.lat, there.lon, there.lat, NULL, NULL
-FROM edges JOIN stations here ON here.station_key = src JOIN stations there ON there.station_key = dst"""
+FROM edges
+JOIN stations here ON here.station_key = src JOIN stations there ON there.station_key = dst"""

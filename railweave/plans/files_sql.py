@@ -17,7 +17,8 @@ JUDGED_RECORDS = rf"""WITH files AS (
     FROM stop_files),
 current_files AS (
     SELECT file_name, file_id FROM files WHERE is_readable
-    QUALIFY 1 = row_number() OVER (PARTITION BY file_name ORDER BY delivered_at DESC, file_id DESC)),
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY file_name ORDER BY delivered_at DESC, file_id DESC)),
 file_lines AS (
     SELECT file_id, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS raw_text
     FROM files WHERE is_readable),

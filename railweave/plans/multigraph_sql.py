@@ -19,7 +19,8 @@ ranks AS (
     SELECT station_key, sum(amount) / avg(sum(amount)) OVER () AS pagerank
     FROM increments GROUP BY station_key),
 ranked AS (SELECT * FROM counted JOIN ranks USING (station_key)),
-entries AS (SELECT * EXCLUDE (ranked.station_name) FROM spellings JOIN ranked USING (station_key))"""
+entries AS (
+    SELECT * EXCLUDE (ranked.station_name) FROM spellings JOIN ranked USING (station_key))"""
 
 
 def _positive_top(rows: str, measure: str, k: int, direction: str = "DESC") -> str:
@@ -53,7 +54,8 @@ FROM spellings JOIN degrees USING (station_key) WHERE degree > 0"""
 ISOLATED_VERTICES = f"{_COUNTED} SELECT station_key, station_name FROM counted WHERE degree = 0"
 
 TOP_IN_DEGREE = f"""{_COUNTED}
-SELECT place, station_key, station_name, in_degree FROM {_positive_top('counted', 'in_degree', 5)}"""
+SELECT place, station_key, station_name, in_degree
+FROM {_positive_top('counted', 'in_degree', 5)}"""
 
 TOP_OUT_DEGREE = f"""{_COUNTED}
 SELECT place, station_key, station_name, out_degree

@@ -9,7 +9,7 @@ def number(text: str) -> str:
     """Text as a finite number, else null."""
     decimal = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{decimal}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{decimal}') AND isfinite({value}), {value}, NULL)"
 
 
 def day(text: str) -> str:
@@ -43,13 +43,15 @@ def kilometres(here: str, there: str) -> str:
 def top(rows: str, measure: str, k: int, direction: str = "DESC", ties: str = "station_key") -> str:
     """The first ``k`` rows by a measure, with their ``place``."""
     order = f"printf('%.11e', {measure}::DOUBLE)::DOUBLE {direction}, {ties}"
-    return f"(SELECT row_number() OVER (ORDER BY {order}) AS place, * FROM {rows} QUALIFY place <= {k})"
+    place = f"row_number() OVER (ORDER BY {order})"
+    return f"(SELECT {place} AS place, * FROM {rows} QUALIFY place <= {k})"
 
 
 def typed(rows: str) -> str:
     """``typed``: raw stops with numbers and station keys."""
     numbers = ", ".join(f"{number(x)} AS {x}" for x in ("stop_no", "dist_km", "lat", "lon"))
-    return f"typed AS (SELECT * REPLACE ({numbers}), {key('station_name')} AS station_key FROM {rows})"
+    station_key = key("station_name")
+    return f"typed AS (SELECT * REPLACE ({numbers}), {station_key} AS station_key FROM {rows})"
 
 
 def linked(condition: str, input_order: str = "row_ord") -> str:
@@ -92,7 +94,8 @@ iterates(step, station_key, restart, pagerank, change) AS (
     UNION ALL
     SELECT step + 1, station_key, restart, updated, sum(abs(updated - pagerank)) OVER ()
     FROM (
-        SELECT *, coalesce(received, 0) + restart * (1 - sum(coalesce(received, 0)) OVER ()) AS updated
+        SELECT *, coalesce(received, 0) AS inflow,
+               inflow + restart * (1 - sum(inflow) OVER ()) AS updated
         FROM iterates LEFT JOIN (
             SELECT dst, 0.9 * sum(pagerank * part) AS received
             FROM iterates JOIN shares ON src = station_key GROUP BY dst) ON dst = station_key

@@ -41,7 +41,8 @@ FROM steps GROUP BY line_name HAVING n_repeated + n_tied + n_backwards + n_gaps
 CHANGE_NOTE_AUDIT = rf"""WITH {typed('stops')},
 named AS (SELECT *, lower({squeezed('line_name')}) AS own_line FROM typed WHERE {NAMED}),
 notes AS (
-    SELECT row_ord, station_key, unnest(regexp_extract_all(station_name, '\[([^\]\n]*)\]', 1)) AS note
+    SELECT row_ord, station_key,
+           unnest(regexp_extract_all(station_name, '\[([^\]\n]*)\]', 1)) AS note
     FROM named),
 items AS (
     SELECT row_ord, station_key, unnest(string_split(lower({squeezed('note')})[8:], ',')) AS item
@@ -57,7 +58,8 @@ SELECT station_key, named_line,
        n_rows
 FROM claims"""
 
-_WITHOUT_REMARKS = r"regexp_replace(regexp_replace(station_key, '\[?change:.*', ''), '\(.*?\)', '', 'g')"
+_BEFORE_NOTE = r"regexp_replace(station_key, '\[?change:.*', '')"
+_WITHOUT_REMARKS = rf"regexp_replace({_BEFORE_NOTE}, '\(.*?\)', '', 'g')"
 
 SPLIT_STATION_GROUPS = f"""{DIRECTED}
 SELECT station_key, {squeezed(_WITHOUT_REMARKS)} AS base_key,
@@ -71,7 +73,8 @@ SIMILAR_STATION_NAMES = f"""{MAP}
 SELECT here.station_key AS key_a, there.station_key AS key_b,
        floor(1000 * {kilometres('here', 'there')} + 0.5)::BIGINT AS metres
 FROM stations here JOIN stations there
-  ON there.lat BETWEEN here.lat - 0.003 AND here.lat + 0.003 AND here.station_key < there.station_key
+  ON there.lat BETWEEN here.lat - 0.003 AND here.lat + 0.003
+  AND here.station_key < there.station_key
 WHERE metres <= 300 AND list_bool_or([
     key_a[:i] = key_b[:i]
     AND (key_a[i + 2:] IN (key_b[i + 1:], key_b[i + 2:]) OR key_a[i + 1:] = key_b[i + 2:])

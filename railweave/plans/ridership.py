@@ -80,7 +80,8 @@ def score_updated_network(
     updated = DirectedNetwork(register, changes.REGISTER_ORDER).metrics
     known = training.network.stations.selectExpr("station_key", "false AS is_new")
     scored = predict(model, updated, PREDICTION).join(known, "station_key", "left")
-    estimates = scored.fillna(True, ["is_new"]).select("station_key", *FEATURES, "is_new", PREDICTION)
+    is_new = F.coalesce("is_new", F.lit(True)).alias("is_new")
+    estimates = scored.select("station_key", *FEATURES, is_new, PREDICTION)
     return write_table(estimates, training.folder, "updated_estimates")
 
 
@@ -103,6 +104,6 @@ class _Training:
     def saved_model(self) -> PipelineModel:
         """The model as loaded from storage, after training it if it is not there yet."""
         if not self.saved.exists():
-            labelled = with_split(self.stations().where(F.isnotnull(LABEL)), seed=self.settings.seed)
+            labelled = with_split(self.stations().dropna(subset=LABEL), seed=self.settings.seed)
             self.saved.save(fit_forest(labelled.where("split = 'train'"), LABEL, self.settings))
         return self.saved.load()

@@ -31,4 +31,5 @@ PROXY_AGAINST_COUNTS = f"""{BASE_TRAFFIC}, {_COUNTED}
 SELECT count(*) AS n_stations, avg(miss) AS bias, avg(abs(miss)) AS mae,
        sqrt(avg(miss ** 2)) AS rmse, 1 - avg(miss ** 2) / nullif(var_pop(mean_passengers), 0) AS r2,
        nullif(corr(base_traffic, mean_passengers), 'nan') AS correlation
-FROM (SELECT *, base_traffic - mean_passengers AS miss FROM traffic JOIN counted USING (station_key))"""
+FROM (SELECT *, base_traffic - mean_passengers AS miss
+      FROM traffic JOIN counted USING (station_key))"""

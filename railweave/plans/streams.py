@@ -55,4 +55,5 @@ def stream_daily_ridership(
 
 
 def _feed(spark: SparkSession, source: str, table: str, out_dir: str | None, job: str) -> Feed:
-    return Feed(spark, locate_table(spark, source, table), child(output_folder(spark, out_dir), job))
+    location = locate_table(spark, source, table)
+    return Feed(spark, location, child(output_folder(spark, out_dir), job))

@@ -13,7 +13,6 @@ from railweave.network import FEATURES, DirectedNetwork
 from railweave.operators.statistics import side_by_side
 from railweave.plans.directed import write_map_layers, write_ranking_report
 from railweave.sources.csv_files import read_csv, write_csv
-from railweave.sources.filesystem import child
 from railweave.sources.tables import read_stops, write_table
 from railweave.sources.workspace import output_folder
 
@@ -96,9 +95,9 @@ def station_analysis_job(
     logger.info("Model scores: %s", write_table(scores, folder, "model_scores").first().asDict())
     write_table(feature_importances(spark, holdout.model), folder, "feature_importance")
 
-    result = holdout.predictions.select("station_key", "station_name", *FEATURES, TARGET, PREDICTION)
-    write_csv(result.orderBy(F.desc(PREDICTION), "station_key"), child(folder, "predictions"))
-    return read_csv(spark, child(folder, "predictions"), result.schema)
+    result = holdout.predictions["station_key", "station_name", *FEATURES, TARGET, PREDICTION]
+    location = write_csv(result.orderBy(F.desc(PREDICTION), "station_key"), folder, "predictions")
+    return read_csv(spark, location, result.schema)
 
 
 def _labelled(spark: SparkSession, source: str) -> DataFrame:

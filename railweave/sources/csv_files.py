@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from railweave.operators.cleaning import STOP_FIELDS
 from railweave.operators.ordering import number_rows
+from railweave.sources.filesystem import result_location
 
 # Quotes are doubled as other tools expect, and blanks around a value belong to it.
 _DIALECT = {
@@ -18,9 +19,11 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write headered part files, replacing an earlier result."""
-    rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(folder)
+def write_csv(rows: DataFrame, folder: str, name: str) -> str:
+    """Write headered part files to ``<folder>/<name>``, replacing an earlier result there."""
+    location = result_location(rows.sparkSession, folder, name)
+    rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(location)
+    return location
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -39,6 +39,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def result_location(spark: SparkSession, folder: str, name: str) -> str:
+    """``<folder>/<name>``, after checking that it holds nothing but an earlier job's part files."""
+    location = child(folder, name)
+    foreign = [x for x in names_in(spark, location) if not x.startswith(("part-", "_", "."))]
+    if foreign:
+        raise FileExistsError(f"Will not replace {location}: {foreign[0]} is not a job's result")
+    return location
+
+
 def first_data_file(spark: SparkSession, location: str) -> str | None:
     """The name of one file at or below a location, leaving out hidden files and markers."""
     system, path = _resolve(spark, location)

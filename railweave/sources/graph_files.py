@@ -12,8 +12,8 @@ EDGES_FOLDER = "edges"
 
 def write_graph_files(nodes: DataFrame, edges: DataFrame, folder: str) -> None:
     """Write a node list and an edge list below ``folder``, replacing earlier ones."""
-    write_csv(nodes.toDF("Id", "Label"), child(folder, NODES_FOLDER))
-    write_csv(edges.toDF("Source", "Target"), child(folder, EDGES_FOLDER))
+    write_csv(nodes.toDF("Id", "Label"), folder, NODES_FOLDER)
+    write_csv(edges.toDF("Source", "Target"), folder, EDGES_FOLDER)
 
 
 def read_graph_lists(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railweave.sources.csv_files import read_stop_csv, read_text_columns
-from railweave.sources.filesystem import child, exists, first_data_file, is_folder
+from railweave.sources.filesystem import child, exists, first_data_file, is_folder, result_location
 
 
 def locate_table(spark: SparkSession, source: str, name: str) -> str:
@@ -58,12 +58,16 @@ def has_table(spark: SparkSession, source: str, name: str) -> bool:
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``<folder>/<name>``, replacing an earlier result, and return it as stored."""
-    location = child(folder, name)
+    location = result_location(rows.sparkSession, folder, name)
     rows.write.mode("overwrite").parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def fingerprint(*tables: DataFrame) -> str:
     """A short name for the content of tables, whatever the order of their rows."""
-    checksum = F.expr("coalesce(sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38))), 0)")
-    return "-".join(f"{int(table.agg(checksum).first()[0]) % 2**64:016x}" for table in tables)
+    return "-".join(f"{_checksum(table):016x}" for table in tables)
+
+
+def _checksum(table: DataFrame) -> int:
+    row_hash = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+    return int(table.agg(F.sum(row_hash.cast("decimal(38)"))).first()[0] or 0) % 2**64

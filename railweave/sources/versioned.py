@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railweave.sources.filesystem import child, is_complete, names_in
-from railweave.sources.workspace import store, store_counted
+from railweave.sources.workspace import cleans_up, store, store_counted
 
 CHANGES_PER_SNAPSHOT = 16
 _FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
@@ -87,6 +87,7 @@ class VersionedTable:
         version = 0 if latest is None else latest + 1
         self._write(rows.select(*self._schema.names), version, "snapshot")
 
+    @cleans_up
     def sync(self, rows: DataFrame) -> None:
         """Make the table equal ``rows`` by committing the difference, if there is any."""
         latest = self.latest_version()

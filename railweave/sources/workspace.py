@@ -4,6 +4,9 @@ A written table cuts lineage, outlives any executor, and gives the optimizer its
 """
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 from uuid import uuid4
 
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from railweave.sources.filesystem import OwnedFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_temporary: ContextVar[list[OwnedFolder] | None] = ContextVar("temporary", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,8 +32,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> OwnedFolder:
-    """A new shared folder that lasts until the application ends."""
-    return OwnedFolder(spark, child(shared_folder(spark), f"railweave-{uuid4().hex}"))
+    """A new shared folder, kept until the application ends or :func:`cleans_up` removes it."""
+    folder = OwnedFolder(spark, child(shared_folder(spark), f"railweave-{uuid4().hex}"))
+    if (to_remove := _temporary.get()) is not None:
+        to_remove.append(folder)
+    return folder
+
+
+def cleans_up(function: Callable) -> Callable:
+    """Remove the tables that a function stores once it is done, after storing its result if any."""
+
+    @wraps(function)
+    def tidy(*args, **options) -> DataFrame | None:
+        folders: list[OwnedFolder] = []
+        context = copy_context()
+        context.run(_temporary.set, folders)
+        try:
+            rows = context.run(function, *args, **options)
+            return None if rows is None else store(rows)
+        finally:
+            for folder in folders:
+                folder.remove()
+
+    return tidy
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -17,7 +17,8 @@ from railweave.sources.versioned import VersionedTable
 
 N_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class Feed:
@@ -66,12 +67,10 @@ class Feed:
 
     def catch_up(self, **writers: DataStreamWriter) -> None:
         """Run the named streams over all that has arrived since their last run."""
-        n_partitions = partitions_for(self.spark, self._n_rows)
+        n_cores = self.spark.sparkContext.defaultParallelism
         settings = {
-            "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-            "spark.sql.shuffle.partitions": max(
-                n_partitions, self.spark.sparkContext.defaultParallelism
-            ),
+            _STATE_STORE_SETTING: self.spark.conf.get(_STATE_STORE_SETTING, _ROCKS_DB),
+            "spark.sql.shuffle.partitions": max(n_cores, partitions_for(self.spark, self._n_rows)),
         }
         queries = []
         try:

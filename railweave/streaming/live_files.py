@@ -1,4 +1,4 @@
-"""Loaded records that follow a stream of deliveries, keeping each file's latest readable version."""
+"""Loaded records that follow a stream of deliveries: each file's latest readable version."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from railweave.sources.deliveries import (
 )
 from railweave.sources.filesystem import child
 from railweave.sources.versioned import VersionedTable
-from railweave.sources.workspace import store
+from railweave.sources.workspace import cleans_up, store
 
 _FILE_SCHEMA = """file_name STRING, n_deliveries BIGINT, n_bad_files BIGINT, delivered_at TIMESTAMP,
     current_file_id BIGINT, n_loaded BIGINT, n_rejected BIGINT"""
@@ -35,6 +35,7 @@ class LiveFiles:
             spark, child(folder, "quarantine"), RECORD_KEY, _REJECT_SCHEMA
         )
 
+    @cleans_up
     def apply_batch(self, deliveries: DataFrame, batch_id: int) -> None:
         """Bring all three tables up to date with one batch of deliveries."""
         deliveries = store(deliveries)

@@ -8,7 +8,7 @@ from railweave.operators.cleaning import keep_stops
 from railweave.operators.stations import calls
 from railweave.sources.filesystem import child
 from railweave.sources.versioned import VersionedTable
-from railweave.sources.workspace import store
+from railweave.sources.workspace import cleans_up, store
 
 _COUNTS = (*linking.DEGREES, "num_lines")
 
@@ -39,6 +39,7 @@ class LiveGraph:
             linked, served = linking.degrees(self.edges.read()), _lines(self.register.read(), 1)
             self.degrees.merge(_total(linked, served), 0)
 
+    @cleans_up
     def apply_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Bring all three tables up to date with one batch of raw updates."""
         edits = store(changes.latest_per_stop(changes.edits(updates)))

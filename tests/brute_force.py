@@ -24,7 +24,7 @@ def tangled_routes(seed: int = 3) -> list[list[str]]:
         ["ladder 1", "ladder 3", "ladder 4", "ladder 6", "ladder 7", "ladder 6"],
         ["pair a", "pair b", "pair a"],
         ["loner", "loner"],
-        ["\U0001f689", "ｈ", "zenith"],
+        ["\U0001f689", "\uff48", "zenith"],
     ]
 
 
@@ -53,7 +53,9 @@ def distances(graph: Neighbours, start: str, closed: Collection[str] = ()) -> di
     return found
 
 
-def pieces(graph: Neighbours, stations: Iterable[str], closed: Collection[str] = ()) -> set[frozenset]:
+def pieces(
+    graph: Neighbours, stations: Iterable[str], closed: Collection[str] = ()
+) -> set[frozenset]:
     """The connected pieces in which ``stations`` lie once the ``closed`` ones are gone."""
     return {frozenset(distances(graph, s, closed)) for s in stations if s not in closed}
 

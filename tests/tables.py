@@ -16,7 +16,12 @@ START = datetime(2025, 3, 3)
 _TEXT, _WHOLE, _MOMENT = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
 _COLUMNS = {
     "stops": {"row_ord": _WHOLE, **dict.fromkeys(STOP_FIELDS, _TEXT)},
-    "stop_files": {"file_id": _WHOLE, "file_name": _TEXT, "delivered_at": _MOMENT, "csv_text": _TEXT},
+    "stop_files": {
+        "file_id": _WHOLE,
+        "file_name": _TEXT,
+        "delivered_at": _MOMENT,
+        "csv_text": _TEXT,
+    },
     "stop_updates": {
         "update_id": _WHOLE,
         **dict.fromkeys(["changed_at", "received_at"], _MOMENT),
@@ -45,10 +50,10 @@ ODD_NAMES = [
     ' Quay, "Old" \\ ',
     "Two\nLines [not\na note]",
     "Carriage\r\nReturn\r",
-    "#Café  Est",
-    "#Café Est",
+    "#Caf\u00e9\u00a0\u2003Est",
+    "#Cafe\u0301 Est",
     "\U0001f689 Halt",
-    "Ｈ Halt",
+    "\uff28 Halt",
     "Long [Change: " + "line 3, " * 600 + "]",
 ]
 BAD_NUMBERS = [None, "", "-", "12a", "3,2", "4 km", "NaN", "Infinity", "1e999", "2d", "\t1", "1\n"]
@@ -111,7 +116,8 @@ def _name(chance: random.Random) -> str | None:
 def _number(chance: random.Random, value: float) -> str | None:
     if chance.random() < 0.05:
         return chance.choice(BAD_NUMBERS)
-    return chance.choice(["{}", "{}", " {} ", "{:+}", "{:e}"]).format(value)
+    signed = "-{}" if value == 0 else "{:+}"
+    return chance.choice(["{}", "{}", " {} ", signed, "{:e}"]).format(value)
 
 
 def _stop(chance: random.Random) -> tuple:
@@ -176,7 +182,7 @@ def _deliveries(chance: random.Random) -> list[tuple]:
         ("b.csv", 1, "\r\n".join([HEADER, *records(5), ""])),
         ("c.csv", 1, "\n".join([HEADER, *records(4)])),
         ("a.csv", 3, HEADER.replace(",", ";")),
-        ("b.csv", 1, "﻿" + "\r\n".join([HEADER, "", *records(9)])),
+        ("b.csv", 1, "\ufeff" + "\r\n".join([HEADER, "", *records(9)])),
         ("d.csv", 1, None),
         ("c.csv", 2, HEADER),
         ("d.csv", 2, ""),

@@ -83,7 +83,8 @@ def test_communities_recover_towns_joined_by_single_links(spark, tmp_path):
     towns = [[f"town {t} stop {n}" for n in range(6)] for t in range(5)]
     routes = [list(pair) for town in towns for pair in combinations(town, 2)]
     routes += [[town[0] for town in towns], ["loner"]]
-    rows = connectivity.station_communities(spark, write_tables(tmp_path, stops=stops_along(routes)))
+    towns_source = write_tables(tmp_path, stops=stops_along(routes))
+    rows = connectivity.station_communities(spark, towns_source)
 
     n_ends = 2 * (5 * 15 + 4)
     expected = [("loner", "loner", 1, 0, 0, 0.0)]

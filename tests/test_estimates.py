@@ -1,5 +1,7 @@
 """Sketched counts and quantiles must stay within their bounds of the exact figures."""
 
+from itertools import product
+
 import pytest
 
 from railweave.plans import profiles
@@ -28,7 +30,7 @@ def test_spacing_quantiles(spark, source):
         FROM hops WHERE src <> dst GROUP BY 1"""
     gaps = dict(rows_of(run_sql(by_layout, source)))
     rows = profiles.approx_spacing_quantiles(spark, source).collect()
-    assert sorted(row[:2] for row in rows) == [(x, p) for x in sorted(gaps) for p in (10, 50, 90, 99)]
+    assert sorted(row[:2] for row in rows) == sorted(product(gaps, (10, 50, 90, 99)))
     for layout, pct, n_hops, found in rows:
         assert n_hops == len(gaps[layout]) and found in gaps[layout]
         assert sum(gap < found for gap in gaps[layout]) <= (pct + 0.5) / 100 * n_hops

@@ -14,17 +14,24 @@ from railweave.session import scoped_settings
 from railweave.sources.csv_files import read_csv, read_stop_csv, write_csv
 from railweave.sources.deliveries import HEADER
 from railweave.sources.tables import read_stops
-from railweave.sources.workspace import RollingStore, shared_folder
+from railweave.sources.workspace import RollingStore, cleans_up, shared_folder, store
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.tables import ODD_NAMES, stops_along, write_tables
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
-    awkward = [*ODD_NAMES, "", '"', '""', "\\", "\r", "\n", "null", "﻿x", "a\0b", "\t"]
+    awkward = [*ODD_NAMES, "", '"', '""', "\\", "\r", "\n", "null", "\ufeffx", "a\0b", "\t"]
     rows = [(name, n, name) for n, name in enumerate(awkward)]
     written = spark.createDataFrame(rows, "first STRING, n BIGINT, last STRING")
-    write_csv(written, str(tmp_path / "names"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "names"), written.schema), rows)
+    location = write_csv(written, str(tmp_path), "names")
+    assert_same_rows(read_csv(spark, location, written.schema), rows)
+
+
+def test_a_job_does_not_replace_a_folder_with_other_files(spark, tmp_path):
+    (tmp_path / "nodes").mkdir()
+    (tmp_path / "nodes" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path), "nodes")
 
 
 def test_stop_csv_keeps_file_order_across_files_and_splits(spark, tmp_path):
@@ -35,7 +42,8 @@ def test_stop_csv_keeps_file_order_across_files_and_splits(spark, tmp_path):
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": 4_096}):
         stops = read_stop_csv(spark, str(tmp_path), headers, missing_words=("NA",))
     blanks = (None,) * 4
-    assert_same_rows(stops, [(n + 1, None, f"Stop {n}", str(n), "Line", *blanks) for n in range(900)])
+    expected = [(n + 1, None, f"Stop {n}", str(n), "Line", *blanks) for n in range(900)]
+    assert_same_rows(stops, expected)
 
 
 def test_missing_or_misshapen_input_fails_clearly(spark, tmp_path):
@@ -53,8 +61,10 @@ def test_exported_graph_passes_the_audit_and_imports_again(spark, odd_tables, tm
     files.export_graph(spark, write_tables(tmp_path, stops=stops_along([["Old", "Run"]])), folder)
     files.export_graph(spark, odd_tables, folder)
     for name, header in {"nodes": b"Id,Label\n", "edges": b"Source,Target\n"}.items():
-        assert {part.read_bytes()[: len(header)] for part in Path(folder, name).glob("*.csv")} == {header}
-    assert {row.problem for row in files.audit_graph_export(spark, folder).collect()} == {"unused_node"}
+        parts = Path(folder, name).glob("*.csv")
+        assert {part.read_bytes()[: len(header)] for part in parts} == {header}
+    findings = files.audit_graph_export(spark, folder).collect()
+    assert {finding.problem for finding in findings} == {"unused_node"}
     unweighted = f"SELECT src, dst, 1 AS weight FROM ({DIRECTED_EDGES})"
     assert_matches_sql(files.import_graph(spark, folder), unweighted, odd_tables)
 
@@ -69,7 +79,8 @@ def test_inconsistent_lists_are_refused(spark, node_ids, message):
 def test_ingest_takes_a_folder_and_can_be_rerun(spark, tmp_path):
     landing, out_dir = tmp_path / "landing", tmp_path / "out"
     landing.mkdir()
-    (landing / "good.csv").write_text(f"{HEADER}\n1,Elm,0,Red,,,28.5,77\nx,Oak,1,Red,,,28.5,77\n2,Ash")
+    good, incomplete, malformed = "1,Elm,0,Red,,,28.5,77", "x,Oak,1,Red,,,28.5,77", "2,Ash"
+    (landing / "good.csv").write_text("\n".join([HEADER, good, incomplete, malformed]))
     (landing / "bad.csv").write_text("1;Elm")
     for _ in range(2):
         files.ingest_stop_files(spark, str(landing), str(out_dir))
@@ -77,7 +88,7 @@ def test_ingest_takes_a_folder_and_can_be_rerun(spark, tmp_path):
     assert_same_rows(loaded, [(2, 1.0, "Elm", 0.0, "Red", None, None, 28.5, 77.0)])
     assert_same_rows(
         spark.read.parquet(str(out_dir / "quarantined_records")).drop("file_id"),
-        [(1, "bad_file", "1;Elm"), (3, "incomplete", "x,Oak,1,Red,,,28.5,77"), (4, "malformed", "2,Ash")],
+        [(1, "bad_file", "1;Elm"), (3, "incomplete", incomplete), (4, "malformed", malformed)],
     )
 
 
@@ -123,6 +134,15 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert len(set(shared.iterdir()) - before) == 1
 
 
+def test_only_the_result_of_a_function_that_cleans_up_remains(spark):
+    shared = Path(shared_folder(spark))
+    given = store(spark.range(3))
+    before = set(shared.iterdir())
+    inner = cleans_up(lambda rows: store(store(rows)))
+    assert cleans_up(lambda rows: inner(inner(rows)))(given).count() == given.count() == 3
+    assert len(set(shared.iterdir()) ^ before) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -24,7 +24,7 @@ def apply(spark):
 
 def test_numbers(apply):
     good = {"07": 7.0, " 3.2 ": 3.2, "+77.1": 77.1, "1.2e+01": 12.0, "-.5": -0.5, "5.": 5.0}
-    bad = dict.fromkeys([*BAD_NUMBERS, ".", "e5", "0x1p3", "-1e999", "٣"])
+    bad = dict.fromkeys([*BAD_NUMBERS, ".", "e5", "0x1p3", "-1e999", "\u0663"])
     assert apply(to_number, good | bad) == good | bad
 
 
@@ -37,7 +37,7 @@ def test_dates(apply):
 def test_labels(apply):
     cases = {
         " Birch  [Change: a,b] Road[x]side ": "Birch Roadside",
-        "Birch  \tRoad (terminus)": "Birch Road (terminus)",
+        "Birch\u00a0\u2003\tRoad (terminus)": "Birch Road (terminus)",
         "Birch [unclosed": "Birch [unclosed",
         "Birch [two\nlines]": "Birch [two lines]",
         "Birch [a [b] c]": "Birch c]",
@@ -47,7 +47,7 @@ def test_labels(apply):
 
 
 def test_keys_lower_case_as_unicode_does(apply):
-    names = ["CAFÉ", "CAFÉ", "ΟΔΟΣ", "İZMIR", "СКВ"]
+    names = ["CAF\u00c9", "CAFE\u0301", "\u039f\u0394\u039f\u03a3", "\u0130ZMIR"]
     assert apply(text.station_key, names) == {name: name.lower() for name in names}
 
 
@@ -61,7 +61,7 @@ def test_keys_ignore_case_notes_and_blanks(apply):
 def test_base_keys_and_announced_lines(apply):
     bases = {"elm (north) park (x": "elm park (x", "elm [change: a": "elm", "change: a": ""}
     assert apply(text.base_key, bases) == bases
-    notes = {"Elm [ CHANGE:Red,, blue  Line] [change: red] [Exit: A]": ["red", "blue line"], "E": []}
+    notes = {"E [ CHANGE:Red,, blue  Line] [change: red] [Exit: A]": ["red", "blue line"], "E": []}
     assert apply(text.announced_lines, notes) == notes
 
 

@@ -16,7 +16,7 @@ N_ROWS = 48_000
 def rows(spark):
     """A third of the rows are one group, half of which has a single value to sort by."""
     return spark.range(N_ROWS).selectExpr(
-        "if(id % 3 = 0, 'hot \"é', string(id % 400)) AS line",
+        "if(id % 3 = 0, 'hot \"\u00e9', string(id % 400)) AS line",
         "if(id % 2 = 0, double('inf'), double(hash(id) % 50)) AS km",
         "id",
         "if(id % 9001 = 0, id, NULL) AS rare",

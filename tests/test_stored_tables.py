@@ -62,7 +62,8 @@ def test_register_and_edges_follow_a_growing_feed(spark, odd_tables, tmp_path):
 
     assert_matches_sql(merged, MERGE_STOP_UPDATES, odd_tables)
     edges = VersionedTable(spark, str(out_dir / "current_edges"), ["src", "dst"], EDGE_SCHEMA)
-    assert_matches_sql(edges.read(), f"{MERGED} FROM ({register_graph('merged')} FROM edges)", odd_tables)
+    edges_after = f"{MERGED} FROM ({register_graph('merged')} FROM edges)"
+    assert_matches_sql(edges.read(), edges_after, odd_tables)
     assert edges.latest_version() == 2
     assert names_in(out_dir / "merged_stops") == ["0000000000-snapshot", "0000000001-changes"]
 
@@ -82,7 +83,8 @@ def test_pagerank_refresh_goes_on_after_a_stop(spark, odd_tables, tmp_path, monk
     rows = updates.pagerank_refresh(spark, odd_tables, str(tmp_path)).collect()
     assert [start is not None for start in starts] == [False, True, True]
 
-    for register, column, absent in [("base", "rank_before", "added"), ("merged", "rank_after", "removed")]:
+    versions = [("base", "rank_before", "added"), ("merged", "rank_after", "removed")]
+    for register, column, absent in versions:
         graph = f"{MERGED} FROM ({register_graph(register)}"
         stations = run_sql(f"{graph} FROM stations)", odd_tables)["station_key"].to_pylist()
         edges = rows_of(run_sql(f"{graph} FROM edges)", odd_tables))

@@ -52,7 +52,8 @@ def interrupted(spark, tmp_path, monkeypatch):
 def test_stop_state(spark, interrupted):
     source, folder = interrupted(streams.stream_stop_state, "stop_updates", 1)
     invalid = f"SELECT DISTINCT update_id FROM stop_updates WHERE NOT {IS_VALID}"
-    assert_matches_sql(spark.read.parquet(f"{folder}/quarantine").select("update_id"), invalid, source)
+    quarantined = spark.read.parquet(f"{folder}/quarantine")
+    assert_matches_sql(quarantined.select("update_id"), invalid, source)
 
 
 def test_daily_ridership(interrupted):
@@ -72,5 +73,6 @@ def test_file_ingest(spark, interrupted):
         SELECT * EXCLUDE (status) FROM judged SEMI JOIN current_files USING (file_id)
         WHERE status = 'loaded'"""
     assert_matches_sql(live.records.read(), current, source)
-    rejected = f"SELECT file_id, line_no, status FROM ({INGEST_STOP_FILES}) WHERE status <> 'loaded'"
+    rejected = f"""
+        SELECT file_id, line_no, status FROM ({INGEST_STOP_FILES}) WHERE status <> 'loaded'"""
     assert_matches_sql(live.quarantine.read().drop("raw_text"), rejected, source)
