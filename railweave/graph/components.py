@@ -1,11 +1,10 @@
-"""Connected and strongly connected components."""
+"""Connected components, and the corridors between junctions."""
 
-from functools import reduce
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railweave.graph.paths import least_costs
 from railweave.graph.structure import STEPS_PER_JOB, Graph, adjacency_of, gather
 from railweave.operators.skew import Salting
 from railweave.sources.workspace import cleans_up, store
@@ -31,34 +30,33 @@ def connected_labels(graph: Graph) -> DataFrame:
     return compose_labels(levels)
 
 
-@cleans_up
-def strong_labels(graph: Graph) -> DataFrame:
-    """Give each ``id`` a ``label`` shared with exactly those it can reach and be reached from.
+@dataclass(frozen=True)
+class Corridors:
+    """The maximal runs of through vertices in a graph.
 
-    Every vertex learns the lowest ticket upstream and downstream of it. Where the two agree it
-    is on a cycle with that ticket's owner. An edge whose ends disagree is on no cycle, so the
-    rest falls apart into ever smaller pieces, which are all searched at once.
+    ``members`` gives each through ``id`` its corridor's ``label``. ``ends`` has the ``outside``
+    vertex at both ends of each ``label`` that is no ring, and whether that edge ``enters`` it.
+    ``other_edges`` touch no corridor.
     """
-    # The hash of a single long is a bijection, so tickets are unique and can serve as labels.
-    alone = graph.vertices.selectExpr("id", "xxhash64(id) AS ticket")
-    found = [alone.selectExpr("id", "ticket AS label").limit(0)]
-    while graph.n_edges:
-        mirrored = _with_mirror_image(graph)
-        candidates = _maybe_on_cycles(mirrored)
-        sources = candidates.selectExpr("explode(array(id, ~id)) AS id", "xxhash64(id) AS cost")
-        tickets = least_costs(mirrored, sources).groupBy(F.expr("greatest(id, ~id) AS id"))
-        tickets = tickets.agg(
-            F.expr("max(if(id >= 0, cost, NULL)) AS upstream"),
-            F.expr("max(if(id < 0, cost, NULL)) AS downstream"),
-        )
-        tickets = store(tickets.join(candidates, "id"))
-        found.append(tickets.where("upstream = downstream").selectExpr("id", "upstream AS label"))
-        undecided = graph.edges_with(tickets.where("upstream <> downstream")).where(
-            "src_upstream = dst_upstream AND src_downstream = dst_downstream"
+
+    members: DataFrame
+    ends: DataFrame
+    other_edges: DataFrame
+
+    @classmethod
+    def of(cls, graph: Graph, is_through: str) -> "Corridors":
+        """Find the corridors, given an SQL condition that only vertices with two edges meet."""
+        flags = graph.vertices.selectExpr("id", f"{is_through} AS through")
+        edges = store(graph.edges_with(flags))
+        inner = graph.with_edges(edges.where("src_through AND dst_through").select("src", "dst"))
+        members = connected_labels(replace(inner, vertices=flags.where("through")))
+        ends = edges.where("src_through <> dst_through").selectExpr(
+            "if(src_through, src, dst) AS id",
+            "if(src_through, dst, src) AS outside",
+            "dst_through AS enters",
         )
-        graph = Graph.of_edges(undecided.select("src", "dst"))
-    labelled = alone.join(reduce(DataFrame.union, found), "id", "left")
-    return labelled.selectExpr("id", "coalesce(label, ticket) AS label")
+        other_edges = edges.where("NOT (src_through OR dst_through)").select("src", "dst")
+        return cls(members, ends.join(members, "id").drop("id"), other_edges)
 
 
 def describe_groups(members: DataFrame, key: str, size: str) -> DataFrame:
@@ -82,26 +80,3 @@ def compose_labels(levels: list[tuple[DataFrame, int]]) -> DataFrame:
         joined = Salting.measure(finer, ["label"], n_rows=n_rows).join(finer, coarser, "left")
         labels = joined.selectExpr("id", "coalesce(coarser, label) AS label")
     return labels
-
-
-def _with_mirror_image(graph: Graph) -> Graph:
-    """The graph beside a reversed copy on the ids ``~id``, to search both ways in the same jobs."""
-    return Graph(
-        graph.vertices.selectExpr("explode(array(id, ~id)) AS id"),
-        graph.edges.selectExpr(
-            "inline(array(struct(src, dst), struct(~dst AS src, ~src AS dst)))", "0L AS weight"
-        ),
-        2 * graph.n_vertices,
-        2 * graph.n_edges,
-        graph.is_even,
-    )
-
-
-def _maybe_on_cycles(mirrored: Graph) -> DataFrame:
-    """The vertices with a long walk both into and out of them; no other can lie on a cycle."""
-    with adjacency_of(mirrored) as adjacency:
-        reached = mirrored.vertices
-        for _ in range(STEPS_PER_JOB):
-            reached = adjacency.follow(reached).where("NOT stay").selectExpr("dst AS id").distinct()
-        sides = reached.groupBy(F.expr("greatest(id, ~id) AS id")).count()
-        return store(sides.where("count = 2").select("id"))

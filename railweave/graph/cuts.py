@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from railweave.graph.components import connected_labels
 from railweave.graph.paths import least_costs
-from railweave.graph.structure import Graph, gather
+from railweave.graph.structure import Graph, fixed_partitioning, gather
 from railweave.operators.ordering import OrderedGroups
 from railweave.operators.ranking import key_of_largest
 from railweave.operators.skew import Salting, salted_join
@@ -40,7 +40,7 @@ class SpanningForest:
             F.count("*").alias("component_size"),
         )
         parents = _parents(graph, store(components.selectExpr("root AS id", "0L AS cost")))
-        ancestry = _Ancestry(graph.vertices.select("id"), parents)
+        ancestry = _Ancestry(graph, parents)
         numbered = _number_in_preorder(graph, parents, ancestry)
 
         between = graph.edges_with(numbered.select("id", "parent", "first"))
@@ -98,8 +98,8 @@ class SpanningForest:
 class _Ancestry:
     """Each vertex's ancestors 1, 2, 4... levels up, to fold trees in logarithmically many joins."""
 
-    def __init__(self, ids: DataFrame, parents: DataFrame):
-        self._ids = ids
+    def __init__(self, graph: Graph, parents: DataFrame):
+        self._graph = graph
         self._jumps: list[tuple[DataFrame, Salting]] = []
         jump, n_rows = parents.selectExpr("id", "parent AS ancestor"), parents.count()
         while n_rows:
@@ -115,15 +115,18 @@ class _Ancestry:
         for jump, _ in self._jumps:
             passed_up = values.join(jump, "id", "left").selectExpr(targets, *aggregates)
             values = gather(passed_up, *folds)
-        return values
+        with fixed_partitioning(self._graph):
+            return store(values)
 
     def sum_from_root(self, values: DataFrame, name: str) -> DataFrame:
         """Sum a column over each vertex and all its ancestors."""
+        themselves = self._graph.vertices.select("id", "id")
         for jump, crowded in self._jumps:
-            readers = jump.union(self._ids.select("id", "id")).withColumnRenamed("id", "dst")
-            read = crowded.join(readers, values.withColumnRenamed("id", "ancestor"))
-            values = gather(read, f"sum({name}) AS {name}")
-        return values
+            readers = jump.union(themselves).withColumnRenamed("id", "dst")
+            above = values.withColumnRenamed("id", "ancestor").hint("shuffle_hash")
+            values = gather(crowded.join(readers, above), f"sum({name}) AS {name}")
+        with fixed_partitioning(self._graph):
+            return store(values)
 
 
 def _parents(graph: Graph, roots: DataFrame) -> DataFrame:

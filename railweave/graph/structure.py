@@ -105,33 +105,37 @@ def own(column: str) -> str:
 
 
 @contextmanager
-def adjacency_of(graph: Graph) -> Iterator[Adjacency]:
-    """Prepare a graph for iteration. The edges of a hub are spread over many tasks.
+def fixed_partitioning(graph: Graph) -> Iterator[None]:
+    """Give all shuffles in a ``with`` block one number of partitions, sized to the graph.
 
-    Inside the block all shuffles have one fixed number of partitions, so that each step's output
-    already lies where the next step needs it.
+    Each step's output then already lies where the next step needs it, and a long chain of steps
+    is planned once and not again after every shuffle.
     """
     spark = graph.edges.sparkSession
-    n_rows = graph.n_edges + graph.n_vertices
-    n_partitions = partitions_for(spark, n_rows)
-    leaving = graph.edges.selectExpr("src AS id", "* EXCEPT (src)", "false AS stay")
-    staying = graph.vertices.selectExpr("id", "id AS dst", "0 AS weight", "true AS stay")
-    hubs = skew.Salting(("id",), {})
-    if graph.may_have_hubs:
-        # Splitting costs every step a second shuffle, so it is kept for hubs that fill a task.
-        hub_rows = max(skew.HOT_KEY_ROWS, n_rows // shuffle_partitions(spark) // 4)
-        hubs = skew.Salting.measure(leaving, ["id"], hub_rows)
-    edges = hubs.scatter(leaving.unionByName(staying, allowMissingColumns=True))
-
     settings = {
-        "spark.sql.shuffle.partitions": n_partitions,
+        "spark.sql.shuffle.partitions": partitions_for(spark, graph.n_edges + graph.n_vertices),
         "spark.sql.adaptive.enabled": "false",
         # Equal steps then share one generated class, which the JVM compiles only once.
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.constraintPropagation.enabled": "false",
     }
     with scoped_settings(spark, settings):
-        partitioned = edges.repartition(n_partitions, *hubs.join_keys).persist()
+        yield
+
+
+@contextmanager
+def adjacency_of(graph: Graph) -> Iterator[Adjacency]:
+    """Prepare a graph for iteration, with fixed partitioning and each hub spread over tasks."""
+    leaving = graph.edges.selectExpr("src AS id", "* EXCEPT (src)", "false AS stay")
+    staying = graph.vertices.selectExpr("id", "id AS dst", "0 AS weight", "true AS stay")
+    hubs = skew.Salting(("id",), {})
+    if graph.may_have_hubs:
+        # Splitting costs every step a second shuffle, so it is kept for hubs that weigh on a task.
+        task_rows = (graph.n_edges + graph.n_vertices) // shuffle_partitions(leaving.sparkSession)
+        hubs = skew.Salting.measure(leaving, ["id"], max(skew.HOT_KEY_ROWS, task_rows // 4))
+    edges = hubs.scatter(leaving.unionByName(staying, allowMissingColumns=True))
+    with fixed_partitioning(graph):
+        partitioned = edges.repartition(*hubs.join_keys).persist()
         try:
             yield Adjacency(partitioned, hubs)
         finally:

@@ -52,6 +52,10 @@ class Network(ABC):
         self.stops = keep_stops(raw_stops, rules)
         self.input_order = input_order
 
+    def store_stops(self) -> None:
+        """Parse the register only once; worth calling first in a job that derives many tables."""
+        self.stops = store(self.stops.drop("stop_no", "opened", "layout"))
+
     @cached_property
     def lines(self) -> OrderedGroups:
         """The stops in order along their lines."""

@@ -5,13 +5,9 @@ from pyspark.sql import functions as F
 
 from railweave.functions.geo import SERVICE_BOX, Box
 from railweave.graph.communities import community_labels, describe_communities
-from railweave.graph.components import (
-    between_groups,
-    connected_labels,
-    describe_groups,
-    strong_labels,
-)
+from railweave.graph.components import Corridors, between_groups, connected_labels, describe_groups
 from railweave.graph.cuts import SpanningForest
+from railweave.graph.cycles import strong_labels
 from railweave.graph.neighbourhoods import triangle_counts
 from railweave.graph.structure import Graph
 from railweave.network import DirectedNetwork, MapNetwork
@@ -75,6 +71,7 @@ def hub_closure_impact(
     rejoined = connected_labels(Graph.of_edges(closed_links.distinct())).toDF("label", "former")
     pieces = store(pieces.join(rejoined, "label").withColumn("is_open", ~F.col("label").isin(hubs)))
     largest_open = key_of_largest("if(is_open, n_stations, 0)", "piece_key")
+    # At most one row per hub.
     formers = pieces.groupBy("former").agg(
         F.min("piece_key").alias("former_key"),
         F.sum("n_stations").alias("former_size"),
@@ -91,19 +88,14 @@ def hub_closure_impact(
 def corridor_contraction(spark: SparkSession, source: str, box: Box = SERVICE_BOX) -> DataFrame:
     """Collapse each run of stations with two links into one corridor between its two ends."""
     graph = MapNetwork(read_stops(spark, source), box).graph
-    ends = graph.vertices.selectExpr("id", "station_key AS key", "n_links = 2 AS is_through")
-    links = store(graph.edges_with(ends).where("src_is_through OR dst_is_through"))
-    inner = links.where("src_is_through AND dst_is_through").select("src", "dst")
-    labels = connected_labels(graph.with_edges(inner))
-
-    through = graph.vertices.where("n_links = 2").join(labels, "id")
-    exits = links.where("src_is_through <> dst_is_through").selectExpr(
-        "if(src_is_through, src, dst) AS id", "if(src_is_through, dst_key, src_key) AS outside"
+    corridors = Corridors.of(graph, "n_links = 2")
+    keys = graph.vertices.select("id", "station_key")
+    sized = describe_groups(keys.join(corridors.members, "id"), "corridor_key", "n_stations")
+    ends = corridors.ends.groupBy("label")
+    ends = store(ends.agg(F.min("outside").alias("src"), F.max("outside").alias("dst")))
+    return sized.join(join_ends(ends, keys, "id"), "label", "left").selectExpr(
+        "corridor_key", "n_stations", "src_station_key AS end_a", "dst_station_key AS end_b"
     )
-    outer_ends = exits.join(labels, "id").groupBy("label")
-    outer_ends = outer_ends.agg(F.min("outside").alias("end_a"), F.max("outside").alias("end_b"))
-    corridors = describe_groups(through, "corridor_key", "n_stations")
-    return corridors.join(outer_ends, "label", "left").drop("label")
 
 
 def station_triangles(spark: SparkSession, source: str, box: Box = SERVICE_BOX) -> DataFrame:

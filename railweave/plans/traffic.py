@@ -12,6 +12,7 @@ from railweave.models.splits import with_folds, with_split
 from railweave.network import FEATURES, DirectedNetwork
 from railweave.operators.statistics import side_by_side
 from railweave.plans.directed import write_map_layers, write_ranking_report
+from railweave.session import concurrently
 from railweave.sources.csv_files import read_csv, write_csv
 from railweave.sources.tables import read_stops, write_table
 from railweave.sources.workspace import output_folder
@@ -85,12 +86,14 @@ def station_analysis_job(
     """
     network = DirectedNetwork(read_stops(spark, source))
     folder = output_folder(spark, out_dir)
-    write_ranking_report(network, folder)
-    write_map_layers(network, folder)
-
     labelled = with_traffic_proxy(network.metrics)
-    holdout = validation.hold_out(labelled, TARGET, PREDICTION, forest)
-    folds = validation.cross_validate(labelled, TARGET, PREDICTION, forest)
+    holdout, folds, _, _ = concurrently(
+        spark,
+        lambda: validation.hold_out(labelled, TARGET, PREDICTION, forest),
+        lambda: validation.cross_validate(labelled, TARGET, PREDICTION, forest),
+        lambda: write_ranking_report(network, folder),
+        lambda: write_map_layers(network, folder),
+    )
     scores = side_by_side(holdout.scores.select(*_HOLDOUT_SCORES), folds.summary)
     logger.info("Model scores: %s", write_table(scores, folder, "model_scores").first().asDict())
     write_table(feature_importances(spark, holdout.model), folder, "feature_importance")

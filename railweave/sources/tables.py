@@ -1,8 +1,11 @@
 """Input tables by name, and Parquet output."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railweave.session import concurrently
 from railweave.sources.csv_files import read_stop_csv, read_text_columns
 from railweave.sources.filesystem import child, exists, first_data_file, is_folder, result_location
 
@@ -63,6 +66,13 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Like :func:`write_table` for several named tables, which are written at the same time."""
+    writes = [partial(write_table, rows, folder, name) for name, rows in tables.items()]
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, concurrently(spark, *writes)))
+
+
 def fingerprint(*tables: DataFrame) -> str:
     """A short name for the content of tables, whatever the order of their rows."""
     return "-".join(f"{_checksum(table):016x}" for table in tables)

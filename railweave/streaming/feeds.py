@@ -25,7 +25,8 @@ class Feed:
     """A Parquet table read as a stream, with its progress kept below ``folder``.
 
     A folder of files is followed in place. A single file is first cut into pieces, because the
-    file source takes each file whole. The backlog is read in about ``n_batches`` batches.
+    file source takes each file whole; if it changes it is delivered again in full, so readers
+    must tolerate repeats. The backlog is read in about ``n_batches`` batches.
     """
 
     def __init__(self, spark: SparkSession, location: str, folder: str, n_batches: int = N_BATCHES):

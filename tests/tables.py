@@ -90,6 +90,20 @@ def stops_along(routes: Iterable[Sequence[str]]) -> list[tuple]:
     ]
 
 
+def with_dirt(stops: list[tuple]) -> list[tuple]:
+    """The same network in reversed row order, with respelled repeats and unusable rows added."""
+    rows = []
+    for index, (_, stop_no, name, dist_km, line, *rest) in enumerate(reversed(stops)):
+        extras = [
+            (stop_no, f" {name.upper()}  [Change: {line}]", f"+{dist_km}.0", line),
+            (stop_no, None, dist_km, line),
+            (stop_no, "Ghost", dist_km, ""),
+            ("12a", "Ghost", dist_km, line),
+        ]
+        rows += [(stop_no, name, dist_km, line, *rest), (*extras[index % len(extras)], *rest)]
+    return [(row_ord, *row) for row_ord, row in enumerate(rows)]
+
+
 def dirty_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """All input tables, with nulls, junk, ties, repeats and hot keys."""
     chance = random.Random(seed)

@@ -9,7 +9,7 @@ from railweave.graph.structure import Graph
 from railweave.plans import connectivity
 from tests.brute_force import distances, hubs_of, neighbours_of, pieces, tangled_routes
 from tests.comparison import assert_same_rows
-from tests.tables import stops_along, write_tables
+from tests.tables import stops_along, with_dirt, write_tables
 
 ROUTES = tangled_routes()
 GRAPH = neighbours_of(ROUTES)
@@ -17,7 +17,7 @@ GRAPH = neighbours_of(ROUTES)
 
 @pytest.fixture(scope="module")
 def source(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("tangle"), stops=stops_along(ROUTES))
+    return write_tables(tmp_path_factory.mktemp("tangle"), stops=with_dirt(stops_along(ROUTES)))
 
 
 def largest(groups):

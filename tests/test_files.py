@@ -8,7 +8,7 @@ import pytest
 
 from railweave.cli import main
 from railweave.operators.exchange import require_consistent
-from railweave.plans import dashboard, directed, files
+from railweave.plans import dashboard, directed, files, register, updates
 from railweave.plans.directed_sql import BUSIEST_STATIONS, DIRECTED_EDGES
 from railweave.session import scoped_settings
 from railweave.sources.csv_files import read_csv, read_stop_csv, write_csv
@@ -16,7 +16,7 @@ from railweave.sources.deliveries import HEADER
 from railweave.sources.tables import read_stops
 from railweave.sources.workspace import RollingStore, cleans_up, shared_folder, store
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.tables import ODD_NAMES, stops_along, write_tables
+from tests.tables import ODD_NAMES, START, stops_along, write_tables
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
@@ -98,6 +98,28 @@ def test_rejected_and_superseded_deliveries_are_counted(spark, odd_tables, tmp_p
     assert summary.asDict() == {"n_current": 3, "n_superseded": 4, "n_rejected": 4}
 
 
+def test_quarantines_keep_the_raw_rows(spark, tmp_path):
+    stop = (1, "12a", "Elm", "0", "Red", None, None, "77", "28.5")
+    update = (1, START, START, "Upsert", "Red", "1", *[None] * 6)
+    source = write_tables(
+        tmp_path,
+        stops=[stop],
+        stop_updates=[update, update],
+        legacy_nodes=[(1, "Elm"), (2, "")],
+        legacy_edges=[(1, 1), (1, 2), (1, 2), (None, 1)],
+    )
+    out_dir = str(tmp_path / "out")
+    for job in (register.rejected_stops, updates.merge_stop_updates, files.import_graph):
+        job(spark, source, out_dir)
+    expected = {
+        "rejected_stops": [(*stop, "stop_no,outside_box", False, False, True)],
+        "invalid_updates": [update],
+        "quarantined_edges": [(1, 2, 2, "elm", None), (None, 1, 1, None, "elm")],
+    }
+    for name, rows in expected.items():
+        assert_same_rows(spark.read.parquet(f"{out_dir}/{name}"), rows)
+
+
 def test_report_says_when_no_station_is_isolated(spark, tmp_path, caplog):
     write_tables(tmp_path, stops=stops_along([["Elm", "Oak", "Elm"]]))
     with caplog.at_level(logging.INFO, "railweave"):

@@ -1,5 +1,6 @@
 """The forest: accuracy on held-out stations, and the jobs built on it."""
 
+from collections import Counter
 from math import ceil
 
 import numpy as np
@@ -13,7 +14,9 @@ from railweave.network import FEATURES
 from railweave.plans import ridership, traffic
 from railweave.plans.directed_sql import STATION_METRICS
 from railweave.plans.streams_sql import STREAM_STATION_DEGREES
+from tests.brute_force import tangled_routes
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.tables import START, stops_along, with_dirt, write_tables
 
 SMALL_FOREST = ForestSettings(n_trees=20)
 
@@ -86,6 +89,26 @@ def test_forest_cross_validation(spark, sample_tables):
     assert len(scores) == 5 and rows.mean_r2[0] > 0.965
 
 
+def test_feature_importance(spark, odd_tables):
+    rows = traffic.feature_importance(spark, odd_tables, SMALL_FOREST).toPandas()
+    assert sorted(rows.feature) == sorted(FEATURES)
+    assert rows.importance.is_monotonic_decreasing
+    assert rows.importance.sum() == pytest.approx(1)
+
+
+def test_ridership_forest_learns_that_interchanges_are_busy(spark, tmp_path):
+    routes = tangled_routes()
+    n_lines = Counter(station for route in routes for station in set(route))
+    reports = [(name, START.date(), 1_000 * count, START) for name, count in n_lines.items()]
+    reports += [("hub", START.date(), -1, START), ("no such station", START.date(), 9, START)]
+    source = write_tables(
+        tmp_path,
+        stops=with_dirt(stops_along(routes)),
+        passenger_counts=[(report_id, *report) for report_id, report in enumerate(reports)],
+    )
+    assert ridership.ridership_forest(spark, source, forest=SMALL_FOREST).first().test_r2 > 0.9
+
+
 def test_station_analysis_job(spark, odd_tables, tmp_path):
     result = traffic.station_analysis_job(spark, odd_tables, str(tmp_path), SMALL_FOREST)
     features = result.select("station_key", "station_name", *FEATURES)
