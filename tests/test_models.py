@@ -97,10 +97,11 @@ def test_feature_importance(spark, odd_tables):
 
 
 def test_ridership_forest_learns_that_interchanges_are_busy(spark, tmp_path):
-    routes = tangled_routes()
+    # Several towns, so that each size of interchange occurs among the training stations too.
+    routes = [[f"{s} {town}" for s in route] for town in range(8) for route in tangled_routes(town)]
     n_lines = Counter(station for route in routes for station in set(route))
     reports = [(name, START.date(), 1_000 * count, START) for name, count in n_lines.items()]
-    reports += [("hub", START.date(), -1, START), ("no such station", START.date(), 9, START)]
+    reports += [("hub 0", START.date(), -1, START), ("no such station", START.date(), 9, START)]
     source = write_tables(
         tmp_path,
         stops=with_dirt(stops_along(routes)),
