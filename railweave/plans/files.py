@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railweave.network import DirectedNetwork
 from railweave.operators import exchange, linking
 from railweave.operators.cleaning import STOP_FIELDS
+from railweave.session import concurrently
 from railweave.sources import deliveries
 from railweave.sources.graph_files import read_graph_lists, write_graph_files
 from railweave.sources.tables import read_stops, write_table
@@ -62,8 +63,11 @@ def export_graph(spark: SparkSession, source: str, out_dir: str | None = None) -
     writing if two stations share an id or an edge names an id that is not listed.
     """
     network = DirectedNetwork(read_stops(spark, source))
-    nodes = store(exchange.node_list(network.stations))
-    edges = store(exchange.edge_list(network.edges))
+    nodes, edges = concurrently(
+        spark,
+        lambda: store(exchange.node_list(network.stations)),
+        lambda: store(exchange.edge_list(network.edges)),
+    )
     exchange.require_consistent(nodes, edges)
     folder = output_folder(spark, out_dir)
     write_graph_files(nodes, edges, folder)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from railweave.functions.hashing import stable_id
 from railweave.operators.cleaning import DIRECTED_RULES, STOP_FIELDS, coerce_numeric, is_complete
-from railweave.sources.filesystem import exists, first_data_file
-from railweave.sources.tables import has_table, read_table
+from railweave.sources.tables import read_if_parquet
 
 HEADER = "No. (Stop),Stop Name,Dist. From Origin(km),Route,Opened(Date),Layout,Lat,Lon"
 RECORD_KEY = ("file_id", "line_no")
@@ -26,12 +25,9 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
 
     A file's modification time is its delivery time. Spark does not list files of zero bytes.
     """
-    if has_table(spark, source, "stop_files"):
-        return read_table(spark, source, "stop_files")
-    if not exists(spark, source):
-        raise FileNotFoundError(f"Input not found: {source}")
-    if (first_data_file(spark, source) or "").endswith(".parquet"):
-        return spark.read.parquet(str(source))
+    table = read_if_parquet(spark, source, "stop_files", "csv_text")
+    if table is not None:
+        return table
     files = spark.read.text(str(source), wholetext=True, recursiveFileLookup=True)
     delivered_at = F.col("_metadata.file_modification_time")
     identity = F.concat_ws(" ", "_metadata.file_path", F.unix_micros(delivered_at))

@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -49,13 +51,14 @@ def result_location(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def first_data_file(spark: SparkSession, location: str) -> str | None:
-    """The name of one file at or below a location, leaving out hidden files and markers."""
+    """The name of one file at or below a location, leaving out hidden files and folders."""
     system, path = _resolve(spark, location)
+    root = system.makeQualified(path).toString()
     files = system.listFiles(path, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name
+        found = files.next().getPath()
+        if not re.search("/[_.]", found.toString().removeprefix(root)):
+            return found.getName()
     return None
 
 

@@ -25,20 +25,23 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def read_stops(spark: SparkSession, source: str) -> DataFrame:
     """The raw stop register: from a folder of tables, a Parquet table or headered CSV."""
-    source = str(source)
+    table = read_if_parquet(spark, source, "stops", "row_ord")
+    return read_stop_csv(spark, str(source)) if table is None else table
+
+
+def read_if_parquet(spark: SparkSession, source: str, name: str, column: str) -> DataFrame | None:
+    """The named table, known by ``column``, if ``source`` is or holds it; none for other files."""
     if not exists(spark, source):
         raise FileNotFoundError(f"Input not found: {source}")
-    if has_table(spark, source, "stops"):
-        return read_table(spark, source, "stops")
+    if has_table(spark, source, name):
+        return read_table(spark, source, name)
     sample_file = first_data_file(spark, source)
-    if sample_file is None:
-        raise FileNotFoundError(f"Input table 'stops' not found: {source} holds no data files")
-    if not sample_file.endswith(".parquet"):
-        return read_stop_csv(spark, source)
-    stops = spark.read.parquet(source)
-    if "row_ord" not in stops.columns:
-        raise FileNotFoundError(f"Input table 'stops' not found in {source}")
-    return stops
+    if sample_file and not sample_file.endswith(".parquet"):
+        return None
+    table = spark.read.parquet(str(source)) if sample_file else None
+    if table is None or column not in table.columns:
+        raise FileNotFoundError(f"No table '{name}' with a column '{column}' found in {source}")
+    return table
 
 
 def read_palette(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:

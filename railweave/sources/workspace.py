@@ -3,6 +3,7 @@
 A written table cuts lineage, outlives any executor, and gives the optimizer its true size.
 """
 
+import logging
 import tempfile
 from collections.abc import Callable
 from contextvars import ContextVar, copy_context
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from railweave.sources.filesystem import OwnedFolder, child
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _temporary: ContextVar[list[OwnedFolder] | None] = ContextVar("temporary", default=None)
 
@@ -59,7 +62,11 @@ def cleans_up(function: Callable) -> Callable:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or a scratch folder if there is none."""
-    return str(out_dir) if out_dir else scratch_folder(spark).location
+    if out_dir:
+        return str(out_dir)
+    location = scratch_folder(spark).location
+    logger.info("No output folder given; %s holds the results until Spark ends", location)
+    return location
 
 
 def store(rows: DataFrame) -> DataFrame:

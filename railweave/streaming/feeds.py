@@ -34,16 +34,20 @@ class Feed:
         self.folder = folder
         table = spark.read.parquet(location)
         self._n_rows = table.count()
+        reader = spark.readStream.schema(table.schema)
         if is_folder(spark, location):
             files_per_batch = min(MAX_FILES_PER_BATCH, ceil(len(table.inputFiles()) / n_batches))
-        else:
-            location, files_per_batch = child(folder, "landing"), 1
-            pieces = child(location, fingerprint(table))
-            if not is_complete(spark, pieces):
-                writer = table.write.option("maxRecordsPerFile", ceil(self._n_rows / n_batches))
-                writer.mode("overwrite").parquet(pieces)
-        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-        self.rows = spark.readStream.schema(table.schema).options(**options).parquet(location)
+            self.rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)
+            return
+
+        landing = child(folder, "landing")
+        pieces = child(landing, fingerprint(table))
+        if not is_complete(spark, pieces):
+            writer = table.write.option("maxRecordsPerFile", ceil(self._n_rows / n_batches))
+            writer.mode("overwrite").parquet(pieces)
+        files_per_batch = max(1, len(spark.read.parquet(pieces).inputFiles()) // n_batches)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        self.rows = reader.parquet(landing)
 
     def quarantine(self, rows: DataFrame) -> DataStreamWriter:
         """A sink that appends rows, exactly once, to the table ``quarantine``."""

@@ -4,6 +4,7 @@ import logging
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from railweave.cli import main
@@ -16,7 +17,7 @@ from railweave.sources.deliveries import HEADER
 from railweave.sources.tables import read_stops
 from railweave.sources.workspace import RollingStore, cleans_up, shared_folder, store
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.tables import ODD_NAMES, START, stops_along, write_tables
+from tests.tables import ODD_NAMES, START, as_arrow, stops_along, write_tables
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
@@ -56,6 +57,15 @@ def test_missing_or_misshapen_input_fails_clearly(spark, tmp_path):
         read_stops(spark, str(tmp_path / "two.csv"))
 
 
+def test_hidden_folders_do_not_decide_the_format(spark, tmp_path):
+    (tmp_path / "_logs").mkdir()
+    (tmp_path / "_logs" / "0").write_text("not data")
+    with pytest.raises(FileNotFoundError):
+        read_stops(spark, str(tmp_path))
+    pq.write_table(as_arrow("stops", stops_along([["Elm"]])), tmp_path / "part-0.parquet")
+    assert read_stops(spark, str(tmp_path)).count() == 1
+
+
 def test_exported_graph_passes_the_audit_and_imports_again(spark, odd_tables, tmp_path):
     folder = str(tmp_path / "export")
     files.export_graph(spark, write_tables(tmp_path, stops=stops_along([["Old", "Run"]])), folder)

@@ -7,6 +7,7 @@ an outlier in mid-line, points on the edge of the box, and an isolated station.
 import pytest
 
 from railweave.graph.pagerank import NotConvergedError, pagerank
+from railweave.graph.structure import Adjacency
 from railweave.network import DirectedNetwork, MapNetwork, MultiNetwork
 from railweave.operators.linking import links_listing_lines
 from railweave.sources.tables import read_stops
@@ -80,6 +81,19 @@ def test_a_fixed_number_of_iterations(directed):
     assert_same_rows(ranks, power_iteration(range(5), weights, 3).items())
 
 
+def test_pagerank_survives_losing_everything_cached(spark, directed, monkeypatch):
+    follow = Adjacency.follow
+
+    def follow_after_a_loss(adjacency, state):
+        spark.catalog.clearCache()
+        return follow(adjacency, state)
+
+    monkeypatch.setattr(Adjacency, "follow", follow_after_a_loss)
+    weights = {(edge.src, edge.dst): edge.weight for edge in directed.graph.edges.collect()}
+    ranks = pagerank(directed.graph, threshold=0, max_iterations=10)
+    assert_same_rows(ranks, power_iteration(range(5), weights, 10).items())
+
+
 def test_pagerank_fails_cleanly_when_it_does_not_converge(spark, directed):
     settings = spark.conf.getAll
     with pytest.raises(NotConvergedError):

@@ -60,6 +60,13 @@ def test_daily_ridership(interrupted):
     interrupted(streams.stream_daily_ridership, "passenger_counts", 1)
 
 
+def test_a_partitioned_table_keeps_its_partition_column(spark, odd_tables, tmp_path):
+    reports = spark.read.parquet(f"{odd_tables}/passenger_counts.parquet")
+    reports.write.partitionBy("service_date").parquet(str(tmp_path / "passenger_counts.parquet"))
+    job = streams.stream_daily_ridership
+    assert_matches_sql(job(spark, str(tmp_path)), sql_for(job), odd_tables)
+
+
 def test_station_degrees(spark, interrupted):
     source, folder = interrupted(streams.stream_station_degrees, "stop_updates", 2)
     edges = LiveGraph(read_stops(spark, source), folder).edges.read()
