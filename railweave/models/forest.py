@@ -1,4 +1,4 @@
-"""An MLlib random forest on graph features, with a training cost that does not grow with the data.
+"""An MLlib random forest on graph features, whose training cost levels off as the data grows.
 
 MLlib bins features by quantile, which would put all hubs in one bin with ordinary interchanges.
 Features are therefore first mapped to logarithmic levels. Trees cannot tell stations with equal
@@ -53,9 +53,10 @@ class SavedForest:
         return is_complete(self._spark, self._location)
 
     def save(self, model: PipelineModel) -> None:
-        """Save the model, replacing an earlier one."""
-        model.write().overwrite().save(self._location)
-        mark_complete(self._spark, self._location)
+        """Save the model, unless a complete one is there already."""
+        if not self.exists():
+            model.write().overwrite().save(self._location)
+            mark_complete(self._spark, self._location)
 
     def load(self) -> PipelineModel:
         """Load the saved model."""
