@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from math import ceil
 
 from pyspark import inheritable_thread_target
@@ -46,7 +47,7 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """
     in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(1, len(actions))) as threads:
-        running = [threads.submit(in_this_job_group(action)) for action in actions]
+        running = [threads.submit(copy_context().run, in_this_job_group(each)) for each in actions]
         return [action.result() for action in running]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from railweave.operators import changes, linking
 from railweave.operators.cleaning import keep_stops
 from railweave.operators.stations import calls
+from railweave.session import concurrently
 from railweave.sources.filesystem import child
 from railweave.sources.versioned import VersionedTable
 from railweave.sources.workspace import cleans_up, store
@@ -45,19 +46,31 @@ class LiveGraph:
         edits = store(changes.latest_per_stop(changes.edits(updates)))
         before = store(changes.on_edited_lines(self.register.read(batch_id), edits))
         after = store(changes.apply_edits(before, edits))
-        relinked = store(changes.changed_edges(self.edges.read(batch_id), before, after))
+        edited = after.join(edits, list(changes.STOP_KEY), "left_semi")
+        relinked, line_gains, _ = concurrently(
+            updates.sparkSession,
+            lambda: store(changes.changed_edges(self.edges.read(batch_id), before, after)),
+            lambda: store(_lines(after, 1).union(_lines(before, -1))),
+            lambda: self.register.merge(edited, batch_id + 1),
+        )
+        concurrently(
+            updates.sparkSession,
+            lambda: self._update_edges(relinked, batch_id),
+            lambda: self._update_degrees(relinked, line_gains, batch_id),
+        )
+
+    def _update_edges(self, relinked: DataFrame, batch_id: int) -> None:
+        weights = relinked.selectExpr("src", "dst", "weight_after AS weight")
+        self.edges.merge(weights.where("weight > 0"), batch_id + 1, weights.where("weight = 0"))
 
-        edge_gain = "int(weight_after > 0) - int(weight_before > 0)"
-        gains = _total(linking.degrees(relinked, edge_gain), _lines(after, 1), _lines(before, -1))
-        gains = store(gains.where(" OR ".join(f"{name} <> 0" for name in _COUNTS)))
+    def _update_degrees(self, relinked: DataFrame, line_gains: DataFrame, batch_id: int) -> None:
+        edge_gains = linking.degrees(relinked, "int(weight_after > 0) - int(weight_before > 0)")
+        has_changed = " OR ".join(f"{name} <> 0" for name in _COUNTS)
+        gains = store(_total(edge_gains, line_gains).where(has_changed))
         earlier = self.degrees.read(batch_id).join(gains, "station_key", "left_semi")
         counts = store(_total(earlier, gains))
-
-        weights = relinked.selectExpr("src", "dst", "weight_after AS weight")
-        version = batch_id + 1
-        self.register.merge(after.join(edits, list(changes.STOP_KEY), "left_semi"), version)
-        self.edges.merge(weights.where("weight > 0"), version, weights.where("weight = 0"))
-        self.degrees.merge(counts.where("num_lines > 0"), version, counts.where("num_lines = 0"))
+        served, closed = counts.where("num_lines > 0"), counts.where("num_lines = 0")
+        self.degrees.merge(served, batch_id + 1, closed)
 
 
 def _lines(register: DataFrame, sign: int) -> DataFrame:
