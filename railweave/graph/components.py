@@ -11,18 +11,19 @@ from railweave.sources.workspace import cleans_up, store
 
 
 @cleans_up
-def connected_labels(graph: Graph) -> DataFrame:
+def connected_labels(graph: Graph, radius: int = STEPS_PER_JOB) -> DataFrame:
     """Give each ``id`` a ``label`` that it shares with exactly the vertices it is connected to.
 
-    Each vertex joins the nearby vertex with the lowest random ticket, and the groups become the
-    vertices of a much smaller graph. The number of levels is logarithmic even for one long path.
+    Each vertex joins the one with the lowest random ticket within ``radius`` links, and the groups
+    become the vertices of a much smaller graph. The number of levels is logarithmic even for one
+    long path.
     """
     levels = []
     while not levels or graph.n_edges:
         lowest = f"min_by(label, xxhash64(label, {len(levels)})) AS label"
         labels = graph.vertices.selectExpr("id", "id AS label")
         with adjacency_of(graph.both_ways()) as adjacency:
-            for _ in range(STEPS_PER_JOB):
+            for _ in range(radius):
                 labels = gather(adjacency.follow(labels), lowest)
             labels = store(labels)
         levels.append((labels, graph.n_vertices))

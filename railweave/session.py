@@ -5,9 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from math import ceil
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MIN_TASK_ROWS = 40_000
 MAX_TASK_ROWS = 4_000_000
@@ -65,3 +66,23 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> I
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which leaves the caller's own untouched."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
+def move_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same plan, to be run with the settings of another session of this application."""
+    name = f"moving_{uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

@@ -14,11 +14,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from railweave.session import move_to, session_with
 from railweave.sources.filesystem import OwnedFolder, child
 
 logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _temporary: ContextVar[list[OwnedFolder] | None] = ContextVar("temporary", default=None)
 
 
@@ -74,6 +76,15 @@ def store(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
+def store_and_release(rows: DataFrame) -> DataFrame:
+    """Like :func:`store`, and free the shuffle files behind ``rows`` as soon as they are written.
+
+    Spark otherwise keeps them until a garbage collection, so large steps would add up on disk.
+    """
+    spark = rows.sparkSession
+    return move_to(spark, store(move_to(session_with(spark, _RELEASE_SHUFFLES), rows)))
+
+
 def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Store ``rows`` and count them in the same job."""
     stored, figures = RollingStore().save(rows, n_rows="count(1)")
