@@ -72,7 +72,9 @@ def _repeated_spans(texts: DataFrame, window: int, slack: int, sharding: Shardin
     crowded = shared.where(is_crowded).select(F.struct(*_PIECE).alias("id"), "text")
     if not crowded.isEmpty():
         deeper = _repeated_spans(crowded, window, slack // _SLACK_DIVISOR, sharding)
+        copied = shared.where(is_crowded).where("n_copies > 1")
         found = found.union(deeper.select("id.*", "start", "end"))
+        found = found.union(copied.selectExpr(*_PIECE, "0", "length(text)"))
     occurrences = salted_join(pieces, store_and_release(found), _PIECE)
     return occurrences.selectExpr("id", "start + first AS start", "start + last AS end")
 
