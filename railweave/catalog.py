@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,12 +15,18 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in the plans that takes a session and a source."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, member in vars(import_module(found.name)).items():
-            is_own = inspect.isfunction(member) and member.__module__ == found.name
-            if is_own and not name.startswith("_") and _takes_source(member):
-                jobs[name] = member
+        jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of one module that take a session and a source."""
+    return {
+        name: member
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__ and name[0] != "_" and _takes_source(member)
+    }
+
+
 def _takes_source(function: Callable) -> bool:
     return list(inspect.signature(function).parameters)[:2] == ["spark", "source"]

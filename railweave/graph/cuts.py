@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from railweave.graph.components import connected_labels
 from railweave.graph.paths import least_costs
-from railweave.graph.structure import Graph, fixed_partitioning, gather
+from railweave.graph.structure import Graph, gather, loop_session
 from railweave.operators.ordering import OrderedGroups
 from railweave.operators.ranking import key_of_largest
 from railweave.operators.skew import Salting, salted_join
-from railweave.sources.workspace import store, store_counted
+from railweave.session import move_to
+from railweave.sources.workspace import cleans_up, store, store_counted
 
 
 @dataclass(frozen=True)
@@ -34,29 +35,7 @@ class SpanningForest:
     @classmethod
     def of(cls, graph: Graph) -> "SpanningForest":
         """Span a graph whose vertices have ``n_links``; well-linked roots keep trees shallow."""
-        members = store(connected_labels(graph).join(graph.vertices.select("id", "n_links"), "id"))
-        components = members.groupBy("label").agg(
-            F.expr(f"{key_of_largest('n_links', 'id')} AS root"),
-            F.count("*").alias("component_size"),
-        )
-        parents = _parents(graph, store(components.selectExpr("root AS id", "0L AS cost")))
-        ancestry = _Ancestry(graph, parents)
-        numbered = _number_in_preorder(graph, parents, ancestry)
-
-        between = graph.edges_with(numbered.select("id", "parent", "first"))
-        cross_edges = store(between.where("NOT (src_parent <=> dst OR dst_parent <=> src)"))
-        touched = cross_edges.selectExpr(
-            "inline(array(struct(src AS id, dst_first AS other),"
-            " struct(dst AS id, src_first AS other)))"
-        ).union(numbered.select("id", "first"))
-        extremes = ancestry.over_subtrees(
-            touched.groupBy("id").agg(F.min("other").alias("low"), F.max("other").alias("high")),
-            low="min",
-            high="max",
-        )
-        sizes = salted_join(members, components, "label").select("id", "component_size")
-        nodes = store(numbered.join(extremes, "id").join(sizes, "id"))
-        return cls(nodes, cross_edges.select("src", "dst"))
+        return cls(*_span(graph))
 
     def bridges(self) -> DataFrame:
         """The edges ``src < dst`` on no cycle, with the number of vertices on either side."""
@@ -68,6 +47,7 @@ class SpanningForest:
             "if(id < parent, component_size - size, size) AS dst_side",
         )
 
+    @cleans_up
     def cut_vertices(self) -> DataFrame:
         """The vertices whose removal leaves ``n_pieces >= 2``, with ``n_cut_off`` vertices
         outside the largest piece."""
@@ -100,6 +80,7 @@ class _Ancestry:
 
     def __init__(self, graph: Graph, parents: DataFrame):
         self._graph = graph
+        self._session = loop_session(parents.sparkSession, graph.n_tasks())
         self._jumps: list[tuple[DataFrame, Salting]] = []
         jump, n_rows = parents.selectExpr("id", "parent AS ancestor"), parents.count()
         while n_rows:
@@ -115,8 +96,7 @@ class _Ancestry:
         for jump, _ in self._jumps:
             passed_up = values.join(jump, "id", "left").selectExpr(targets, *aggregates)
             values = gather(passed_up, *folds)
-        with fixed_partitioning(self._graph):
-            return store(values)
+        return store(move_to(self._session, values))
 
     def sum_from_root(self, values: DataFrame, name: str) -> DataFrame:
         """Sum a column over each vertex and all its ancestors."""
@@ -125,8 +105,34 @@ class _Ancestry:
             readers = jump.union(themselves).withColumnRenamed("id", "dst")
             above = values.withColumnRenamed("id", "ancestor").hint("shuffle_hash")
             values = gather(crowded.join(readers, above), f"sum({name}) AS {name}")
-        with fixed_partitioning(self._graph):
-            return store(values)
+        return store(move_to(self._session, values))
+
+
+@cleans_up
+def _span(graph: Graph) -> tuple[DataFrame, DataFrame]:
+    """The nodes and cross edges of a :class:`SpanningForest`."""
+    members = store(connected_labels(graph).join(graph.vertices.select("id", "n_links"), "id"))
+    components = members.groupBy("label").agg(
+        F.expr(f"{key_of_largest('n_links', 'id')} AS root"),
+        F.count("*").alias("component_size"),
+    )
+    parents = _parents(graph, store(components.selectExpr("root AS id", "0L AS cost")))
+    ancestry = _Ancestry(graph, parents)
+    numbered = _number_in_preorder(graph, parents, ancestry)
+
+    between = graph.edges_with(numbered.select("id", "parent", "first"))
+    cross_edges = store(between.where("NOT (src_parent <=> dst OR dst_parent <=> src)"))
+    touched = cross_edges.selectExpr(
+        "inline(array(struct(src AS id, dst_first AS other),"
+        " struct(dst AS id, src_first AS other)))"
+    ).union(numbered.select("id", "first"))
+    extremes = ancestry.over_subtrees(
+        touched.groupBy("id").agg(F.min("other").alias("low"), F.max("other").alias("high")),
+        low="min",
+        high="max",
+    )
+    sizes = salted_join(members, components, "label").select("id", "component_size")
+    return numbered.join(extremes, "id").join(sizes, "id"), cross_edges.select("src", "dst")
 
 
 def _parents(graph: Graph, roots: DataFrame) -> DataFrame:

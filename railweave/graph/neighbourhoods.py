@@ -31,7 +31,7 @@ def estimate_reach(graph: Graph, radius: int, log2_registers: int = 10) -> DataF
     """
     if radius < 1:
         raise ValueError("radius must be at least 1")
-    with adjacency_of(graph.both_ways()) as adjacency:
+    with adjacency_of(graph.both_ways(), state_bytes=2**log2_registers) as adjacency:
         first_ring = adjacency.follow(graph.vertices.select("id"))
         balls = gather(first_ring, f"hll_sketch_agg(id, {log2_registers}) AS ball")
         for _ in range(radius - 1):

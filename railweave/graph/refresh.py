@@ -22,7 +22,7 @@ def resumable_pagerank(
     spark = graph.edges.sparkSession
     stations = graph.vertices.select("id", "station_key")
     location = child(folder, fingerprint(stations, graph.edges))
-    saved = VersionedTable(spark, location, ["id"], "id BIGINT, pagerank DOUBLE")
+    saved = VersionedTable(spark, location, ["id"], "id BIGINT, pagerank DOUBLE", keep_versions=1)
     if graph.n_vertices and not is_complete(spark, location):
         if saved.latest_version() is not None:
             start = saved.read()

@@ -4,12 +4,12 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railweave.operators import skew
 from railweave.operators.ordering import number_rows
-from railweave.session import concurrently, partitions_for, scoped_settings, shuffle_partitions
+from railweave.session import NARROW_ROW_BYTES, concurrently, move_to, partitions_for, session_with
 from railweave.sources.workspace import store_counted
 
 # Steps chained into one Spark job before the state is written and its lineage cut.
@@ -54,6 +54,11 @@ class Graph:
         vertices, n_vertices = store_counted(vertices) if n_edges else (vertices, 0)
         return cls(vertices, stored, n_vertices, n_edges)
 
+    def n_tasks(self, state_bytes: int = NARROW_ROW_BYTES) -> int:
+        """The tasks of a loop that keeps ``state_bytes`` per vertex and sends them along edges."""
+        n_bytes = (self.n_vertices + self.n_edges) * state_bytes
+        return partitions_for(self.edges.sparkSession, n_bytes)
+
     @property
     def may_have_hubs(self) -> bool:
         """Whether it is worth looking for vertices whose edges must be spread over tasks."""
@@ -89,7 +94,10 @@ class Adjacency:
     _hubs: skew.Salting
 
     def follow(self, state: DataFrame) -> DataFrame:
-        """Join each ``state`` row, by ``id``, to the edges that leave its vertex."""
+        """Join each ``state`` row, by ``id``, to the edges that leave its vertex.
+
+        What is built on the result runs with the loop's settings, up to where it is stored.
+        """
         senders = self._hubs.replicate(state).hint("shuffle_hash")
         return self._edges.join(senders, self._hubs.join_keys)
 
@@ -104,39 +112,36 @@ def own(column: str) -> str:
     return f"min(if(stay, {column}, NULL))"
 
 
-@contextmanager
-def fixed_partitioning(graph: Graph) -> Iterator[None]:
-    """Give all shuffles in a ``with`` block one number of partitions, sized to the graph.
+def loop_session(spark: SparkSession, n_tasks: int) -> SparkSession:
+    """A session of its own, in which all shuffles have ``n_tasks`` partitions.
 
     Each step's output then already lies where the next step needs it, and a long chain of steps
     is planned once and not again after every shuffle.
     """
-    spark = graph.edges.sparkSession
     settings = {
-        "spark.sql.shuffle.partitions": partitions_for(spark, graph.n_edges + graph.n_vertices),
+        "spark.sql.shuffle.partitions": n_tasks,
         "spark.sql.adaptive.enabled": "false",
         # Equal steps then share one generated class, which the JVM compiles only once.
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.constraintPropagation.enabled": "false",
     }
-    with scoped_settings(spark, settings):
-        yield
+    return session_with(spark, settings)
 
 
 @contextmanager
-def adjacency_of(graph: Graph) -> Iterator[Adjacency]:
-    """Prepare a graph for iteration, with fixed partitioning and each hub spread over tasks."""
+def adjacency_of(graph: Graph, state_bytes: int = NARROW_ROW_BYTES) -> Iterator[Adjacency]:
+    """Prepare a graph for iteration, in tasks sized to its state, with hubs spread over several."""
     leaving = graph.edges.selectExpr("src AS id", "* EXCEPT (src)", "false AS stay")
     staying = graph.vertices.selectExpr("id", "id AS dst", "0 AS weight", "true AS stay")
-    hubs = skew.Salting(("id",), {})
+    hubs, n_tasks = skew.Salting(("id",), {}), graph.n_tasks(state_bytes)
     if graph.may_have_hubs:
         # Splitting costs every step a second shuffle, so it is kept for hubs that weigh on a task.
-        task_rows = (graph.n_edges + graph.n_vertices) // shuffle_partitions(leaving.sparkSession)
-        hubs = skew.Salting.measure(leaving, ["id"], max(skew.HOT_KEY_ROWS, task_rows // 4))
+        hot_rows = max(skew.HOT_KEY_ROWS, (graph.n_edges + graph.n_vertices) // n_tasks // 4)
+        hubs = skew.Salting.measure(leaving, ["id"], hot_rows, n_tasks=n_tasks)
     edges = hubs.scatter(leaving.unionByName(staying, allowMissingColumns=True))
-    with fixed_partitioning(graph):
-        partitioned = edges.repartition(*hubs.join_keys).persist()
-        try:
-            yield Adjacency(partitioned, hubs)
-        finally:
-            partitioned.unpersist()
+    edges = move_to(loop_session(edges.sparkSession, n_tasks), edges)
+    partitioned = edges.repartition(*hubs.join_keys).persist()
+    try:
+        yield Adjacency(partitioned, hubs)
+    finally:
+        partitioned.unpersist()

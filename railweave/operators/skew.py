@@ -28,16 +28,17 @@ class Salting:
         keys: Sequence[str],
         hot_rows: int | None = None,
         n_rows: int | None = None,
+        n_tasks: int | None = None,
     ) -> "Salting":
         """Find the keys with about ``hot_rows`` rows or more; a known ``n_rows`` may rule them out.
 
-        Only the largest keys, one per shuffle partition, can exceed a task's fair share, which
+        Only the largest keys, one for each of ``n_tasks``, can exceed a task's fair share, which
         bounds what is collected. The sample steers where rows go and never changes a result.
         """
         hot_rows = hot_rows or HOT_KEY_ROWS
         if n_rows is not None and n_rows < hot_rows:
             return cls(tuple(keys), {})
-        n_tasks = shuffle_partitions(rows.sparkSession)
+        n_tasks = n_tasks or shuffle_partitions(rows.sparkSession)
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
         sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
         hot = sizes.where(f"count >= {hot_rows * fraction}")

@@ -1,17 +1,20 @@
-"""Creating a Spark session, sizing work to it, and scoping its settings."""
+"""Creating a Spark session, sizing work to it, and running steps with settings of their own."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from math import ceil
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-MIN_TASK_ROWS = 40_000
-MAX_TASK_ROWS = 4_000_000
+NARROW_ROW_BYTES = 64
+MIN_TASK_BYTES = 2_500_000
+MAX_TASK_BYTES = 128 * 2**20
+
+_homes: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
 
 
 def build_session(
@@ -35,39 +38,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """Tasks for ``n_rows`` narrow rows: one per core, fewer if tiny, more if they would not fit."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(n_rows / MIN_TASK_ROWS))
-    return max(1, worthwhile, ceil(n_rows / MAX_TASK_ROWS))
+def partitions_for(spark: SparkSession, n_bytes: int) -> int:
+    """Tasks for ``n_bytes`` of rows: one per core, fewer if tiny, more if they would not fit."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(n_bytes / MIN_TASK_BYTES))
+    return max(1, worthwhile, ceil(n_bytes / MAX_TASK_BYTES))
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
-    """Submit independent actions together, so that one's short stages leave no cores idle.
-
-    The actions must not use :func:`scoped_settings`, as settings belong to the whole session.
-    """
+    """Submit independent actions together, so that one's short stages leave no cores idle."""
     in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(1, len(actions))) as threads:
         running = [threads.submit(copy_context().run, in_this_job_group(each)) for each in actions]
         return [action.result() for action in running]
 
 
-@contextmanager
-def scoped_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and put the earlier ones back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which leaves the caller's own untouched."""
     session = spark.newSession()
@@ -75,9 +59,15 @@ def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> Spar
     for name, value in {**spark.conf.getAll, **settings}.items():
         if initial.get(name) != value:
             session.conf.set(name, value)
+    _homes[session] = home_session(spark)
     return session
 
 
+def home_session(spark: SparkSession) -> SparkSession:
+    """The caller's session behind one from :func:`session_with`; any other is its own."""
+    return _homes.get(spark, spark)
+
+
 def move_to(session: SparkSession, rows: DataFrame) -> DataFrame:
     """The same plan, to be run with the settings of another session of this application."""
     name = f"moving_{uuid4().hex}"

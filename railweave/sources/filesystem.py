@@ -1,9 +1,26 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# What writers leave beside data on purpose: commit markers, unfinished output and checksums.
+_MARKERS = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\..*\.crc|.*\._COPYING_"
+)
+_HIDDEN_FROM_SPARK = re.compile(r"\..*|_[^=]*")
+
+
+class File(NamedTuple):
+    """A file's place, size and time of modification."""
+
+    location: str
+    name: str
+    n_bytes: int
+    modified_millis: int
+
 
 def child(folder: str, *names: str) -> str:
     """The location of ``names`` below a folder, which may be a URI."""
@@ -62,19 +79,47 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
     return None
 
 
+def overlooked_files(spark: SparkSession, location: str) -> Iterator[File]:
+    """The files at or below a location that Spark's readers skip, apart from writers' markers.
+
+    Spark skips a file that is empty, or has ``_`` or ``.`` before its name or a folder's.
+    """
+    system, path = _resolve(spark, location)
+    pending = [(path, False)]
+    while pending:
+        folder, is_in_hiding = pending.pop()
+        for status in system.listStatus(folder):
+            found = status.getPath()
+            if _MARKERS.fullmatch(name := found.getName()):
+                continue
+            is_hidden = is_in_hiding or bool(_HIDDEN_FROM_SPARK.fullmatch(name))
+            if status.isDirectory():
+                pending.append((found, is_hidden))
+            elif is_hidden or not status.getLen():
+                yield File(found.toString(), name, status.getLen(), status.getModificationTime())
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, also from one file system to another."""
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    ends = *_resolve(spark, source), *_resolve(spark, target)
+    copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
 class OwnedFolder:
     """A new folder that this application makes, and therefore may remove.
 
-    It goes when the application ends, or earlier through :meth:`remove`.
+    Unless it ``is_lasting``, it goes when the application ends; :meth:`remove` does so earlier.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, is_lasting: bool = False):
         self.location = location
         self._system, self._path = _resolve(spark, location)
         if self._system.exists(self._path):
             raise FileExistsError(f"{location} already exists")
         self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+        if not is_lasting:
+            self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         """Remove the folder and all that was written into it."""

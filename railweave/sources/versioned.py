@@ -9,28 +9,44 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railweave.sources.filesystem import child, is_complete, names_in
+from railweave.sources.filesystem import OwnedFolder, child, exists, is_complete, names_in
 from railweave.sources.workspace import cleans_up, store, store_counted
 
 CHANGES_PER_SNAPSHOT = 16
+ROWS_PER_PAGE = 2_000
+# A lookup of more keys than this meets most pages anyway, and reads without skipping any.
+MAX_SKIPPING_KEYS = 512
 _FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
 
 
 class VersionedTable:
-    """The table at ``location``, with one row per ``keys``, which are never null."""
+    """The table at ``location``, with one row per ``keys``, which are never null.
+
+    Files are sorted by a hash of ``lookup_keys``, all or some of the keys, so that :meth:`lookup`
+    can skip nearly all their pages. With ``keep_versions``, folders that so many latest versions do
+    not need are removed, if this object wrote them; :meth:`obsolete_folders` lists the others.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], schema: StructType | str
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str],
+        schema: StructType | str,
+        lookup_keys: Sequence[str] = (),
+        keep_versions: int | None = None,
     ):
         self._spark = spark
         self._location = location
-        self._keys = list(keys)
+        self._keys, self._lookup_keys = list(keys), list(lookup_keys)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._values = [name for name in self._schema.names if name not in keys]
+        self._keep_versions = keep_versions
+        self._written: dict[str, OwnedFolder] = {}
 
     def latest_version(self) -> int | None:
         """The newest complete version, if there is one."""
@@ -39,25 +55,22 @@ class VersionedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows of the newest version, or of the newest one up to ``as_of``."""
-        history = self._history(as_of)
-        if not history:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self._spark.range(1).select(*nulls).limit(0)
-        snapshot = self._spark.read.schema(self._schema).parquet(self._folder(*history[0]))
-        if len(history) == 1:
-            return snapshot
-
-        reader = self._spark.read.schema(StructType([*self._schema]).add("_deleted", "boolean"))
-        logs = [
-            reader.parquet(self._folder(version, kind)).withColumn("_version", F.lit(version))
-            for version, kind in history[1:]
-        ]
-        changes = reduce(DataFrame.union, logs)
-        newest = F.max_by(F.struct("_deleted", *self._values), "_version").alias("_row")
-        changed = changes.groupBy(*self._keys).agg(newest).select(*self._keys, "_row.*")
-        untouched = snapshot.join(changes.select(*self._keys), self._keys, "left_anti")
-        rows = untouched.unionByName(changed.where("NOT _deleted").drop("_deleted"))
-        return rows.select(*self._schema.names)
+        return self._read(as_of, F.lit(True))
+
+    def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """Like :meth:`read`, for the rows whose lookup keys occur in a stored table."""
+        wanted = wanted.select(*self._lookup_keys).distinct()
+        slots = wanted.select(F.xxhash64(*self._lookup_keys)).take(MAX_SKIPPING_KEYS + 1)
+        # Unlike a list of values, alternatives are checked one by one against page statistics.
+        may_match = " OR ".join(["false", *(f"_slot = {slot}L" for (slot,) in slots)])
+        rows = self._read(as_of, F.expr(may_match if len(slots) <= MAX_SKIPPING_KEYS else "true"))
+        return rows.join(wanted, self._lookup_keys, "left_semi").select(*self._schema.names)
+
+    def obsolete_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders without which the latest ``keep_versions`` versions can still be read."""
+        latest = self.latest_version()
+        needed = [] if latest is None else self._history(latest - keep_versions + 1)
+        return [self._folder(*entry) for entry in self._entries() if needed and entry < needed[0]]
 
     def merge(self, upserts: DataFrame, version: int, deletes: DataFrame | None = None) -> bool:
         """Commit changes as ``version``, or return false if the table is already that far.
@@ -100,12 +113,32 @@ class VersionedTable:
         if n_upserts or n_deletes:
             self.merge(upserts, latest + 1, deletes)
 
+    def _read(self, as_of: int | None, may_match: Column) -> DataFrame:
+        history = self._history(as_of)
+        if not history:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            return self._spark.range(1).select(*nulls).limit(0)
+        stored = StructType([*self._schema]).add("_deleted", "boolean").add("_slot", "long")
+        reader = self._spark.read.schema(stored)
+        snapshot = reader.parquet(self._folder(*history[0])).where(may_match)[self._schema.names]
+        if len(history) == 1:
+            return snapshot
+
+        logs = [
+            reader.parquet(self._folder(version, kind)).withColumn("_version", F.lit(version))
+            for version, kind in history[1:]
+        ]
+        changes = reduce(DataFrame.union, logs).where(may_match)
+        newest = F.max_by(F.struct("_deleted", *self._values), "_version").alias("_row")
+        changed = changes.groupBy(*self._keys).agg(newest).select(*self._keys, "_row.*")
+        untouched = snapshot.join(changes.select(*self._keys), self._keys, "left_anti")
+        rows = untouched.unionByName(changed.where("NOT _deleted").drop("_deleted"))
+        return rows.select(*self._schema.names)
+
     def _history(self, as_of: int | None = None) -> list[tuple[int, str]]:
         """The newest complete snapshot and the changes after it, oldest first."""
-        matches = map(_FOLDER_NAME.fullmatch, names_in(self._spark, self._location))
-        folders = sorted((int(match[1]), match[2]) for match in matches if match)
         history = []
-        for version, kind in reversed(folders):
+        for version, kind in reversed(self._entries()):
             is_wanted = as_of is None or version <= as_of
             if is_wanted and is_complete(self._spark, self._folder(version, kind)):
                 history.insert(0, (version, kind))
@@ -113,9 +146,23 @@ class VersionedTable:
                     break
         return history
 
+    def _entries(self) -> list[tuple[int, str]]:
+        matches = map(_FOLDER_NAME.fullmatch, names_in(self._spark, self._location))
+        return sorted((int(match[1]), match[2]) for match in matches if match)
+
     def _folder(self, version: int, kind: str) -> str:
         return child(self._location, f"{version:010d}-{kind}")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(version, kind))
+        folder = self._folder(version, kind)
+        if self._keep_versions and not exists(self._spark, folder):
+            self._written[folder] = OwnedFolder(self._spark, folder, is_lasting=True)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if self._lookup_keys:
+            options["parquet.page.row.count.limit"] = ROWS_PER_PAGE
+            rows = rows.withColumn("_slot", F.xxhash64(*self._lookup_keys))
+            rows = rows.sort("_slot") if kind == "snapshot" else rows.sortWithinPartitions("_slot")
+        rows.write.options(**options).mode("overwrite").parquet(folder)
+        if self._keep_versions:
+            for obsolete in self._written.keys() & self.obsolete_folders(self._keep_versions):
+                self._written.pop(obsolete).remove()

@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-A written table cuts lineage, outlives any executor, and gives the optimizer its true size.
+A written table cuts lineage, outlives any executor, and gives the optimizer its true size. It is
+read back in the caller's session, whatever settings it was computed with.
 """
 
 import logging
@@ -14,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from railweave.session import move_to, session_with
+from railweave.session import home_session, move_to, session_with
 from railweave.sources.filesystem import OwnedFolder, child
 
 logger = logging.getLogger(__name__)
@@ -32,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="railweave-"))
+    own = OwnedFolder(spark, child(tempfile.gettempdir(), f"railweave-{uuid4().hex}"))
+    context.setCheckpointDir(own.location)
     return context.getCheckpointDir()
 
 
@@ -45,16 +47,18 @@ def scratch_folder(spark: SparkSession) -> OwnedFolder:
 
 
 def cleans_up(function: Callable) -> Callable:
-    """Remove the tables that a function stores once it is done, after storing its result if any."""
+    """Remove the tables that a function stores once it is done, after storing those it returns."""
 
     @wraps(function)
-    def tidy(*args, **options) -> DataFrame | None:
+    def tidy(*args, **options) -> DataFrame | tuple[DataFrame, ...] | None:
         folders: list[OwnedFolder] = []
         context = copy_context()
         context.run(_temporary.set, folders)
         try:
-            rows = context.run(function, *args, **options)
-            return None if rows is None else store(rows)
+            result = context.run(function, *args, **options)
+            if isinstance(result, tuple):
+                return tuple(map(store, result))
+            return None if result is None else store(result)
         finally:
             for folder in folders:
                 folder.remove()
@@ -81,8 +85,7 @@ def store_and_release(rows: DataFrame) -> DataFrame:
 
     Spark otherwise keeps them until a garbage collection, so large steps would add up on disk.
     """
-    spark = rows.sparkSession
-    return move_to(spark, store(move_to(session_with(spark, _RELEASE_SHUFFLES), rows)))
+    return store(move_to(session_with(rows.sparkSession, _RELEASE_SHUFFLES), rows))
 
 
 def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -113,4 +116,4 @@ class RollingStore:
 
 def _write_and_read(rows: DataFrame, folder: OwnedFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
+    return home_session(rows.sparkSession).read.schema(rows.schema).parquet(folder.location)

@@ -9,14 +9,18 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from railweave.session import partitions_for, scoped_settings
+from railweave.session import partitions_for, session_with
 from railweave.sources.filesystem import child, is_complete, is_folder
 from railweave.sources.tables import fingerprint
 from railweave.sources.versioned import VersionedTable
 
 N_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+# A repeated batch needs the version before its own; the rest is for slow readers.
+KEPT_VERSIONS = 16
+_PARQUET_COMPRESSION = 4
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -33,19 +37,24 @@ class Feed:
         self.spark = spark
         self.folder = folder
         table = spark.read.parquet(location)
-        self._n_rows = table.count()
-        reader = spark.readStream.schema(table.schema)
+        n_files, n_bytes = _measure_files(table)
+        n_tasks = partitions_for(spark, _PARQUET_COMPRESSION * n_bytes)
+        settings = {
+            _STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKS_DB),
+            "spark.sql.shuffle.partitions": max(spark.sparkContext.defaultParallelism, n_tasks),
+        }
+        reader = session_with(spark, settings).readStream.schema(table.schema)
         if is_folder(spark, location):
-            files_per_batch = min(MAX_FILES_PER_BATCH, ceil(len(table.inputFiles()) / n_batches))
+            files_per_batch = min(MAX_FILES_PER_BATCH, ceil(n_files / n_batches)) or 1
             self.rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)
             return
 
         landing = child(folder, "landing")
         pieces = child(landing, fingerprint(table))
         if not is_complete(spark, pieces):
-            writer = table.write.option("maxRecordsPerFile", ceil(self._n_rows / n_batches))
+            writer = table.write.option("maxRecordsPerFile", ceil(table.count() / n_batches))
             writer.mode("overwrite").parquet(pieces)
-        files_per_batch = max(1, len(spark.read.parquet(pieces).inputFiles()) // n_batches)
+        files_per_batch = max(1, _measure_files(spark.read.parquet(pieces))[0] // n_batches)
         reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
         self.rows = reader.parquet(landing)
 
@@ -57,7 +66,7 @@ class Feed:
         self, name: str, results: DataFrame, keys: Sequence[str], rejects: DataFrame | None = None
     ) -> DataFrame:
         """Upsert a streaming aggregate into the stored table ``name``, and return that table."""
-        table = VersionedTable(self.spark, child(self.folder, name), keys, results.schema)
+        table = live_table(self.spark, child(self.folder, name), keys, results.schema)
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
             if not table.merge(changed, batch_id):
@@ -72,20 +81,30 @@ class Feed:
 
     def catch_up(self, **writers: DataStreamWriter) -> None:
         """Run the named streams over all that has arrived since their last run."""
-        n_cores = self.spark.sparkContext.defaultParallelism
-        settings = {
-            _STATE_STORE_SETTING: self.spark.conf.get(_STATE_STORE_SETTING, _ROCKS_DB),
-            "spark.sql.shuffle.partitions": max(n_cores, partitions_for(self.spark, self._n_rows)),
-        }
         queries = []
         try:
-            with scoped_settings(self.spark, settings):
-                for name, writer in writers.items():
-                    progress = child(self.folder, "progress", name)
-                    writer = writer.option("checkpointLocation", progress)
-                    queries.append(writer.trigger(availableNow=True).start())
+            for name, writer in writers.items():
+                writer = writer.option("checkpointLocation", child(self.folder, "progress", name))
+                queries.append(writer.trigger(availableNow=True).start())
             for query in queries:
                 query.awaitTermination()
         finally:
             for query in queries:
                 query.stop()
+
+
+def live_table(
+    spark: SparkSession,
+    location: str,
+    keys: Sequence[str],
+    schema: StructType | str,
+    lookup_keys: Sequence[str] = (),
+) -> VersionedTable:
+    """A table that a stream keeps current, and whose old versions expire."""
+    return VersionedTable(spark, location, keys, schema, lookup_keys, KEPT_VERSIONS)
+
+
+def _measure_files(table: DataFrame) -> tuple[int, int]:
+    """The number and total size of the files that hold a table's rows."""
+    files = table.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return files.selectExpr("count(*)", "coalesce(sum(file_size), 0)").first()

@@ -11,8 +11,8 @@ from railweave.sources.deliveries import (
     rejected_records,
 )
 from railweave.sources.filesystem import child
-from railweave.sources.versioned import VersionedTable
 from railweave.sources.workspace import cleans_up, store
+from railweave.streaming.feeds import live_table
 
 _FILE_SCHEMA = """file_name STRING, n_deliveries BIGINT, n_bad_files BIGINT, delivered_at TIMESTAMP,
     current_file_id BIGINT, n_loaded BIGINT, n_rejected BIGINT"""
@@ -29,25 +29,25 @@ class LiveFiles:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.files = VersionedTable(spark, child(folder, "files"), ["file_name"], _FILE_SCHEMA)
-        self.records = VersionedTable(spark, child(folder, "records"), RECORD_KEY, _RECORD_SCHEMA)
-        self.quarantine = VersionedTable(
-            spark, child(folder, "quarantine"), RECORD_KEY, _REJECT_SCHEMA
+        name, delivery = ["file_name"], ["file_id"]
+        self.files = live_table(spark, child(folder, "files"), name, _FILE_SCHEMA, name)
+        self.records = live_table(
+            spark, child(folder, "records"), RECORD_KEY, _RECORD_SCHEMA, delivery
         )
+        self.quarantine = live_table(spark, child(folder, "quarantine"), RECORD_KEY, _REJECT_SCHEMA)
 
     @cleans_up
     def apply_batch(self, deliveries: DataFrame, batch_id: int) -> None:
         """Bring all three tables up to date with one batch of deliveries."""
         deliveries = store(deliveries)
         judged = store(judge_records(deliveries))
-        names = deliveries.select("file_name").distinct()
-        earlier = self.files.read(batch_id - 1).join(names, "file_name", "left_semi")
+        earlier = store(self.files.lookup(deliveries, batch_id - 1))
         files = store(_combine(earlier.unionByName(_summarise(deliveries, judged))))
 
         current = files.selectExpr("current_file_id AS file_id")
         superseded = earlier.selectExpr("current_file_id AS file_id").subtract(current)
         added = salted_join(loaded_records(judged), current, "file_id", "left_semi")
-        withdrawn = salted_join(self.records.read(batch_id - 1), superseded, "file_id", "left_semi")
+        withdrawn = self.records.lookup(superseded, batch_id - 1)
         self.quarantine.merge(rejected_records(judged), batch_id)
         self.records.merge(added, batch_id, withdrawn)
         self.files.merge(files, batch_id)

@@ -1,81 +1,103 @@
-"""Edges and degrees that follow the change feed, relinking only the lines that a batch edits."""
+"""Edges and degrees that follow the change feed, relinking only the neighbours of edited stops."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railweave.operators import changes, linking
-from railweave.operators.cleaning import keep_stops
-from railweave.operators.stations import calls
+from railweave.operators import chains, changes, linking
 from railweave.session import concurrently
 from railweave.sources.filesystem import child
 from railweave.sources.versioned import VersionedTable
 from railweave.sources.workspace import cleans_up, store
+from railweave.streaming.feeds import live_table
 
 _COUNTS = (*linking.DEGREES, "num_lines")
+_EDGE_KEY = ("src", "dst")
+_CALL_KEY = ("src", "line_name")
+_CALL_SCHEMA = "src STRING, line_name STRING, weight BIGINT"
+_DEGREE_SCHEMA = ", ".join(["station_key STRING", *[f"{name} BIGINT" for name in _COUNTS]])
 
 
 class LiveGraph:
-    """The stored tables ``register``, ``edges`` and ``degrees`` below a folder.
+    """The stored tables ``register``, ``hops``, ``edges``, ``calls`` and ``degrees`` in a folder.
+
+    ``calls`` counts each station's stops on each line. A batch looks up by key only the rows that
+    it may change.
 
     Version 0 comes from ``raw_stops``, and batch ``n`` turns version ``n`` into ``n + 1``. A batch
     reads only its own starting version, so it can be repeated after a stop at any point.
     """
 
     def __init__(self, raw_stops: DataFrame, folder: str):
-        spark = raw_stops.sparkSession
-        base = changes.base_register(raw_stops)
-        degree_schema = ", ".join(["station_key STRING", *[f"{name} BIGINT" for name in _COUNTS]])
-        self.register = VersionedTable(
-            spark, child(folder, "register"), changes.STOP_KEY, base.schema
-        )
-        self.edges = VersionedTable(
-            spark, child(folder, "edges"), ["src", "dst"], linking.EDGE_SCHEMA
-        )
-        self.degrees = VersionedTable(
-            spark, child(folder, "degrees"), ["station_key"], degree_schema
-        )
+        spark, base = raw_stops.sparkSession, changes.base_register(raw_stops)
+
+        def table(name: str, keys: Sequence[str], schema: str, *lookup: str) -> VersionedTable:
+            return live_table(spark, child(folder, name), keys, schema, lookup or keys)
+
+        self.register = table("register", changes.STOP_KEY, base.schema.toDDL())
+        self.hops = table("hops", chains.HOP_KEY, chains.HOP_SCHEMA, *chains.CELL_KEY)
+        self.edges = table("edges", _EDGE_KEY, linking.EDGE_SCHEMA)
+        self.calls = table("calls", _CALL_KEY, _CALL_SCHEMA)
+        self.degrees = table("degrees", ["station_key"], _DEGREE_SCHEMA)
         if self.degrees.latest_version() is None:
-            self.register.merge(base, 0)
-            self.edges.merge(changes.register_edges(self.register.read()), 0)
-            linked, served = linking.degrees(self.edges.read()), _lines(self.register.read(), 1)
-            self.degrees.merge(_total(linked, served), 0)
+            self._start(base)
 
     @cleans_up
     def apply_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Bring all three tables up to date with one batch of raw updates."""
+        """Bring all tables up to date with one batch of raw updates."""
         edits = store(changes.latest_per_stop(changes.edits(updates)))
-        before = store(changes.on_edited_lines(self.register.read(batch_id), edits))
+        before = store(self.register.lookup(edits, batch_id))
         after = store(changes.apply_edits(before, edits))
-        edited = after.join(edits, list(changes.STOP_KEY), "left_semi")
-        relinked, line_gains, _ = concurrently(
+        old = store(self.hops.lookup(chains.cells_around(before.unionByName(after)), batch_id))
+        new = store(chains.rechain(old, after))
+        signed = new.selectExpr("*", "1L AS weight").union(old.selectExpr("*", "-1L"))
+        gone = old.join(new, list(chains.HOP_KEY), "left_anti")
+        edge_gains, call_gains, _, _ = concurrently(
             updates.sparkSession,
-            lambda: store(changes.changed_edges(self.edges.read(batch_id), before, after)),
-            lambda: store(_lines(after, 1).union(_lines(before, -1))),
-            lambda: self.register.merge(edited, batch_id + 1),
+            lambda: _add(self.edges, _sum_by(linking.drop_self_loops(signed), _EDGE_KEY), batch_id),
+            lambda: _add(self.calls, _sum_by(signed, _CALL_KEY), batch_id),
+            lambda: self.register.merge(after, batch_id + 1),
+            lambda: self.hops.merge(new.subtract(old), batch_id + 1, gone),
         )
+        gains = store(_count(edge_gains, call_gains, "gain"))
+        counts = store(_total(self.degrees.lookup(gains, batch_id), gains))
+        served, closed = counts.where("num_lines > 0"), counts.where("num_lines = 0")
+        self.degrees.merge(served, batch_id + 1, closed)
+
+    @cleans_up
+    def _start(self, base: DataFrame) -> None:
+        self.register.merge(base, 0)
+        self.hops.merge(chains.chain(self.register.read()), 0)
+        hops = self.hops.read().selectExpr("*", "1L AS weight")
         concurrently(
-            updates.sparkSession,
-            lambda: self._update_edges(relinked, batch_id),
-            lambda: self._update_degrees(relinked, line_gains, batch_id),
+            base.sparkSession,
+            lambda: self.edges.merge(linking.weighted_edges(hops), 0),
+            lambda: self.calls.merge(_sum_by(hops, _CALL_KEY), 0),
         )
+        self.degrees.merge(_count(self.edges.read(), self.calls.read(), "1L"), 0)
 
-    def _update_edges(self, relinked: DataFrame, batch_id: int) -> None:
-        weights = relinked.selectExpr("src", "dst", "weight_after AS weight")
-        self.edges.merge(weights.where("weight > 0"), batch_id + 1, weights.where("weight = 0"))
 
-    def _update_degrees(self, relinked: DataFrame, line_gains: DataFrame, batch_id: int) -> None:
-        edge_gains = linking.degrees(relinked, "int(weight_after > 0) - int(weight_before > 0)")
-        has_changed = " OR ".join(f"{name} <> 0" for name in _COUNTS)
-        gains = store(_total(edge_gains, line_gains).where(has_changed))
-        earlier = self.degrees.read(batch_id).join(gains, "station_key", "left_semi")
-        counts = store(_total(earlier, gains))
-        served, closed = counts.where("num_lines > 0"), counts.where("num_lines = 0")
-        self.degrees.merge(served, batch_id + 1, closed)
+def _sum_by(hops: DataFrame, keys: Sequence[str]) -> DataFrame:
+    summed = hops.groupBy(*keys).agg(F.sum("weight").alias("weight"))
+    return summed.where("weight <> 0 AND src IS NOT NULL")
+
+
+def _add(table: VersionedTable, added: DataFrame, batch_id: int) -> DataFrame:
+    """Add to a table's weights, and give the keys that come or go, with a ``gain`` of 1 or -1."""
+    keys = added.drop("weight").columns
+    added = store(added.withColumnRenamed("weight", "added"))
+    summed = added.join(table.lookup(added, batch_id), keys, "left").fillna(0, ["weight"])
+    gain = "bigint(weight + added > 0) - bigint(weight > 0) AS gain"
+    summed = store(summed.selectExpr(*keys, gain, "weight + added AS weight"))
+    table.merge(summed.where("weight > 0"), batch_id + 1, summed.where("weight = 0"))
+    return summed.where("gain <> 0")
 
 
-def _lines(register: DataFrame, sign: int) -> DataFrame:
-    """One signed count for each line that calls at a station."""
-    return calls(keep_stops(register)).selectExpr("station_key", f"{sign}L AS num_lines")
+def _count(edges: DataFrame, calls: DataFrame, each: str) -> DataFrame:
+    """Every station's counts, to which ``each`` edge and call adds an SQL expression."""
+    lines = calls.selectExpr("src AS station_key", f"{each} AS num_lines")
+    return _total(linking.degrees(edges, each), lines)
 
 
 def _total(first: DataFrame, *more: DataFrame) -> DataFrame:

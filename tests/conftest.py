@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from railweave import session as sizing
 from railweave.operators import lines, ordering, skew
 from railweave.session import build_session
 from railweave.sources import deliveries
@@ -35,6 +36,12 @@ def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_tables() -> str:
+    """A generated sample with enough rows to measure the accuracy of models."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory) -> str:
     """A small network with every kind of dirt, one dominant line and one dominant hub."""
@@ -44,6 +51,7 @@ def odd_tables(tmp_path_factory) -> str:
 @pytest.fixture
 def small_thresholds(monkeypatch):
     """Make a handful of rows count as a hot group, so that tiny inputs get split and salted."""
+    monkeypatch.setattr(sizing, "MIN_TASK_BYTES", 8_000)
     monkeypatch.setattr(ordering, "MIN_BLOCK_ROWS", 4)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 6)
     monkeypatch.setattr(lines, "HOT_SECTION_LINES", 3)

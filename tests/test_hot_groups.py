@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from railweave import session
+from railweave.graph.structure import Graph, adjacency_of, gather
 from railweave.operators.ordering import OrderedGroups, number_rows
 from railweave.operators.skew import Salting, salted_join
-from railweave.session import scoped_settings
+from railweave.sources.workspace import store
 from tests.comparison import assert_same_rows, rows_of
+from tests.sessions import scoped_settings
 
 N_ROWS = 48_000
 
@@ -66,3 +69,16 @@ def test_rows_are_numbered_across_partitions(spark, rows):
     assert n_rows == N_ROWS
     assert len(numbered.inputFiles()) > 1
     assert numbered.where(f"position <> key + {N_ROWS - 1}").isEmpty()
+
+
+def test_a_loop_sizes_its_own_tasks_and_leaves_the_session_alone(spark, monkeypatch):
+    monkeypatch.setattr(session, "MAX_TASK_BYTES", 2**23)
+    edges = spark.range(200_000).selectExpr("if(id < 15000, -1, id) src", "id dst", "1L weight")
+    graph, settings = Graph.of_edges(edges), spark.conf.getAll
+    assert (graph.n_tasks(), graph.n_tasks(state_bytes=512)) == (4, 25)
+    with adjacency_of(graph, state_bytes=512) as adjacency:
+        assert spark.conf.getAll == settings
+        sent = adjacency.follow(graph.vertices).withColumn("task", F.spark_partition_id())
+        assert sent.select("task").distinct().count() == 25
+        assert sent.where("id = -1").select("task").distinct().count() > 2
+        assert store(gather(sent, "count(*) AS n")).sparkSession is spark

@@ -12,6 +12,7 @@ from railweave.sources import versioned
 from railweave.sources.versioned import VersionedTable
 from tests.brute_force import power_iteration
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.sessions import rows_scanned
 from tests.tables import dirty_tables, write_tables
 
 
@@ -41,6 +42,30 @@ def test_versions_take_upserts_and_deletes_and_are_compacted(spark, table, tmp_p
     assert names_in(tmp_path)[-1] == "0000000002-snapshot"
 
 
+def test_a_table_expires_only_the_versions_that_it_wrote(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "CHANGES_PER_SNAPSHOT", 2)
+    table.merge(notes(spark, 0, 1, "0"), 0)
+    later = VersionedTable(spark, str(tmp_path), ["id"], "id BIGINT, note STRING", keep_versions=2)
+    for version in (1, 2, 3):
+        later.merge(notes(spark, version, version + 1, version), version)
+    kept = ["0000000000-snapshot", "0000000002-snapshot", "0000000003-changes"]
+    assert names_in(tmp_path) == kept
+    assert later.obsolete_folders(2) == [str(tmp_path / kept[0])]
+    assert_same_rows(later.read(as_of=2), [(0, "0"), (1, "1"), (2, "2")])
+
+
+def test_a_lookup_skips_nearly_all_stored_rows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], "id BIGINT, note STRING", ["id"])
+    table.merge(notes(spark, 0, 400_000, "'a'"), 0)
+    table.merge(notes(spark, 11, 100_000, "'b'"), 1, deletes=spark.range(10))
+    found = table.lookup(spark.range(12))
+    assert 0 < rows_scanned(found) < 400_000 / 2
+    assert_same_rows(found, [(10, "a"), (11, "b")])
+    assert rows_scanned(table.lookup(spark.range(12), as_of=0)) <= 12 * versioned.ROWS_PER_PAGE
+    assert table.lookup(spark.range(versioned.MAX_SKIPPING_KEYS), as_of=0).count() == 512
+    assert table.lookup(spark.range(5_000)).count() == 4_990
+
+
 def test_a_failed_write_leaves_the_earlier_version(spark, table):
     table.merge(notes(spark, 0, 2, "'a'"), 0)
     with pytest.raises(PySparkException):

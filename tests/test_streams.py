@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from railweave.operators import chains
 from railweave.plans import streams
 from railweave.plans.files_sql import INGEST_STOP_FILES, JUDGED_RECORDS
 from railweave.plans.updates_sql import IS_VALID, MERGED, register_graph
@@ -11,8 +12,9 @@ from railweave.sources.tables import read_stops
 from railweave.sources.versioned import VersionedTable
 from railweave.streaming.live_files import LiveFiles
 from railweave.streaming.live_graph import LiveGraph
-from tests.comparison import assert_matches_sql, sql_for
-from tests.tables import as_arrow, dirty_tables
+from tests.comparison import assert_matches_sql, assert_same_rows, sql_for
+from tests.sessions import rows_scanned
+from tests.tables import START, as_arrow, dirty_tables
 
 
 @pytest.fixture
@@ -60,6 +62,45 @@ def test_daily_ridership(interrupted):
     interrupted(streams.stream_daily_ridership, "passenger_counts", 1)
 
 
+def test_feed_health(interrupted):
+    interrupted(streams.stream_feed_health, "stop_updates", 1)
+
+
+def test_one_edit_to_a_very_long_line_touches_little(spark, tmp_path, monkeypatch):
+    n_stops, n_scanned, n_relinked = 200_000, [], []
+    lookup, rechain = VersionedTable.lookup, chains.rechain
+    line = spark.range(n_stops).selectExpr(
+        "id AS row_ord",
+        *[f"string(id) AS {name}" for name in ("stop_no", "station_name", "opened", "layout")],
+        "string(id / 100) AS dist_km",
+        "'Long' AS line_name",
+        "'28.5' AS lat",
+        "'77' AS lon",
+    )
+    live = LiveGraph(line, str(tmp_path))
+
+    def measured_lookup(*args):
+        n_scanned.append(rows_scanned(lookup(*args)))
+        return lookup(*args)
+
+    def measured_rechain(hops, edited):
+        n_relinked.append(hops.count())
+        return rechain(hops, edited)
+
+    monkeypatch.setattr(VersionedTable, "lookup", measured_lookup)
+    monkeypatch.setattr(chains, "rechain", measured_rechain)
+    move = (1, START, START, "upsert", "Long", "70000", "Moved", "1234.565", "", "", "28.5", "77")
+    live.apply_batch(spark.createDataFrame(as_arrow("stop_updates", [move])), 0)
+
+    before, after = live.edges.read(0).drop("weight"), live.edges.read(1).drop("weight")
+    added = [("69999", "70001"), ("123456", "moved"), ("moved", "123457")]
+    removed = [("69999", "70000"), ("70000", "70001"), ("123456", "123457")]
+    assert_same_rows(after.subtract(before), added)
+    assert_same_rows(before.subtract(after), removed)
+    assert sum(n_relinked) < 200
+    assert len(n_scanned) == 5 and sum(n_scanned) < n_stops / 2
+
+
 def test_a_partitioned_table_keeps_its_partition_column(spark, odd_tables, tmp_path):
     reports = spark.read.parquet(f"{odd_tables}/passenger_counts.parquet")
     reports.write.partitionBy("service_date").parquet(str(tmp_path / "passenger_counts.parquet"))
