@@ -33,8 +33,7 @@ from railweave.operators.cleaning import (
 )
 from railweave.operators.ordering import OrderedGroups
 from railweave.operators.ranking import leaders
-from railweave.operators.skew import Salting
-from railweave.operators.stations import calls, merge_stations, spellings
+from railweave.operators.stations import calls, first_name, merge_stations, spellings
 from railweave.session import concurrently
 from railweave.sources.workspace import store
 
@@ -52,9 +51,14 @@ class Network(ABC):
         self.stops = keep_stops(raw_stops, rules)
         self.input_order = input_order
 
-    def store_stops(self) -> None:
-        """Parse the register only once; worth calling first in a job that derives many tables."""
-        self.stops = store(self.stops.drop("stop_no", "opened", "layout"))
+    def store_routes(self) -> None:
+        """Parse and sort the register only once, and give :attr:`stops` their ``seq`` on the line.
+
+        Worth calling first in a job that derives many tables.
+        """
+        carried = [*self.input_order, "station_name", "lat", "lon", "seq"]
+        self.departures = store(linking.departures(self.lines.with_position("seq"), *carried))
+        self.stops = self.departures.selectExpr("line_name", "src AS station_key", *carried)
 
     @cached_property
     def lines(self) -> OrderedGroups:
@@ -62,14 +66,14 @@ class Network(ABC):
         return linking.along_lines(self.stops, self.input_order)
 
     @cached_property
-    def long_lines(self) -> Salting:
-        """How to spread the stops of the longest lines in a join by line."""
-        return Salting.measure(self.raw_stops, ["line_name"])
+    def departures(self) -> DataFrame:
+        """``line_name``, ``src``, ``dst`` and ``gap_km`` for each stop; ``dst`` may be null."""
+        return linking.departures(self.lines)
 
-    @cached_property
+    @property
     def hops(self) -> DataFrame:
-        """``line_name``, ``src``, ``dst`` and ``gap_km`` for each stop with a successor."""
-        return linking.hops(self.lines)
+        """The :attr:`departures` of the stops with a successor."""
+        return self.departures.where("dst IS NOT NULL")
 
     @cached_property
     def calls(self) -> DataFrame:
@@ -84,17 +88,24 @@ class Network(ABC):
     @cached_property
     def degrees(self) -> DataFrame:
         """Every ``station_key`` with its degrees, zeros included."""
-        return self._count_ends(self._connect(linking.departures(self.lines)))
+        return self._count_ends(self._connect(self.departures))
 
     @property
     def station_degrees(self) -> DataFrame:
         """:attr:`stations` and :attr:`degrees` together."""
         return self.stations.join(self.degrees, "station_key")
 
+    def by_degree(self, k: int, lowest: bool = False) -> DataFrame:
+        """The ``k`` stations of highest, or lowest, degree; only their names are looked up."""
+        chosen = leaders(self.degrees.select("station_key", "degree"), "degree", k, lowest=lowest)
+        their_stops = self.stops.join(F.broadcast(chosen.drop("place")), "station_key")
+        named = their_stops.groupBy("station_key", "degree").agg(first_name(self.input_order))
+        return leaders(named["station_key", "station_name", "degree"], "degree", k, lowest=lowest)
+
     @cached_property
     def graph(self) -> Graph:
         """The numbered graph; its vertices have the columns of :attr:`degrees`."""
-        pairs = store(self._connect(linking.departures(self.lines)))
+        pairs = store(self._connect(self.departures))
         return Graph.of_stations(self._count_ends(pairs), pairs.where("dst IS NOT NULL"))
 
     @cached_property
@@ -111,8 +122,8 @@ class Network(ABC):
 
     @cached_property
     def ranked(self) -> DataFrame:
-        """:attr:`vertices` and :attr:`ranks` together, stored."""
-        return store(self.vertices.join(self.ranks, "station_key"))
+        """:attr:`vertices` with their ``pagerank``, stored."""
+        return store(self.vertices.join(self._rank(), "id"))
 
     @abstractmethod
     def _connect(self, departures: DataFrame) -> DataFrame:

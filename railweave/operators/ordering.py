@@ -6,14 +6,17 @@ is also lent to the block before it, and each block hands a one-row summary to t
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate, groupby
+from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from railweave.operators.skew import Salting
 from railweave.session import shuffle_partitions
 from railweave.sources.workspace import store
 
@@ -27,10 +30,14 @@ _ROW_NUMBER_BITS = 33
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in order within their groups. Each method adds columns; :attr:`rows` is the result."""
+    """Rows in order within their groups. Each method adds columns; :attr:`rows` is the result.
+
+    ``salting`` spreads the long groups in a join by group, so that needs no sample of its own.
+    """
 
     group: tuple[str, ...]
     order: tuple[str, ...]
+    salting: Salting
     _blocks: DataFrame
     _long_groups: DataFrame | None
 
@@ -49,20 +56,24 @@ class OrderedGroups:
         """
         identity = [*group, *(ties or order)]
         group, order = tuple(group), (*order, *ties)
-        cuts = _choose_cuts(rows.select(*group, *order), identity, len(group))
+        cuts = _choose_cuts(rows, group, order, identity)
+        n_cuts = Counter(cut.group_hash for cut in cuts)
+        longest = n_cuts.most_common(shuffle_partitions(rows.sparkSession))
+        salting = Salting(group, {group_hash: count + 1 for group_hash, count in longest})
         if not cuts:
-            return cls(group, order, rows.selectExpr("*", "0 AS _block", "false AS _lent"), None)
-
-        located = _locate(rows, [*group, *order], cuts)
-        long_groups = located
-        for index, name in enumerate(group):
-            long_groups = long_groups.where(F.col(name).isin({cut[index] for cut in cuts}))
-        blocks = (
-            located.selectExpr("*", "explode(if(_is_cut, array(false, true), array(false))) _lent")
-            .withColumn("_block", F.expr("_block - int(_lent)"))
-            .drop("_is_cut")
-        )
-        return cls(group, order, blocks, long_groups)
+            whole = rows.selectExpr("*", "0 AS _block", "false AS _lent")
+            return cls(group, order, salting, whole, None)
+
+        is_long = F.lit(True)
+        for name in group:
+            is_long &= F.col(name).isin({cut.key[name] for cut in cuts})
+        block_of = _block_search([cut.key for cut in cuts], rows.select(*group, *order))
+        own_and_lent = F.array_distinct(F.transform(F.lit([True, False]), block_of))
+        placed = F.posexplode(F.when(is_long, own_and_lent).otherwise(F.lit([0])))
+        blocks = rows.select("*", placed.alias("_lent", "_block"))
+        blocks = blocks.withColumn("_lent", F.col("_lent") > 0)
+        long_groups = rows.where(is_long).withColumn("_block", block_of(F.lit(True)))
+        return cls(group, order, salting, blocks, long_groups)
 
     @property
     def rows(self) -> DataFrame:
@@ -147,34 +158,46 @@ def _last_known(column: str) -> Column:
     return F.last(column, ignorenulls=True)
 
 
-def _choose_cuts(keys: DataFrame, identity: list[str], n_group_columns: int) -> list[tuple]:
-    """Pick rows that divide long groups evenly; the sample is bounded by ``MAX_BLOCKS``.
+def _choose_cuts(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], identity: Sequence[str]
+) -> list[Row]:
+    """The sorted ``key`` and ``group_hash`` of about ``MAX_BLOCKS`` rows or fewer that divide long
+    groups evenly.
 
-    Sampling by hash lets Spark thin the rows at the scan, before any of them is parsed.
+    Rows are read once. Sampling by hash lets Spark thin them at the scan, before any is parsed.
     """
     stride = min(_SAMPLES_PER_BLOCK, MIN_BLOCK_ROWS)
-
-    def sample_for(block_rows: int) -> DataFrame:
-        return keys.where(f"pmod(xxhash64({', '.join(identity)}), {block_rows // stride}) = 0")
-
-    n_rows = sample_for(MIN_BLOCK_ROWS).count() * MIN_BLOCK_ROWS // stride
-    if n_rows <= MIN_BLOCK_ROWS:
-        return []
-    n_blocks = min(MAX_BLOCKS, _BLOCKS_PER_TASK * shuffle_partitions(keys.sparkSession))
-    sample = sample_for(max(MIN_BLOCK_ROWS, n_rows // n_blocks)).collect()
-    groups = groupby(sorted(map(tuple, sample)), key=lambda row: row[:n_group_columns])
-    return [cut for _, members in groups for cut in list(members)[stride::stride]]
-
-
-def _locate(rows: DataFrame, columns: list[str], cuts: list[tuple]) -> DataFrame:
-    """Add ``_block``, the number of cuts at or before each row, by an unrolled binary search."""
-    as_json = json.dumps([dict(zip(columns, cut)) for cut in cuts])
-    sorted_cuts = F.from_json(F.lit(as_json), ArrayType(rows.select(*columns).schema))
-    key = f"struct({', '.join(columns)})"
-    rows = rows.withColumns({"_cuts": sorted_cuts, "_block": F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = f"_block + {1 << bit}"
-        rows = rows.withColumn(
-            "_block", F.expr(f"if(get(_cuts, {further} - 1) <= {key}, {further}, _block)")
+    ticket, spacing = F.xxhash64(*identity), MIN_BLOCK_ROWS // stride
+    sample = rows.select(*group, *order).where(ticket % spacing == 0).persist()
+    try:
+        n_sampled = sample.count()
+        if n_sampled <= stride:
+            return []
+        n_blocks = min(MAX_BLOCKS, _BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession))
+        thinned = sample.where(ticket % (spacing * ceil(n_sampled / stride / n_blocks)) == 0)
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order)) - 1
+        cuts = thinned.withColumn("_place", place).where(f"_place > 0 AND _place % {stride} = 0")
+        key, group_hash = F.struct(*group, *order), F.xxhash64(*group)
+        return sorted(cuts.select(key.alias("key"), group_hash.alias("group_hash")).collect())
+    finally:
+        sample.unpersist()
+
+
+def _block_search(cuts: list[Row], keys: DataFrame) -> Callable[[Column], Column]:
+    """A binary search for the number of cuts before a row, or at it too if its argument is true.
+
+    The cuts stand in the plan once, however many steps the search takes.
+    """
+    as_json = json.dumps([{**cut.asDict(), "_at": True} for cut in cuts])
+    sorted_cuts = F.from_json(F.lit(as_json), ArrayType(keys.withColumn("_at", F.lit(True)).schema))
+    steps = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def block_of(counts_own_cut: Column) -> Column:
+        key = F.struct(*keys.columns, counts_own_cut.alias("_at"))
+        return F.aggregate(
+            steps,
+            F.lit(0),
+            lambda n, step: F.when(F.get(sorted_cuts, n + step - 1) <= key, n + step).otherwise(n),
         )
-    return rows.withColumn("_is_cut", F.expr(f"get(_cuts, _block - 1) <=> {key}")).drop("_cuts")
+
+    return block_of

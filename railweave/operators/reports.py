@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railweave.operators.ranking import leaders
+from railweave.sources.workspace import store
 
 
 @dataclass(frozen=True)
@@ -61,3 +62,19 @@ def ranked_report(stations: DataFrame, sections: Sequence[Section]) -> DataFrame
     """All ``sections`` of a stored station table, one after the other."""
     parts = [report_rows(part.select(stations), part.name, part.measure) for part in sections]
     return reduce(DataFrame.union, parts)
+
+
+def report_by_spelling(
+    stations: DataFrame, spellings: DataFrame, sections: Sequence[Section]
+) -> DataFrame:
+    """Like :func:`ranked_report`, with each spelling of a station as an entry of its own.
+
+    The leading entries belong to the leading stations, so only their spellings are looked up.
+    """
+    leading = ranked_report(stations, sections).select("section", "station_key", "value")
+    entries = store(spellings.join(F.broadcast(leading), "station_key"))
+    parts = []
+    for part in sections:
+        own = entries.where(F.col("section") == part.name).withColumnRenamed("value", part.measure)
+        parts.append(ranked_report(own, [part]))
+    return reduce(DataFrame.union, parts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railweave.functions.hashing import stable_id
 from railweave.functions.text import is_present, lower_case, station_key, station_label
 from railweave.operators.skew import salted_join
+from railweave.sources.workspace import store
 
 
 def name_keys(raw_stops: DataFrame) -> DataFrame:
@@ -57,16 +58,22 @@ def spellings(stops: DataFrame) -> DataFrame:
 
 
 def describe_spellings(names: DataFrame) -> DataFrame:
-    """Add to each spelling its station's stable id and number of spellings."""
+    """Add to each spelling its station's stable id and number of spellings.
+
+    Fails if two stations get the same id.
+    """
     counts = names.groupBy("station_key").agg(F.count("*").alias("n_spellings"))
-    return salted_join(names, counts, "station_key").select(
-        "station_name", "station_key", stable_id("station_key").alias("vertex_id"), "n_spellings"
-    )
+    vertices = store(counts.withColumn("vertex_id", stable_id("station_key")))
+    if clash := vertices.groupBy("vertex_id").count().where("count > 1").first():
+        raise ValueError(f"Id {clash[0]} belongs to {clash[1]} stations instead of one")
+    described = salted_join(names, vertices, "station_key")
+    return described.select("station_name", "station_key", "vertex_id", "n_spellings")
+
+
+def first_name(input_order: Sequence[str]) -> Column:
+    """An aggregate for the raw name that comes first in the input."""
+    return F.min_by("station_name", F.struct(*input_order)).alias("station_name")
 
 
 def _name_and_centroid(input_order: Sequence[str]) -> list[Column]:
-    return [
-        F.min_by("station_name", F.struct(*input_order)).alias("station_name"),
-        F.avg("lat").alias("lat"),
-        F.avg("lon").alias("lon"),
-    ]
+    return [first_name(input_order), F.avg("lat").alias("lat"), F.avg("lon").alias("lon")]

@@ -36,17 +36,14 @@ def station_degrees(spark: SparkSession, source: str) -> DataFrame:
 
 def busiest_stations(spark: SparkSession, source: str, k: int = reports.BUSIEST.k) -> DataFrame:
     """List the stations with the most connections."""
-    degrees = DirectedNetwork(read_stops(spark, source)).station_degrees
-    return leaders(degrees.select("station_key", "station_name", "degree"), "degree", k)
+    return DirectedNetwork(read_stops(spark, source)).by_degree(k)
 
 
 def least_connected(
     spark: SparkSession, source: str, k: int = reports.LEAST_CONNECTED.k
 ) -> DataFrame:
     """List the stations with the fewest connections, isolated ones included."""
-    degrees = DirectedNetwork(read_stops(spark, source)).station_degrees
-    named = degrees.select("station_key", "station_name", "degree")
-    return leaders(named, "degree", k, lowest=True)
+    return DirectedNetwork(read_stops(spark, source)).by_degree(k, lowest=True)
 
 
 def isolated_stations(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,7 @@ from railweave.network import MultiNetwork
 from railweave.operators import linking, reports
 from railweave.operators.skew import salted_join
 from railweave.sources.tables import read_stops, write_table
-from railweave.sources.workspace import output_folder, store
+from railweave.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -63,13 +63,12 @@ def multigraph_report(spark: SparkSession, source: str, out_dir: str | None = No
     Writes ``multigraph_report``.
     """
     network = MultiNetwork(read_stops(spark, source))
-    entries = salted_join(network.spellings, network.ranked.drop("station_name"), "station_key")
-    entries = store(entries)
+    entries = salted_join(network.spellings, network.ranked["station_key", "degree"], "station_key")
     isolated = network.ranked.where("degree = 0")
     if isolated.isEmpty():
         logger.info("No station is isolated")
     report = (
-        reports.ranked_report(entries, reports.MULTIGRAPH_SECTIONS)
+        reports.report_by_spelling(network.ranked, network.spellings, reports.MULTIGRAPH_SECTIONS)
         .union(reports.report_rows(entries.where("degree > 0"), "degree", "degree"))
         .union(reports.report_rows(isolated, "isolated", "degree"))
         .select("section", "station_name", "station_key", "place", "value")

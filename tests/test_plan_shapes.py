@@ -5,6 +5,11 @@ import re
 import pytest
 
 from railweave.catalog import all_jobs
+from railweave.network import DirectedNetwork
+from railweave.operators.ordering import OrderedGroups
+from railweave.plans import dashboard
+from railweave.sources.tables import read_stops
+from tests.sessions import metered
 
 SHUFFLES = {
     "clean_stops": 0,
@@ -44,3 +49,24 @@ def test_the_multigraph_reads_only_its_columns(plan_of):
 def test_top_lists_need_no_global_sort(plan_of):
     plan = plan_of("busiest_stations")
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_edges_read_the_stops_twice_with_the_sample_included(spark, sample_tables):
+    stops = read_stops(spark, sample_tables)
+    counted, n_read = metered(stops)
+    DirectedNetwork(counted).edges.collect()
+    assert n_read.value == 2 * stops.count()
+
+
+def test_the_cuts_stand_in_the_plan_once(spark, small_thresholds, capsys):
+    rows = spark.range(400).selectExpr("'long' AS line", "concat('stop', id, 'x') AS name")
+    OrderedGroups.of(rows, ["line"], ["name"]).with_next("name").rows.explain("formatted")
+    cuts = re.findall(r"stop\d+x", capsys.readouterr().out)
+    assert len(cuts) == len(set(cuts)) > 8
+
+
+def test_the_dashboard_sorts_lines_once(spark, odd_tables, monkeypatch):
+    rows, sorts = OrderedGroups.rows.fget, []
+    monkeypatch.setattr(OrderedGroups, "rows", property(lambda self: sorts.append(1) or rows(self)))
+    dashboard.dashboard_tables(spark, odd_tables)
+    assert len(sorts) == 1
