@@ -1,14 +1,12 @@
-"""An MLlib random forest on graph features, whose training cost levels off as the data grows.
+"""An MLlib random forest on graph features, fitted on one row per training station.
 
 MLlib bins features by quantile, which would put all hubs in one bin with ordinary interchanges.
-Features are therefore first mapped to logarithmic levels. Trees cannot tell stations with equal
-levels apart, so those are pooled into a few weighted rows before fitting. Every station still
-counts: a squared-error split depends only on weights and weighted means.
+Features are therefore first mapped to logarithmic levels.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import log
+from math import isqrt, log
 from zlib import crc32
 
 from pyspark.ml import PipelineModel
@@ -19,15 +17,14 @@ from pyspark.sql import functions as F
 
 from railweave.network import FEATURES
 from railweave.operators.skew import salted_join
+from railweave.session import partitions_for
 from railweave.sources.filesystem import child, is_complete, mark_complete
-from railweave.sources.workspace import store, store_counted
+from railweave.sources.workspace import store
 
-# Equal stations are dealt into this many pools, so that each tree's bootstrap draws some of them.
-_POOLS = 8
-_MIN_TRAINING_TASKS = 4
-_POOLS_PER_TASK = 10_000
-# With fewer rows a bootstrap sample may be empty, and its tree would predict zero.
-_MIN_ROWS_TO_RESAMPLE = 16
+# MLlib holds one integer per row and tree: how often the tree's bootstrap drew the row.
+_BYTES_PER_DRAW = 4
+# MLlib looks for thresholds among as many rows as the square of its bins, a 32-bit integer.
+_MAX_BINS = isqrt(2**31 - 1)
 
 
 @dataclass(frozen=True)
@@ -66,8 +63,13 @@ class SavedForest:
 def fit_forest(
     stations: DataFrame, label: str, settings: ForestSettings = ForestSettings()
 ) -> PipelineModel:
-    """Learn ``label`` from non-negative features. Predictions stay within the labels' range."""
+    """Learn ``label`` from non-negative features. Predictions stay within the labels' range.
+
+    Every tree gets its own bootstrap sample of the stations, however few they are. A tree whose
+    sample is empty is left out of the mean.
+    """
     ranges = stations.agg(
+        F.count("*").alias("n_stations"),
         F.array(F.min(label), F.max(label)).cast("array<double>").alias(label),
         *[F.expr(f"array(min(nullif({x}, 0)), max({x})) AS {x}") for x in settings.features],
     ).first()
@@ -78,26 +80,25 @@ def fit_forest(
     levels = [f"{name}_level" for name in settings.features]
     formulas = [_log_level(name, *ranges[name], settings.n_levels) for name in settings.features]
     leveller = SQLTransformer(statement=f"SELECT *, {', '.join(formulas)} FROM __THIS__")
-    pool = F.pmod(F.xxhash64("station_key"), F.lit(_POOLS)).alias("pool")
-    # Single precision hides the order of summation, which makes the forest reproducible.
-    pools = leveller.transform(stations).groupBy(*levels, pool)
-    pools, n_pools = store_counted(
-        pools.agg(F.avg(label).cast("float").alias("label"), F.count("*").alias("weight"))
-    )
     assembler = VectorAssembler(inputCols=levels, outputCol="features")
-    n_tasks = max(_MIN_TRAINING_TASKS, n_pools // _POOLS_PER_TASK)
-    in_fixed_order = pools.repartition(n_tasks, *levels).sortWithinPartitions(*levels, "pool")
+    # A tree whose bootstrap drew no row predicts 0, which no other does once labels start at 1.
+    # Single precision hides the order of summation, which makes the forest reproducible.
+    lifted = (F.col(label) - lowest + 1).cast("float").alias("label")
+    rows = leveller.transform(stations).select("station_key", *levels, lifted)
+    n_bytes = ranges.n_stations * settings.n_trees * _BYTES_PER_DRAW
+    dealt = rows.repartition(partitions_for(rows.sparkSession, n_bytes), "station_key")
     forest = RandomForestRegressor(
-        weightCol="weight",
         predictionCol="forest_mean",
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
-        maxBins=4 * settings.n_levels,
+        maxBins=min(max(4 * settings.n_levels, isqrt(ranges.n_stations) + 1), _MAX_BINS),
         featureSubsetStrategy="all",
-        bootstrap=n_pools >= _MIN_ROWS_TO_RESAMPLE,
         seed=settings.seed,
-    ).fit(assembler.transform(in_fixed_order))
-    within_range = f"least(greatest(forest_mean, {lowest!r}D), {highest!r}D)"
+    ).fit(assembler.transform(dealt.sortWithinPartitions("station_key")))
+
+    n_grown = settings.n_trees - forest.toDebugString.count("):\n    Predict: 0.0\n")
+    mean = f"forest_mean * {settings.n_trees} / {max(n_grown, 1)} - 1 + {lowest!r}D"
+    within_range = f"least(greatest({mean}, {lowest!r}D), {highest!r}D)"
     limiter = SQLTransformer(statement=f"SELECT *, {within_range} AS prediction FROM __THIS__")
     return PipelineModel([leveller, assembler, forest, limiter])
 

@@ -6,8 +6,9 @@ from math import ceil
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import RandomForestRegressor
 
-from railweave.models.forest import ForestSettings, feature_importances
+from railweave.models.forest import ForestSettings, feature_importances, fit_forest
 from railweave.models.splits import with_folds, with_split
 from railweave.models.validation import hold_out
 from railweave.network import FEATURES
@@ -73,6 +74,49 @@ def test_two_stations_are_enough_and_one_is_not(spark):
         hold_out(stations_with_known_law(spark, 1), "riders", "guess", SMALL_FOREST)
 
 
+def test_every_training_station_is_a_row_of_its_own(spark, monkeypatch):
+    fit, sizes = RandomForestRegressor.fit, []
+
+    def counting_fit(regressor, rows):
+        sizes.append(rows.count())
+        return fit(regressor, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counting_fit)
+    settings = ForestSettings(n_trees=3, features=["in_degree"])
+    fit_forest(stations_with_known_law(spark, 5_000), "riders", settings)
+    assert sizes == [5_000]
+
+
+def test_trees_differ_on_few_stations_and_empty_samples_do_not_count(spark):
+    forest = fit_forest(stations_with_known_law(spark, 12), "riders", SMALL_FOREST).stages[2]
+    assert len({tree.toDebugString.partition("\n")[2] for tree in forest.trees}) == 20
+
+    pair = stations_with_known_law(spark, 2)
+    guesses = fit_forest(pair, "riders").transform(pair).orderBy("riders").collect()
+    gap = guesses[1].riders - guesses[0].riders
+    # Of the samples that hold either of two stations, 27% lack a given one.
+    errors = [(row.prediction - row.riders) / gap for row in guesses]
+    assert errors == pytest.approx([0.27, -0.27], abs=0.06)
+
+
+def test_full_forests_are_accurate_on_a_sample_network(spark, larger_tables):
+    rows = traffic.forest_holdout(spark, larger_tables).toPandas()
+    assert (rows.predicted_traffic - rows.base_traffic).abs().median() < 1200
+    estimates = ridership.ridership_forest(spark, larger_tables).toPandas()
+    assert estimates.mean_passengers.count() >= 500 and estimates.test_r2[0] > 0.5
+
+
+def test_splits_are_unrelated_to_names_degrees_and_noise(spark, larger_tables):
+    stations = traffic.traffic_proxy(spark, larger_tables)
+    for job in (traffic.holdout_split, traffic.kfold_assignment):
+        stations = stations.join(job(spark, larger_tables), "station_key")
+    rows = stations.toPandas().sort_values("station_key")
+    for column in ("station_key", "degree_scaled", "noise"):
+        for _, half in rows.groupby(rows[column].rank(method="first", pct=True) > 0.5):
+            assert 0.19 <= (half.split == "test").mean() <= 0.31
+            assert half.fold.value_counts(normalize=True).between(0.14, 0.26).all()
+
+
 def test_forest_holdout(spark, odd_tables):
     rows = traffic.forest_holdout(spark, odd_tables, SMALL_FOREST).toPandas()
     tested = rows[rows.split == "test"]
