@@ -91,12 +91,25 @@ def incremental_pagerank(graph: Graph, reset: float = 0.15, tolerance: float = 1
     """
     if graph.n_vertices == 0:
         return graph.vertices.selectExpr("id", "0D AS pagerank")
-    is_sending = f"increment > {tolerance!r}D"
     totals = graph.edges_with(_out_weights(graph), ["src"])
     shares = totals.selectExpr("src", "dst", f"{1 - reset!r}D * weight / src_out_weight AS weight")
-    state = graph.vertices.selectExpr("id", f"{reset!r}D AS total", f"{reset!r}D AS increment")
+    starts = graph.vertices.selectExpr("id", f"{reset!r}D AS amount")
+    ranks, mass = pass_on_increments(graph.with_edges(shares), starts, tolerance)
+    return ranks.selectExpr("id", f"total * {graph.n_vertices / mass!r}D AS pagerank")
+
+
+def pass_on_increments(
+    graph: Graph, starts: DataFrame, tolerance: float = 0.0
+) -> tuple[DataFrame, float]:
+    """The ``total`` that each ``id`` gathers, and the sum of all, as ``amount``s spread.
+
+    A vertex passes whatever it has just gained along its edges, times their weights, as long as
+    that exceeds ``tolerance``.
+    """
+    is_sending = f"increment > {tolerance!r}D"
+    state = starts.selectExpr("id", "amount AS total", "amount AS increment")
     progress = RollingStore()
-    with adjacency_of(graph.with_edges(shares)) as adjacency:
+    with adjacency_of(graph) as adjacency:
         while True:
             wave = state.where(is_sending)
             resting = state.where(f"NOT {is_sending}").selectExpr("id", "total", "0D")
@@ -108,8 +121,7 @@ def incremental_pagerank(graph: Graph, reset: float = 0.15, tolerance: float = 1
                 wave = gather(sent, "sum(held) + sum(share) AS total", "sum(share) AS increment")
             state, figures = progress.save(wave, mass="sum(total)", busy=f"bool_or({is_sending})")
             if not figures["busy"]:
-                scale = graph.n_vertices / figures["mass"]
-                return state.selectExpr("id", f"total * {scale!r}D AS pagerank")
+                return state.drop("increment"), figures["mass"]
 
 
 def _out_weights(graph: Graph) -> DataFrame:
