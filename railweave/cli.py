@@ -9,15 +9,19 @@ from railweave.catalog import all_jobs
 from railweave.functions.geo import Box
 from railweave.models.forest import ForestSettings
 from railweave.session import build_session
+from railweave.sources.stop_csv import StopCsv
 from railweave.sources.tables import write_table
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
     """Run one job, keep its result below ``--output`` if that is given, and show the first rows."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = _build_parser(jobs)
     options = vars(parser.parse_args(argv))
     name, source, output, n_shown = (options.pop(k) for k in ("job", "input", "output", "show"))
+    columns, *dialect = (options.pop(k) for k in ("columns", "missing_words", "splittable"))
+    if columns or any(dialect):
+        source = StopCsv(source, dict(column.partition("=")[::2] for column in columns), *dialect)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("railweave").setLevel(logging.INFO)
 
@@ -30,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["forest"] = ForestSettings(options.pop("trees"), options.pop("depth"))
     try:
         result = jobs[name](build_session(), source, **options)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{error}\n")
     if output and not writes_itself:
         result = write_table(result, output, name)
@@ -46,11 +50,19 @@ def _build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder of tables, table or CSV")
         command.add_argument("--output", help="folder for the results")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+        _add_csv_options(command)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter.name, parameter.default)
     return parser
 
 
+def _add_csv_options(command: argparse.ArgumentParser) -> None:
+    csv = command.add_argument_group("if the input is stops in CSV")
+    csv.add_argument("--columns", nargs="+", default=(), metavar="FIELD=HEADER")
+    csv.add_argument("--missing-words", nargs="+", default=(), metavar="WORD", help="such as NA")
+    csv.add_argument("--splittable", action="store_true", help="no line breaks inside quotes")
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
     """Offer a job's keyword argument as an option."""
     if isinstance(default, Box):

@@ -1,13 +1,8 @@
-"""CSV that keeps text intact, and headered stop registers in CSV."""
+"""CSV that keeps text intact."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from railweave.operators.cleaning import STOP_FIELDS
-from railweave.operators.ordering import number_rows
 from railweave.sources.filesystem import result_location
 
 # Quotes are doubled as other tools expect, and blanks around a value belong to it.
@@ -32,55 +27,15 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return spark.read.options(**_DIALECT, **strict).schema(schema).csv(folder).fillna("")
 
 
-def read_text_columns(spark: SparkSession, location: str, multi_line: bool = False) -> DataFrame:
-    """Read headered CSV from any tool, with every column as text.
-
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
-    """
-    options = {**_DIALECT, "multiLine": multi_line, "enforceSchema": False}
-    return spark.read.options(**options).csv(location)
-
-
-def read_stop_csv(
-    spark: SparkSession,
-    location: str,
-    headers: Mapping[str, str] | None = None,
-    missing_words: tuple[str, ...] = (),
-    multi_line: bool = False,
+def read_text_columns(
+    spark: SparkSession, location: str | list[str], multi_line: bool = True
 ) -> DataFrame:
-    """Read a stop register from headered CSV, with ``row_ord`` counting rows in file order.
+    """Read CSV files with one header from any tool, with every column as text.
 
-    ``headers`` maps stop fields to the file's column names; fields left out are null. Without it
-    the columns must be named as the fields or be the eight fields in their usual order. Values in
-    ``missing_words``, such as ``NA``, are read as null.
+    A record with too few or too many fields is an error. ``multi_line`` allows line breaks inside
+    quotes, at the price of one task per file.
     """
-    text = read_text_columns(spark, location, multi_line)
-    headers = headers or _infer_headers(text.columns, location)
-    unknown = sorted(set(headers.values()) - set(text.columns))
-    if unknown:
-        raise ValueError(f"{location} has no column named {', '.join(unknown)}")
-
-    def field(name: str) -> Column:
-        if name not in headers:
-            return F.lit(None).cast("string").alias(name)
-        value = F.col(f"`{headers[name].replace('`', '``')}`")
-        return F.when(~value.isin(*missing_words), value).alias(name)
-
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_offset": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    placed = text.withColumns(place).select(*place, *map(field, STOP_FIELDS))
-    numbered, _ = number_rows(placed, list(place), "_position")
-    return numbered.selectExpr("_position + 1 AS row_ord", *STOP_FIELDS)
-
-
-def _infer_headers(columns: list[str], location: str) -> dict[str, str]:
-    if set(STOP_FIELDS) <= set(columns):
-        return {name: name for name in STOP_FIELDS}
-    if len(columns) != len(STOP_FIELDS):
-        raise ValueError(
-            f"{location} has {len(columns)} columns; expected these: {', '.join(STOP_FIELDS)}"
-        )
-    return dict(zip(STOP_FIELDS, columns))
+    # Spark notices a wrong number of fields only if it parses all of them.
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+    reader = spark.read.options(**_DIALECT, **strict)
+    return reader.csv(location, reader.csv(location).schema, multiLine=multi_line)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from railweave.functions.hashing import stable_id
 from railweave.operators.cleaning import DIRECTED_RULES, STOP_FIELDS, coerce_numeric, is_complete
+from railweave.sources.filesystem import child, copy_file, overlooked_files
 from railweave.sources.tables import read_if_parquet
+from railweave.sources.workspace import scratch_folder
 
 HEADER = "No. (Stop),Stop Name,Dist. From Origin(km),Route,Opened(Date),Layout,Lat,Lon"
 RECORD_KEY = ("file_id", "line_no")
@@ -23,20 +25,15 @@ _RECORD = r"\A" + ",".join([_FIELD] * len(STOP_FIELDS)) + r"\z"
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Deliveries from a folder of tables, a Parquet table, or a folder of the CSV files themselves.
 
-    A file's modification time is its delivery time. Spark does not list files of zero bytes.
+    A file's modification time is its delivery time. Every file counts, also one that is empty or
+    whose name starts with ``_`` or ``.``; only markers such as ``_SUCCESS`` and ``.*.crc`` do not.
     """
     table = read_if_parquet(spark, source, "stop_files", "csv_text")
     if table is not None:
         return table
-    files = spark.read.text(str(source), wholetext=True, recursiveFileLookup=True)
-    delivered_at = F.col("_metadata.file_modification_time")
-    identity = F.concat_ws(" ", "_metadata.file_path", F.unix_micros(delivered_at))
-    return files.select(
-        stable_id(identity).alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        delivered_at.alias("delivered_at"),
-        F.col("value").alias("csv_text"),
-    )
+    files = _read_whole(spark, source).unionByName(_read_overlooked(spark, source))
+    identity = F.concat_ws(" ", "location", F.unix_micros("delivered_at"))
+    return files.select(stable_id(identity).alias("file_id"), *files.drop("location").columns)
 
 
 def is_readable(header: str = HEADER) -> Column:
@@ -95,6 +92,29 @@ def rejected_records(judged: DataFrame) -> DataFrame:
     return judged.where("status <> 'loaded'").select(*RECORD_KEY, "status", "raw_text")
 
 
+def _read_whole(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS location",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_modification_time AS delivered_at",
+        "value AS csv_text",
+    )
+
+
+def _read_overlooked(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`_read_whole` for the files that Spark skips, from copies under plain names."""
+    files, copies = dict(enumerate(overlooked_files(spark, folder))), scratch_folder(spark).location
+    for number, file in files.items():
+        if file.n_bytes:
+            copy_file(spark, file.location, child(copies, str(number)))
+    rows = [(str(n), file.location, file.name, file.modified_millis) for n, file in files.items()]
+    listed = spark.createDataFrame(rows, "copy STRING, location STRING, file_name STRING, at LONG")
+    contents = _read_whole(spark, copies).selectExpr("file_name AS copy", "csv_text")
+    return listed.join(contents, "copy", "left").selectExpr(
+        "location", "file_name", "timestamp_millis(at) delivered_at", "nvl(csv_text, '') csv_text"
+    )
+
+
 def _lines(deliveries: DataFrame) -> DataFrame:
     """The non-empty lines after the header. Files travel in chunks, so a huge one is shared out."""
     split = deliveries.select("file_id", F.split("csv_text", r"\r?\n").alias("lines"))

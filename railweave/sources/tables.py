@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railweave.session import concurrently
-from railweave.sources.csv_files import read_stop_csv, read_text_columns
-from railweave.sources.filesystem import child, exists, first_data_file, is_folder, result_location
+from railweave.sources.csv_files import read_text_columns
+from railweave.sources.filesystem import (
+    child,
+    exists,
+    first_data_file,
+    is_folder,
+    overlooked_files,
+    result_location,
+)
+from railweave.sources.stop_csv import StopCsv
 
 
 def locate_table(spark: SparkSession, source: str, name: str) -> str:
@@ -23,10 +31,12 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(locate_table(spark, source, name))
 
 
-def read_stops(spark: SparkSession, source: str) -> DataFrame:
+def read_stops(spark: SparkSession, source: str | StopCsv) -> DataFrame:
     """The raw stop register: from a folder of tables, a Parquet table or headered CSV."""
     table = read_if_parquet(spark, source, "stops", "row_ord")
-    return read_stop_csv(spark, str(source)) if table is None else table
+    if table is not None:
+        return table
+    return (source if isinstance(source, StopCsv) else StopCsv(source)).read(spark)
 
 
 def read_if_parquet(spark: SparkSession, source: str, name: str, column: str) -> DataFrame | None:
@@ -38,6 +48,8 @@ def read_if_parquet(spark: SparkSession, source: str, name: str, column: str) ->
     sample_file = first_data_file(spark, source)
     if sample_file and not sample_file.endswith(".parquet"):
         return None
+    if not sample_file and any(overlooked_files(spark, source)):
+        return None
     table = spark.read.parquet(str(source)) if sample_file else None
     if table is None or column not in table.columns:
         raise FileNotFoundError(f"No table '{name}' with a column '{column}' found in {source}")

@@ -1,22 +1,28 @@
 """Reading and writing files. The broken and oddly spelled contents are made up for the tests."""
 
 import logging
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from railweave.cli import main
+from railweave.graph.cuts import SpanningForest
+from railweave.graph.structure import Graph
+from railweave.operators import stations
 from railweave.operators.exchange import require_consistent
 from railweave.plans import dashboard, directed, files, register, updates
 from railweave.plans.directed_sql import BUSIEST_STATIONS, DIRECTED_EDGES
-from railweave.session import scoped_settings
-from railweave.sources.csv_files import read_csv, read_stop_csv, write_csv
+from railweave.sources.csv_files import read_csv, write_csv
 from railweave.sources.deliveries import HEADER
+from railweave.sources.stop_csv import StopCsv
 from railweave.sources.tables import read_stops
 from railweave.sources.workspace import RollingStore, cleans_up, shared_folder, store
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.sessions import scoped_settings
 from tests.tables import ODD_NAMES, START, as_arrow, stops_along, write_tables
 
 
@@ -41,7 +47,7 @@ def test_stop_csv_keeps_file_order_across_files_and_splits(spark, tmp_path):
         (tmp_path / part).write_text("\r\n".join(["Built,Route,Name,Dist. (km)", *records]))
     headers = dict(opened="Built", line_name="Route", station_name="Name", dist_km="Dist. (km)")
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": 4_096}):
-        stops = read_stop_csv(spark, str(tmp_path), headers, missing_words=("NA",))
+        stops = read_stops(spark, StopCsv(str(tmp_path), headers, ["NA"], splittable=True))
     blanks = (None,) * 4
     expected = [(n + 1, None, f"Stop {n}", str(n), "Line", *blanks) for n in range(900)]
     assert_same_rows(stops, expected)
@@ -180,3 +186,33 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_every_delivered_file_is_accounted_for(spark, tmp_path):
+    landing = tmp_path / "landing"
+    (landing / "_late").mkdir(parents=True)
+    for name, stop in {"good.csv": "Elm", "_north.csv": "Oak", "_late/.a b.csv": "Ash"}.items():
+        (landing / name).write_text(f"{HEADER}\n1,{stop},0,{stop} Line,,,28.5,77")
+    for name in ("empty.csv", "_SUCCESS", ".old.csv.crc"):
+        (landing / name).touch()
+    judged = files.ingest_stop_files(spark, str(landing)).select("status", "station_name")
+    assert_same_rows(judged, [("bad_file", None), *[("loaded", s) for s in ("Elm", "Oak", "Ash")]])
+    assert files.file_network_degrees(spark, str(landing), str(tmp_path / "out")).count() == 3
+    summary = spark.read.parquet(str(tmp_path / "out" / "delivery_summary")).first()
+    assert summary.asDict() == {"n_current": 3, "n_superseded": 0, "n_rejected": 1}
+    assert files.ingest_stop_files(spark, str(landing / "_late")).count() == 1
+
+
+def test_aliases_refuse_two_stations_with_one_id(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stations, "stable_id", F.length)
+    with pytest.raises(ValueError, match="Id 3 belongs to 2 stations"):
+        register.station_aliases(spark, write_tables(tmp_path, stops=stops_along([["Elm", "Oak"]])))
+
+
+def test_a_spanning_forest_keeps_only_its_two_tables(spark):
+    path = Graph.of_edges(spark.range(9).selectExpr("id AS src", "id + 1 AS dst"))
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    forest = SpanningForest.of(replace(path, vertices=path.vertices.selectExpr("id", "1 n_links")))
+    assert len(set(shared.iterdir()) - before) == 2
+    assert forest.bridges().count() == 9
