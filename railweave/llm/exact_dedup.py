@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from railweave.llm.patricia import PatriciaTrie
 from railweave.llm.tasks import Batches, Columns, map_batches
-from railweave.llm.texts import chunks, whole_texts
+from railweave.llm.texts import chunks, join_notes, whole_texts
 from railweave.operators.skew import Salting
 from railweave.session import shuffle_partitions
 from railweave.sources.workspace import cleans_up, store_and_release
@@ -56,7 +56,7 @@ def find_copies(
 def drop_copies(docs: DataFrame, keep_largest: bool = False) -> DataFrame:
     """One row of ``docs``, with all its columns, for each distinct text."""
     kept = find_copies(docs, keep_largest).where("doc_id = keep_id")
-    return docs.join(kept, docs.doc_id == kept.keep_id, "semi").dropDuplicates(["doc_id"])
+    return join_notes(docs, kept, "semi").dropDuplicates(["doc_id"])
 
 
 def _owners(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railweave.llm.text_features import describe
-from railweave.llm.texts import Texts, map_texts, whole_texts
+from railweave.llm.texts import Texts, join_notes, map_texts, whole_texts
 from railweave.sources.workspace import store
 
 PASS_SCORE = 0.3
@@ -111,7 +111,7 @@ def score_documents(
 def drop_poor(docs: DataFrame, ranker: Ranker, rejected_share: float | None = None) -> DataFrame:
     """The rows of ``docs``, with all their columns, that pass :func:`score_documents`."""
     passing = score_documents(docs, ranker, rejected_share).where("predicted = 1")
-    return docs.join(passing, docs.doc_id == passing.doc_id, "semi")
+    return join_notes(docs, passing, "semi")
 
 
 def _learn_from_pairs(features: np.ndarray, is_good: np.ndarray, seed: int) -> Ranker:

@@ -23,6 +23,16 @@ def whole_texts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return docs.select(F.col(key).cast("long"), text).where(F.isnotnull(key))
 
 
+def join_notes(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to at most one short row per ``doc_id``, whose other columns are appended.
+
+    The short rows grow with the corpus, so they are never broadcast. They are the hashed side of
+    each partition, which spares sorting the texts.
+    """
+    notes = notes.withColumn("doc_id", F.col("doc_id").cast("long")).hint("shuffle_hash")
+    return docs.join(notes, docs["doc_id"] == notes["doc_id"], how).drop(notes["doc_id"])
+
+
 @dataclass(frozen=True)
 class Words:
     """The byte spans that match :data:`WORD_PATTERN`; ``offsets`` divides them among the texts."""
@@ -112,7 +122,7 @@ def remove_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``removed`` (the maximal runs, in order) and ``kept`` (the
     remaining bytes) for each row of ``texts``.
     """
-    joined = texts.join(_spans_by(spans["doc_id", "start", "end"], "doc_id"), "doc_id", "left")
+    joined = join_notes(texts, _spans_by(spans["doc_id", "start", "end"], "doc_id"), "left")
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return map_texts(joined, _remove, schema)
 
