@@ -74,11 +74,11 @@ def _owners(
     def members(condition: str) -> DataFrame:
         return terminals.where(condition).selectExpr("explode(members) AS id", "owner", "n_rows")
 
-    n_unsettled_bytes = terminals.agg(F.sum(F.length("unsettled"))).first()[0]
-    if n_unsettled_bytes is None:
+    n_texts, n_bytes = terminals.agg(F.count("unsettled"), F.sum(F.length("unsettled"))).first()
+    if not n_texts:
         return members("true")
     unsettled = terminals.selectExpr("owner AS id", "n_rows", "unsettled AS text").dropna()
-    n_tasks = max(n_tasks, ceil(4 * n_unsettled_bytes / trie_bytes))
+    n_tasks = max(n_tasks, min(n_texts, ceil(4 * n_bytes / trie_bytes)))
     merged = _owners(unsettled, n_tasks, trie_bytes, hot_copies, depth + 1)
     waiting = members("unsettled IS NOT NULL").selectExpr("id", "owner AS deputy")
     settled = waiting.join(merged.withColumnRenamed("id", "deputy"), "deputy").drop("deputy")
