@@ -21,7 +21,7 @@ from railweave.llm import arrays
 from railweave.llm.metric_join import RegionLimits, as_fraction, connecting_links, linked_groups
 from railweave.llm.shingles import SHINGLE_WORDS, SIMILARITY, sets_of, shingle_sets
 from railweave.llm.tasks import Columns
-from railweave.llm.texts import Texts, map_texts, whole_texts
+from railweave.llm.texts import Texts, join_notes, map_texts, whole_texts
 from railweave.operators.skew import salted_join
 from railweave.sources.workspace import cleans_up, store, store_and_release
 
@@ -48,7 +48,7 @@ def find_near_copies(
     """
     texts, threshold = whole_texts(docs), as_fraction(similarity)
     placed = _starting_regions(texts, shingle_words, threshold)
-    members = texts.join(placed.dropna(), "doc_id")
+    members = join_notes(texts, placed.dropna())
     members = members.selectExpr("region", "doc_id AS id", "doc_id AS label", "text")
     sets = store_and_release(shingle_sets(members, shingle_words))
     labels = linked_groups(connecting_links(sets, threshold, limits))
@@ -64,7 +64,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """The row of ``docs``, with all its columns, that has the smallest id in each component."""
     kept = find_near_copies(docs, shingle_words, similarity).where("doc_id = component_id")
-    return docs.join(kept, docs.doc_id == kept.component_id, "semi").dropDuplicates(["doc_id"])
+    return join_notes(docs, kept, "semi").dropDuplicates(["doc_id"])
 
 
 @cleans_up
