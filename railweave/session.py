@@ -54,11 +54,9 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
 
 def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which leaves the caller's own untouched."""
-    session = spark.newSession()
-    initial = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if initial.get(name) != value:
-            session.conf.set(name, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, value)
     _homes[session] = home_session(spark)
     return session
 
