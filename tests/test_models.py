@@ -140,12 +140,19 @@ def test_feature_importance(spark, odd_tables):
     assert rows.importance.sum() == pytest.approx(1)
 
 
-def test_ridership_forest_learns_that_interchanges_are_busy(spark, tmp_path):
-    # Several towns, so that each size of interchange occurs among the training stations too.
-    routes = [[f"{s} {town}" for s in route] for town in range(8) for route in tangled_routes(town)]
+@pytest.mark.parametrize(
+    "routes",
+    [
+        tangled_routes(),
+        [[f"{s} {town}" for s in route] for town in range(8) for route in tangled_routes(town)],
+    ],
+    ids=["one town", "eight towns"],
+)
+def test_ridership_forest_learns_that_interchanges_are_busy(spark, tmp_path, routes):
     n_lines = Counter(station for route in routes for station in set(route))
     reports = [(name, START.date(), 1_000 * count, START) for name, count in n_lines.items()]
-    reports += [("hub 0", START.date(), -1, START), ("no such station", START.date(), 9, START)]
+    hub = max(n_lines, key=n_lines.get)
+    reports += [(hub, START.date(), -1, START), ("no such station", START.date(), 9, START)]
     source = write_tables(
         tmp_path,
         stops=with_dirt(stops_along(routes)),
