@@ -33,6 +33,21 @@ def rejected_stops(
     return stored.select("row_ord", "problems", "in_directed", "in_undirected", "in_multigraph")
 
 
+def combine_stop_exports(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """Combine the CSV stop lists of different tools into one typed register, dropping no row.
+
+    Writes ``combined_stops``, which other jobs take as input.
+    """
+    typed = cleaning.coerce_numeric(read_stops(spark, source))
+    combined = typed.select(
+        "row_ord",
+        *cleaning.STOP_FIELDS,
+        cleaning.is_complete(cleaning.MULTIGRAPH_RULES.required).alias("in_multigraph"),
+        cleaning.is_complete(cleaning.DIRECTED_RULES.required).alias("in_directed"),
+    )
+    return write_table(combined, output_folder(spark, out_dir), "combined_stops")
+
+
 def station_keys(spark: SparkSession, source: str) -> DataFrame:
     """Map every raw name to its display label and to the key that merges its spellings."""
     return stations.name_keys(read_stops(spark, source))
