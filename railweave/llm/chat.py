@@ -42,7 +42,7 @@ def rotate_perspectives(
     ``system`` is no participant, so a conversation in which nobody else speaks gives no row. A null
     speaker is called ``unknown``, and a null text is empty; no text is shortened. Turns without a
     number come last, equal numbers are ordered by speaker and a hash of the text, and a repeated
-    row is a repeated turn.
+    row is a repeated turn. Other columns are ignored, and no rows give none.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     turns = conversations.where("conv_id IS NOT NULL").select(

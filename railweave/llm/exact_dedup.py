@@ -41,7 +41,7 @@ def find_copies(
 
     Texts are equal if their bytes are; null equals empty, and any length is compared in full. The
     smallest id of a group stays, or the largest with ``keep_largest``. A repeated row counts
-    towards ``group_size`` and is listed once.
+    towards ``group_size`` and is listed once. Other columns are ignored, and no rows give none.
 
     A task's tries take about ``trie_bytes``. Texts with about ``hot_copies`` copies or more are
     spread over several tasks. Neither setting changes the result.

@@ -44,7 +44,7 @@ def find_near_copies(
     A document's set is the distinct runs of ``shingle_words`` words in its whole text, with A to Z
     in lower case; a shorter text is one shingle. Two documents link if the Jaccard similarity of
     their sets is ``similarity`` or more. Null, empty and blank texts link with nothing. A repeated
-    row is listed once.
+    row is listed once. Other columns are ignored, and no rows give none.
     """
     texts, threshold = whole_texts(docs), as_fraction(similarity)
     placed = _starting_regions(texts, shingle_words, threshold)

@@ -67,8 +67,9 @@ def pack_documents(
 
     A null or empty text is the separator alone, and a long one fills whole sequences first. Rows
     with the same ``doc_id`` are all packed, and told apart by ``occurrence``, from 0. Ties go to
-    the smallest document and sequence. ``tokenizer_path`` is a byte-level BPE file of the
-    ``tokenizers`` library on the submitting machine.
+    the smallest document and sequence. Other columns are ignored, and no rows give none.
+
+    ``tokenizer_path`` is a byte-level BPE file of the ``tokenizers`` library on this machine.
     """
     texts = whole_texts(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1

@@ -65,7 +65,7 @@ def remove_repeated_passages(
 
     Returns ``doc_id``, ``n_bytes``, the ``removed`` byte runs and the ``kept`` UTF-8 bytes of every
     row. Null and empty texts stay empty, long ones are read in full, and repeated rows get the
-    result that one of them would get.
+    result that one of them would get. Other columns are ignored, and no rows give none.
     """
     texts, banding = whole_texts(docs), banding or Banding.tuned(similarity)
     copies = _later_copies(texts, shingle_words, as_fraction(similarity), banding, limits)

@@ -89,6 +89,7 @@ def score_documents(
     Scores rise with strength, and reach ``pass_score`` at the ``rejected_share`` quantile of all
     rows. By default that is the share of poor documents which the ranker expects among them. Rows
     that tie at the quantile pass. Whole texts are scored, null as empty, and repeated rows alike.
+    Other columns are ignored, and no rows give none.
     """
 
     def rate(chunk: Texts) -> list:

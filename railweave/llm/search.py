@@ -51,6 +51,7 @@ def search(
     with the weight ``ln(1 + (N - df + 0.5) / (df + 0.5))``. Only documents that share a term are
     hits, so null and empty texts find nothing and are never found. Ties go to the smallest id. A
     repeated document counts and is found as often as it was indexed; a repeated query is run once.
+    Long texts count in full. Other columns are ignored, and no rows give none.
 
     A block of queries is broadcast, and has at most ``block_bytes`` of text plus one query.
     """

@@ -57,6 +57,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel, max_nodes: int = MAX_NODE
     Pre-tokens are the words between ASCII white space, each after :data:`WORD_START`, at any
     length. Of equally probable splits the one with fewest tokens counts. Null, empty and blank
     texts have no tokens, and repeated rows are repeated in the result.
+    Other columns are ignored, and no rows give none.
 
     Nothing is shuffled. A task starts a new trie at ``max_nodes``, which changes no result.
     """
