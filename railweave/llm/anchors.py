@@ -5,8 +5,6 @@ runs inside it (winnowing; Schleimer, Wilkerson and Aiken, 2003), so equal windo
 anchors wherever they stand. A piece is the bytes under consecutive windows with one anchor.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
@@ -55,22 +53,10 @@ def _find_anchors(data: np.ndarray, window: int, anchor_length: int) -> list[np.
     for start in range(0, len(data) - window + 1, _BLOCK_WINDOWS):
         block = data[start : start + _BLOCK_WINDOWS + window - 1]
         heads = arrays.eight_bytes(block)[: len(block) - n_first + 1] & arrays.LOW_BYTES[n_first]
-        hashes = _widen(arrays.mix(heads), n_first, anchor_length, _hash_pair)
-        anchors = _widen(hashes, 1, slack + 1, np.minimum)
+        hashes = arrays.widen(arrays.mix(heads), n_first, anchor_length, arrays.hash_pair)
+        anchors = arrays.widen(hashes, 1, slack + 1, np.minimum)
         is_new = np.append(last_anchor != anchors[0], anchors[1:] != anchors[:-1])
         changes, last_anchor = np.flatnonzero(is_new), anchors[-1]
         recurrences = np.flatnonzero(~is_new & (hashes[slack:] == anchors))
         found.append((start + changes, anchors[changes], start + recurrences))
     return [np.concatenate(column) for column in zip(*found)]
-
-
-def _widen(values: np.ndarray, width: int, wanted: int, combine: Callable) -> np.ndarray:
-    """From values of all runs of ``width`` positions to those of longer runs, by doubling."""
-    while width < wanted:
-        step = min(width, wanted - width)
-        values, width = combine(values[:-step], values[step:]), width + step
-    return values
-
-
-def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left ^ (left >> 32)) * arrays.GOLDEN + right

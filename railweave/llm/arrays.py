@@ -4,6 +4,8 @@ A ragged array is a flat array of values with ``offsets``: row ``i`` is
 ``values[offsets[i]:offsets[i + 1]]``, as in Arrow.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -51,6 +53,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def widen(values: np.ndarray, width: int, wanted: int, combine: Callable) -> np.ndarray:
+    """From values of all runs of ``width`` positions to those of longer runs, by doubling."""
+    while width < wanted:
+        step = min(width, wanted - width)
+        values, width = combine(values[:-step], values[step:]), width + step
+    return values
+
+
+def hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Combine two well-mixed hashes, minding their order."""
+    return (left ^ (left >> 32)) * GOLDEN + right
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """At each position, the next eight bytes as one little-endian integer; zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

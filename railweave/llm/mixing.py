@@ -29,7 +29,7 @@ def measure_documents(docs: DataFrame, quality: Column | None = None) -> DataFra
     """Store each row's ``doc_id``, ``source``, ``size`` in words and ``quality``.
 
     ``quality`` is any expression over ``docs``; by default it falls from 1 with the runs of
-    capitals and symbols per word. Null, empty and blank texts have size 0, and long ones are counted
+    capitals and symbols per word. Null, empty and blank texts have size 0, and long ones count
     in full. Other columns are ignored, and no rows give none.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -4,6 +4,9 @@ Paragraphs with the same words are one wording, known by a 64-bit digest. Wordin
 band of min-hashes collide. Each is verified, by exact Jaccard similarity, against the first of its
 bucket, which connects nearly all of them without listing pairs. Buckets in which some wording
 failed are then joined exactly, so no link between colliding paragraphs is lost.
+
+A passage pasted into the middle of a paragraph may leave that paragraph unlike any other. Such
+passages are found in addition, by :mod:`railweave.llm.quotations`.
 """
 
 from dataclasses import dataclass
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from railweave.llm import arrays
 from railweave.llm.metric_join import RegionLimits, as_fraction, connecting_links, linked_groups
+from railweave.llm.quotations import quoted_spans
 from railweave.llm.shingles import SHINGLE_WORDS, SIMILARITY, shingle_hashes, shingle_sets
 from railweave.llm.tasks import Columns
 from railweave.llm.texts import Texts, excerpts, map_texts, remove_spans, whole_texts
@@ -55,13 +59,15 @@ def remove_repeated_passages(
     min_passage_words: int = MIN_PASSAGE_WORDS,
     banding: Banding | None = None,
     limits: RegionLimits = RegionLimits(),
+    inside_paragraphs: bool = True,
 ) -> DataFrame:
     """Remove the passages whose paragraphs all have an earlier copy or near copy.
 
     A paragraph is a line with words. Two link if the Jaccard similarity of their shingles, with A
     to Z in lower case, is ``similarity`` or more. In each component the first paragraph stays, by
     ``doc_id`` and position. The others go, with the white space after them, wherever they make up
-    ``min_passage_words`` words in a row; a lone heading or stock phrase is left alone.
+    ``min_passage_words`` words in a row; a lone heading or stock phrase is left alone. With
+    ``inside_paragraphs``, so do passages of that length that quote an earlier document exactly.
 
     Returns ``doc_id``, ``n_bytes``, the ``removed`` byte runs and the ``kept`` UTF-8 bytes of every
     row. Null and empty texts stay empty, long ones are read in full, and repeated rows get the
@@ -69,12 +75,16 @@ def remove_repeated_passages(
     """
     texts, banding = whole_texts(docs), banding or Banding.tuned(similarity)
     copies = _later_copies(texts, shingle_words, as_fraction(similarity), banding, limits)
+    copies = copies.repartition("doc_id").distinct()
     in_order = Window.partitionBy("doc_id").orderBy("number")
     runs = copies.withColumn("run", F.col("number") - F.row_number().over(in_order))
     passages = runs.groupBy("doc_id", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words")
     )
-    return remove_spans(texts, passages.where(F.col("n_words") >= min_passage_words))
+    spans = passages.where(F.col("n_words") >= min_passage_words).select("doc_id", "start", "end")
+    if inside_paragraphs:
+        spans = spans.union(quoted_spans(texts, min_passage_words))
+    return remove_spans(texts, spans)
 
 
 @cleans_up
@@ -96,7 +106,7 @@ def _later_copies(
     origins = origins.selectExpr("id", "coalesce(origin, first) AS origin")
     traced = salted_join(paragraphs, origins, "id")
     later = traced.where("origin.doc_id <> doc_id OR origin.start <> start")
-    return later.select("doc_id", "number", "start", "end", "n_words").distinct()
+    return store_and_release(later.select("doc_id", "number", "start", "end", "n_words"))
 
 
 def _collisions(signed: DataFrame) -> DataFrame:

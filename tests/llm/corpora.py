@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "One",
     "oNE ",
     "two words",
-    "Été été   x  \U0001f689　\n\nit's",
+    "Été été\u00a0  x\u2003 \U0001f689\u3000\n\nit's",
     "nul\0 nul\0\0 nul \x1c",
 ]
 # Names that operators use for their own columns, which input columns must not disturb.

@@ -27,7 +27,8 @@ def views_of(rendered):
 
 
 def test_each_participant_is_the_assistant_once(spark, capsys):
-    said = [("system", "Be kind"), ("ann", "Hi \U0001f689"), ("bo b", "Yes"), ("cy", "?"), ("ann", "No")]
+    said = [("system", "Be kind"), ("ann", "Hi \U0001f689"), ("bo b", "Yes")]
+    said += [("cy", "?"), ("ann", "No")]
     rows = [(1, turn, *words) for turn, words in enumerate(said)]
     rendered = rotate_perspectives(conversations(spark, rows[::-1]), template=BRIEF)
     assert views_of(rendered) == {
@@ -61,7 +62,8 @@ def test_odd_rows(spark):
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, small_thresholds):
     rows = [(1, n // 4, "abc"[n % 3], f"turn {n}") for n in range(150)]
-    turns = conversations(spark, [*rows, *[rows[7]] * 20, (1, 99, "late", "bye"), (2, 0, "a", "hi")])
+    rows += [*[rows[7]] * 20, (1, 99, "late", "bye"), (2, 0, "a", "hi")]
+    turns = conversations(spark, rows)
     in_parts = rotate_perspectives(turns, turns_per_part=8)
     assert views_of(in_parts) == views_of(rotate_perspectives(turns, turns_per_part=1_000))
     late = in_parts.where("perspective = 'late'").select("part", "n_turns")

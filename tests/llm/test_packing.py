@@ -16,7 +16,8 @@ from railweave.llm.packing import PackingRules, assign_pieces, pack_documents
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, as_texts, documents, junk, prose
 
-AWKWARD = [*"aZ9 \n\t\r.,!'-\0\x1c\x85\xa0\xe9 ᠎  　\U0001f689", "'s", "  "]
+AWKWARD = [*"aZ9 \n\t\r.,!'-\0\x1c\x85\xa0\xe9\u1680\u180e\u2003\u205f\u3000\U0001f689"]
+AWKWARD += ["'s", "  "]
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +74,8 @@ def test_sequences_are_nearly_full_and_more_even_in_cost_than_in_arrival_order()
 
 @pytest.mark.parametrize("pool_bytes", [2**22, 8_000])
 def test_every_id_lies_in_exactly_one_piece(spark, tokenizer, pool_bytes):
-    texts = [*ODD_TEXTS, prose(1, 20_000), *map(junk, range(9)), *[prose(n, 4 * n) for n in range(90)]]
+    texts = [*ODD_TEXTS, prose(1, 20_000), *map(junk, range(9))]
+    texts += [prose(n, 4 * n) for n in range(90)]
     rows = [*enumerate(texts), *[(50, texts[50])] * 60]
     docs = documents(spark, rows)
     packed = pack_documents(docs, tokenizer_file(BPE_FILE), pool_bytes=pool_bytes)

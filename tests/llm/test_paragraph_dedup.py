@@ -20,7 +20,8 @@ def without_passages(rows):
     first = components(sets, 0.8)
     for doc_id, _ in rows:
         is_removed = [False] * len(texts[doc_id])
-        is_copy = {line: first[doc_id, line.start()] < (doc_id, line.start()) for line in lines[doc_id]}
+        places = {line: (doc_id, line.start()) for line in lines[doc_id]}
+        is_copy = {line: first[place] < place for line, place in places.items()}
         for goes, run in groupby(lines[doc_id], is_copy.get):
             run = list(run)
             start, end = run[0].start(), run[-1].end()
@@ -33,7 +34,7 @@ def test_tuned_bands_reach_their_recall_at_the_threshold():
     banding = Banding.tuned(0.8)
     assert banding.recall(0.8) >= 0.995 > Banding(banding.n_bands - 1, banding.n_rows).recall(0.8)
     # 45 shingles each, 40 of them shared: a similarity of exactly 0.8.
-    texts = [" ".join(f"{n}w{i + shift}" for i in range(49)) for n in range(2_000) for shift in (0, 5)]
+    texts = [" ".join(f"{n}w{i + by}" for i in range(49)) for n in range(2_000) for by in (0, 5)]
     bands = paragraph_dedup._sign_paragraphs(5, banding, as_texts(texts))[-1].to_pylist()
     n_found = sum(bool({*one} & {*other}) for one, other in zip(bands[::2], bands[1::2]))
     assert n_found >= 0.99 * 2_000
@@ -53,12 +54,23 @@ def test_later_passages_go_and_short_phrases_stay(spark):
     rows = [*enumerate(texts), (9, texts[9])]
     expected = list(without_passages(rows))
     assert [len(removed) for _, _, removed, _ in expected[8:]] == [0, 1, 1, 1, 1]
-    assert_same_rows(remove_repeated_passages(documents(spark, rows)), expected)
+    found = remove_repeated_passages(documents(spark, rows), inside_paragraphs=False)
+    assert_same_rows(found, expected)
 
 
 def test_crowded_buckets_lose_no_link(spark):
     rows = [(n, f"{prose(100 + n, 20)}\n{edited(prose(1), n % 5, n)}") for n in range(90)]
-    found = remove_repeated_passages(
-        documents(spark, rows), banding=Banding(12, 1), limits=RegionLimits(48)
-    )
+    options = dict(banding=Banding(12, 1), limits=RegionLimits(48), inside_paragraphs=False)
+    found = remove_repeated_passages(documents(spark, rows), **options)
     assert_same_rows(found, without_passages(rows))
+
+
+def test_a_passage_inside_a_paragraph_goes_and_a_shorter_one_stays(spark):
+    quoted, brief = prose(1, 60), prose(2, 49)
+    rows = [(n, f"{prose(n)} {n} {quoted} {n}> {brief} {n}! {prose(7 * n)}") for n in range(10, 30)]
+    found = remove_repeated_passages(documents(spark, [*enumerate(ODD_TEXTS), *rows])).collect()
+    assert sorted(row.doc_id for row in found if row.removed) == list(range(11, 30))
+    for row in filter(lambda row: row.removed, found):
+        [(start, end)] = row.removed
+        gone = dict(rows)[row.doc_id].encode()[start:end].decode()
+        assert gone in quoted and len(gone.split()) >= 50 and brief.encode() in row.kept

@@ -12,7 +12,8 @@ from railweave.llm.search import search
 from railweave.llm.wand import WEIGHT_SCALE, ShardSearcher, TopK
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
-TEXTS = [*ODD_TEXTS, *[prose(n % 380, 5 + n % 380 % 70) for n in range(400)], prose(7, 30_000) + " z"]
+TEXTS = [*ODD_TEXTS, *[prose(n % 380, 5 + n % 380 % 70) for n in range(400)]]
+TEXTS += [f"{prose(7, 30_000)} z"]
 ROWS = [*enumerate(TEXTS), (30, TEXTS[30]), *[(1000 - n, "tied words") for n in range(12)]]
 
 
@@ -38,8 +39,9 @@ def best_hits(query, k):
 def test_hits_equal_those_of_exhaustive_scoring(spark, shard_bytes, block_bytes):
     asked = [*ODD_TEXTS, *TEXTS[20:32], "TIED!", "z", "ka ka lo", "unheard", TEXTS[-1]]
     queries = documents(spark, [*enumerate(asked), (3, asked[3])])
+    queries = queries.withColumnRenamed("doc_id", "query_id")
     index = InvertedIndex.of(documents(spark, ROWS), shard_bytes)
-    found = search(index, queries.withColumnRenamed("doc_id", "query_id"), 7, block_bytes=block_bytes)
+    found = search(index, queries, 7, block_bytes=block_bytes)
     assert sorted(map(tuple, found.collect())) == [
         (query_id, rank, *hit)
         for query_id, query in enumerate(asked)

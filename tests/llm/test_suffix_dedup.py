@@ -81,4 +81,5 @@ def test_repeats_of_400_bytes_are_removed(spark):
 def test_a_frequent_phrase_changes_no_result(spark, sharding):
     phrase = "a phrase that stands in every text"
     rows = [(n, f"{prose(n, 3)} {phrase} {prose(n % 25, 2)} {prose(n, 4)}") for n in range(60)]
-    assert_same_rows(remove_repeats(documents(spark, rows), 40, sharding), without_repeats(rows, 40))
+    found = remove_repeats(documents(spark, rows), 40, sharding)
+    assert_same_rows(found, without_repeats(rows, 40))
