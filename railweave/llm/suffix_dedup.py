@@ -7,7 +7,8 @@ of neighbours show the repeats. Where an anchor's pieces run over several shards
 looked up by binary search in the earlier ones.
 
 An anchor inside a very frequent phrase has too many pieces for one task. Those are treated as texts
-and cut again with a longer anchor, until at last the anchor is the whole window.
+and cut again with a longer anchor, until at last the anchor is the whole window. Joins by anchor
+have stored tables on both sides, which lets adaptive execution split their hot keys.
 """
 
 from collections.abc import Iterator
@@ -15,14 +16,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railweave.llm import arrays, suffix_array
 from railweave.llm.anchors import PIECE_COLUMNS, cut_pieces
 from railweave.llm.tasks import Batches, Columns, map_batches
 from railweave.llm.texts import Texts, chunks, excerpts, map_texts, remove_spans, whole_texts
-from railweave.operators.skew import salted_join
 from railweave.sources.workspace import cleans_up, store, store_and_release
 
 MIN_LENGTH = 400
@@ -75,20 +75,31 @@ def _repeated_spans(texts: DataFrame, window: int, slack: int, sharding: Shardin
         copied = shared.where(is_crowded).where("n_copies > 1")
         found = found.union(deeper.select("id.*", "start", "end"))
         found = found.union(copied.selectExpr(*_PIECE, "0", "length(text)"))
-    occurrences = salted_join(pieces, store_and_release(found), _PIECE)
-    return occurrences.selectExpr("id", "start + first AS start", "start + last AS end")
+    occurrences = pieces.join(store_and_release(found), _PIECE)
+    return _merge(occurrences.selectExpr("id", "start + first AS start", "start + last AS end"))
 
 
 def _with_shared_anchors(pieces: DataFrame) -> DataFrame:
     """One place and ``n_copies`` of each piece that may hold a repeat; ``n_pieces`` per anchor."""
-    anchors = pieces.groupBy("anchor").agg(F.expr("count(*) > 1 OR bool_or(recurs) AS is_shared"))
-    suspects = salted_join(pieces, anchors.where("is_shared"), "anchor", "semi")
-    distinct = suspects.groupBy(*_PIECE).agg(
-        F.count("*").alias("n_copies"), F.min(F.struct("id", "start", "end")).alias("place")
+    distinct = pieces.groupBy(*_PIECE).agg(
+        F.count("*").alias("n_copies"),
+        F.min(F.struct("id", "start", "end", "recurs")).alias("place"),
     )
     distinct = store_and_release(distinct.select(*_PIECE, "n_copies", "place.*"))
-    rivals = distinct.groupBy("anchor").agg(F.count("*").alias("n_pieces"))
-    return salted_join(distinct, rivals, "anchor")
+    anchors = distinct.groupBy("anchor").agg(
+        F.count("*").alias("n_pieces"), F.expr("sum(n_copies) > 1 OR bool_or(recurs) AS is_shared")
+    )
+    shared = store_and_release(anchors.where("is_shared").drop("is_shared"))
+    return distinct.drop("recurs").join(shared, "anchor")
+
+
+def _merge(spans: DataFrame) -> DataFrame:
+    """Unite the spans of each ``id`` that overlap or touch."""
+    in_order = Window.partitionBy("id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = spans.withColumn("follows_gap", F.col("start") > reached)
+    runs = gaps.withColumn("run", F.count_if("follows_gap").over(in_order)).groupBy("id", "run")
+    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
 def _search_shards(window: int, shard_bytes: int, batches: Batches) -> Iterator[Columns]:
