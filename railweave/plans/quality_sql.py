@@ -13,6 +13,7 @@ from railweave.plans.network_sql import (
     squeezed,
     typed,
 )
+from railweave.plans.register_sql import COERCE_NUMERIC, STATION_KEYS
 
 
 def _profile(field: str) -> str:
@@ -106,3 +107,31 @@ SELECT row_ord,
        coalesce(lat_a + t * (lat_b - lat_a), lat_a, lat_b) AS lat,
        coalesce(lon_a + t * (lon_b - lon_a), lon_a, lon_b) AS lon
 FROM flanked"""
+
+CORRECTED_REGISTER = f"""
+WITH RECURSIVE named AS MATERIALIZED (
+    SELECT * EXCLUDE (n_rows) FROM ({COERCE_NUMERIC}) JOIN ({STATION_KEYS}) USING (station_name)
+    WHERE line_name <> '' AND dist_km IS NOT NULL
+), merges AS MATERIALIZED (
+    SELECT station_key AS a, main_key AS b FROM ({SPLIT_STATION_GROUPS})
+    UNION
+    SELECT key_a, key_b FROM ({SIMILAR_STATION_NAMES})
+    WHERE regexp_replace(key_a, '[^0-9]', '', 'g') = regexp_replace(key_b, '[^0-9]', '', 'g')
+), uses AS (
+    SELECT station_key AS other, count(*) AS n, arg_min(label, row_ord) AS label
+    FROM named GROUP BY ALL
+), reached(station_key, other) AS (
+    SELECT other, other FROM uses
+    UNION
+    SELECT station_key, b FROM reached JOIN (FROM merges UNION SELECT b, a FROM merges) ON other = a
+), mains AS (
+    SELECT station_key, other AS main_key, label AS main_name FROM reached JOIN uses USING (other)
+    QUALIFY row_number() OVER (PARTITION BY station_key ORDER BY n DESC, other) = 1
+)
+SELECT row_ord, stop_no, main_name AS station_name, dist_km, line_name, opened, layout,
+       if(fix.method IS NULL, named.lat, fix.lat) AS lat,
+       if(fix.method IS NULL, named.lon, fix.lon) AS lon,
+       main_key AS station_key, coalesce(fix.method, 'given') AS method,
+       count(*) OVER (PARTITION BY main_key, line_name, dist_km) AS n_rows
+FROM named JOIN mains USING (station_key) LEFT JOIN ({REPAIR_COORDINATES}) fix USING (row_ord)
+QUALIFY row_ord = min(row_ord) OVER (PARTITION BY main_key, line_name, dist_km)"""
