@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from math import inf, log
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
@@ -19,8 +21,7 @@ from railweave.llm.tasks import Batches, Columns, map_batches
 from railweave.llm.texts import chunks, whole_texts
 
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
-MAX_NODES = 600_000
-_CHUNK_BYTES = 2**21
+MAX_NODES = 20_000
 _FALLBACK_PENALTY = 10.0
 # An odd number above all code points, so that the keys of edges spread over a hash table.
 _EDGES_PER_NODE = 1_114_117
@@ -65,20 +66,32 @@ def count_tokens(docs: DataFrame, model: UnigramModel, max_nodes: int = MAX_NODE
 
     def count(batches: Batches) -> Iterator[Columns]:
         trie = ScoredTrie(shared_model.value, max_nodes)
-        for texts in chunks(batches, _CHUNK_BYTES):
-            words = texts.words()
-            coded = arrays.span_array(texts.data, words.starts, words.ends).dictionary_encode()
-            distinct = (word.decode(errors="replace") for word in coded.dictionary.to_pylist())
-            terminals = np.fromiter(map(trie.insert, distinct), (float, 2), len(coded.dictionary))
-            n_words = np.diff(words.offsets)
-            doc, word = arrays.row_numbers(n_words), coded.indices.to_numpy()
+        for batch in batches:
+            n_words, words = _split(batch)
+            # In sorted order a prefix is done with before the trie is started anew.
+            in_order = pc.sort_indices(words.dictionary).to_numpy()
+            distinct = words.dictionary.take(in_order).to_numpy(zero_copy_only=False)
+            inserted = (trie.insert(word.decode(errors="replace")) for word in distinct)
+            terminals = np.empty((len(distinct), 2))
+            terminals[in_order] = np.fromiter(inserted, (float, 2), len(distinct))
+            doc, word = arrays.row_numbers(n_words), words.indices.to_numpy()
             totals = [np.bincount(doc, figure[word], len(n_words)) for figure in terminals.T]
-            yield [texts.rows["doc_id"], n_words, *totals]
+            yield [batch["doc_id"], n_words, *totals]
 
     schema = "doc_id long, n_words long, n_tokens long, log_probability double"
     return map_batches(whole_texts(docs), count, schema)
 
 
+def _split(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The number of words in each text, and all words as codes for the distinct ones."""
+    n_words, coded = [], []
+    for texts in chunks([batch]):
+        words = texts.words()
+        n_words.append(np.diff(words.offsets))
+        coded.append(arrays.span_array(texts.data, words.starts, words.ends).dictionary_encode())
+    return np.concatenate(n_words), pa.chunked_array(coded).unify_dictionaries().combine_chunks()
+
+
 class ScoredTrie:
     """A trie of pre-tokens whose nodes hold the best score and token count of their prefix."""
 
