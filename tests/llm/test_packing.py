@@ -36,7 +36,7 @@ def encode_each(encoder, texts):
 
 
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join), min_size=1))
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 def test_fragments_give_the_ids_of_whole_texts(tokenizer, encoder, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert encode_each(encoder, texts) == expected
