@@ -39,7 +39,7 @@ def test_whole_runs_take_any_order_of_columns(spark, source):
     ):
         assert {row.station_key for row in result.collect()} == STATIONS
     figures = {row.label: row.value for row in dashboard.dashboard_tables(spark, source).collect()}
-    assert (figures["links"], figures["min_lat"]) == (2, pytest.approx(28.48))
+    assert (figures["links"], figures["min_lat"]) == (3, pytest.approx(28.48))
 
 
 def test_the_multigraph_needs_three_columns(spark, tmp_path, caplog):
