@@ -62,7 +62,7 @@ class VersionedTable:
         wanted = wanted.select(*self._lookup_keys).distinct()
         slots = wanted.select(F.xxhash64(*self._lookup_keys)).take(MAX_SKIPPING_KEYS + 1)
         # Unlike a list of values, alternatives are checked one by one against page statistics.
-        may_match = " OR ".join(["false", *(f"_slot = {slot}L" for (slot,) in slots)])
+        may_match = " OR ".join(["_slot IS NULL", *(f"_slot = {slot}L" for (slot,) in slots)])
         rows = self._read(as_of, F.expr(may_match if len(slots) <= MAX_SKIPPING_KEYS else "true"))
         return rows.join(wanted, self._lookup_keys, "left_semi").select(*self._schema.names)
 

@@ -42,6 +42,8 @@ class LiveGraph:
         self.degrees = table("degrees", ["station_key"], _DEGREE_SCHEMA)
         if self.degrees.latest_version() is None:
             self._start(base)
+        elif self.hops.latest_version() is None:
+            raise FileNotFoundError(f"{folder} has degrees but no hops; start in a new folder")
 
     @cleans_up
     def apply_batch(self, updates: DataFrame, batch_id: int) -> None:
