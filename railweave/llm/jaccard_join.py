@@ -18,11 +18,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railweave.llm import arrays
-from railweave.llm.metric_join import RegionLimits, as_fraction, connecting_links, linked_groups
+from railweave.llm.metric_join import (
+    RegionLimits,
+    as_fraction,
+    connecting_links,
+    linked_groups,
+    similar_pairs,
+)
 from railweave.llm.shingles import SHINGLE_WORDS, SIMILARITY, sets_of, shingle_sets
 from railweave.llm.tasks import Columns
 from railweave.llm.texts import Texts, join_notes, map_texts, whole_texts
-from railweave.operators.skew import salted_join
+from railweave.operators.skew import join_ends, salted_join
 from railweave.sources.workspace import cleans_up, store, store_and_release
 
 # The largest set size of each class; all sets of a class use the same buckets.
@@ -48,9 +54,7 @@ def find_near_copies(
     """
     texts, threshold = whole_texts(docs), as_fraction(similarity)
     placed = _starting_regions(texts, shingle_words, threshold)
-    members = join_notes(texts, placed.dropna())
-    members = members.selectExpr("region", "doc_id AS id", "doc_id AS label", "text")
-    sets = store_and_release(shingle_sets(members, shingle_words))
+    sets = _placed_sets(texts, placed, shingle_words)
     labels = linked_groups(connecting_links(sets, threshold, limits))
     smallest = labels.groupBy("label").agg(F.min("id").alias("smallest"))
     components = salted_join(labels, smallest, "label").withColumnRenamed("id", "doc_id")
@@ -67,6 +71,51 @@ def drop_near_copies(
     return join_notes(docs, kept, "semi").dropDuplicates(["doc_id"])
 
 
+@cleans_up
+def join_similar(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    similarity: float = SIMILARITY,
+    limits: RegionLimits = RegionLimits(),
+) -> tuple[DataFrame, DataFrame]:
+    """All links behind :func:`find_near_copies`, under the same rules, as classes and their pairs.
+
+    The first table gives each ``doc_id`` its ``n_shingles`` and ``class_id``, the smallest id with
+    the same set; a text without words is a class of its own. The second has ``src``, ``dst`` and
+    ``similarity`` for every two classes that link. Copies therefore add no pairs, but the pairs
+    of a group of different, similar texts grow with the square of its size.
+    """
+    texts, threshold = whole_texts(docs), as_fraction(similarity)
+    placed = _starting_regions(texts, shingle_words, threshold)
+    sets = _placed_sets(texts, placed, shingle_words)
+    digest = "array(xxhash64(0, shingles), xxhash64(1, shingles)) AS digest"
+    digests = store(sets.selectExpr("id AS doc_id", digest).distinct())
+    firsts = store(digests.groupBy("digest").agg(F.min("doc_id").alias("class_id")))
+    classes = placed.join(salted_join(digests, firsts, "digest"), "doc_id", "left").selectExpr(
+        "doc_id", "n_shingles", "coalesce(class_id, doc_id) AS class_id"
+    )
+    distinct = sets.join(firsts.selectExpr("class_id AS id"), "id", "semi").dropDuplicates(["id"])
+    return classes, similar_pairs(store_and_release(distinct), threshold, limits)
+
+
+def count_links(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add to the ``classes`` of :func:`join_similar` each document's ``n_links`` to others."""
+    sizes = store(classes.groupBy("class_id").agg(F.count("*").alias("size")))
+    within = sizes.selectExpr("class_id", "size - 1 AS n_links")
+    across = join_ends(pairs, sizes, "class_id").selectExpr(
+        "stack(2, src, dst_size, dst, src_size) AS (class_id, n_links)"
+    )
+    totals = within.union(across).groupBy("class_id").agg(F.sum("n_links").alias("n_links"))
+    return salted_join(classes, totals, "class_id").select(*classes.columns, "n_links")
+
+
+def _placed_sets(texts: DataFrame, placed: DataFrame, width: int) -> DataFrame:
+    """Store the shingles of the documents that have a region, ready for the metric join."""
+    members = join_notes(texts, placed.dropna())
+    members = members.selectExpr("region", "doc_id AS id", "doc_id AS label", "text")
+    return store_and_release(shingle_sets(members, width))
+
+
 @cleans_up
 def _starting_regions(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles`` and its ``region``, which is null if it has no link."""

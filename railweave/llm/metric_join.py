@@ -6,10 +6,10 @@ and to those in whose window it lies. See :mod:`railweave.llm.voronoi`.
 
 Pivots cannot divide one dense cluster, but they link nearly all of it. Such a region is cut into
 blocks, and only the blocks of sets that are still unconnected meet the others. A large group of
-near copies therefore takes linear work, and its pairs are never listed.
+near copies is therefore connected with linear work; only :func:`similar_pairs` lists its pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
@@ -32,6 +32,7 @@ _STALLED_SHARE = 0.75
 # Groups of copies are stars rather than paths.
 _CONTRACTION_RADIUS = 3
 _SETS = ["id", "label", "shingles"]
+_PAIRS = "src long, dst long, similarity double"
 _DIVIDED = (
     "region long, id long, label long, shingles array<long>, parent_load double, linked array<long>"
 )
@@ -66,6 +67,38 @@ def connecting_links(
     ``sets`` is a stored table of ``region``, ``id``, ``label`` and non-empty ``shingles``. The
     label is the set's own id, or that of a set it is already known to be connected with.
     """
+    regions, links = _small_regions(sets, threshold, limits, merges_labels=True)
+    links.append(map_batches(regions, partial(_connect_regions, threshold), "src long, dst long"))
+    return store_and_release(reduce(DataFrame.union, links).where("src <> dst").distinct())
+
+
+def similar_pairs(
+    sets: DataFrame, threshold: Fraction, limits: RegionLimits = RegionLimits()
+) -> DataFrame:
+    """Every similar pair of each region once, as ``src`` below ``dst``, with its ``similarity``.
+
+    ``sets`` is a stored table of ``region``, a unique ``id`` and non-empty ``shingles``.
+    """
+    apart = sets.withColumn("label", F.col("id"))
+    regions, _ = _small_regions(apart, threshold, limits, merges_labels=False)
+    pairs = map_batches(regions, partial(_list_pairs, threshold), _PAIRS)
+    return store_and_release(pairs.distinct())
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Each ``id`` at an end of ``links``, with a ``label`` shared by all it is connected to."""
+    return connected_labels(Graph.of_edges(links), _CONTRACTION_RADIUS)
+
+
+def _small_regions(
+    sets: DataFrame, threshold: Fraction, limits: RegionLimits, merges_labels: bool
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Divide regions until each fits a task, and deal them to the tasks in sorted runs.
+
+    With ``merges_labels``, sets take the labels of the pivots they link with, and need not meet
+    one another. Those links are returned too.
+    """
+    assign = partial(_assign_regions, threshold, merges_labels)
     sets = sets.select("region", *_SETS, F.lit(float("inf")).alias("parent_load"))
     links, tasks = [], []
     for depth in count():
@@ -84,20 +117,14 @@ def connecting_links(
             tasks.append(_pair_blocks(store(sized.where("is_open AND has_stalled")), limits))
         if large.where("is_open AND NOT has_stalled").isEmpty():
             break
-        sets = _divide(store(sized.where("is_open AND NOT has_stalled")), threshold, limits, depth)
+        sets = _divide(store(sized.where("is_open AND NOT has_stalled")), assign, limits, depth)
         links.append(sets.selectExpr("id AS src", "explode(linked) AS dst"))
 
     dealt = reduce(DataFrame.union, tasks).repartition("region").sortWithinPartitions("region")
-    links.append(map_batches(dealt, partial(_join_regions, threshold), "src long, dst long"))
-    return store_and_release(reduce(DataFrame.union, links).where("src <> dst").distinct())
-
-
-def linked_groups(links: DataFrame) -> DataFrame:
-    """Each ``id`` at an end of ``links``, with a ``label`` shared by all it is connected to."""
-    return connected_labels(Graph.of_edges(links), _CONTRACTION_RADIUS)
+    return dealt, links
 
 
-def _divide(sets: DataFrame, threshold: Fraction, limits: RegionLimits, depth: int) -> DataFrame:
+def _divide(sets: DataFrame, assign: Callable, limits: RegionLimits, depth: int) -> DataFrame:
     """Deal the sets of large regions to tasks, each with a copy of its region's pivots."""
     ticket = f"xxhash64(id, {depth})"
     drawn = sets.groupBy("region", "load", F.expr(f"pmod({ticket}, {limits.n_pivots})"))
@@ -109,10 +136,12 @@ def _divide(sets: DataFrame, threshold: Fraction, limits: RegionLimits, depth: i
     )
     dealt = members.union(pivots).withColumn("task", F.xxhash64("region", "task"))
     dealt = dealt.repartition("task").sortWithinPartitions("task", "id")
-    return store_and_release(map_batches(dealt, partial(_assign_regions, threshold), _DIVIDED))
+    return store_and_release(map_batches(dealt, assign, _DIVIDED))
 
 
-def _assign_regions(threshold: Fraction, batches: Batches) -> Iterator[Columns]:
+def _assign_regions(
+    threshold: Fraction, merges_labels: bool, batches: Batches
+) -> Iterator[Columns]:
     for rows in groups(batches, "task"):
         is_pivot = rows["is_pivot"].to_numpy(zero_copy_only=False)
         pivots, members = np.flatnonzero(is_pivot), np.flatnonzero(~is_pivot)
@@ -123,7 +152,7 @@ def _assign_regions(threshold: Fraction, batches: Batches) -> Iterator[Columns]:
         merge_labels(pivot_labels, np.arange(len(pivots)), pivots_linked)
 
         is_linked, distances = space.compare(pivots, members)
-        linked = [np.unique(pivot_labels[column]) for column in is_linked.T]
+        linked = [np.unique(pivot_labels[column]) for column in is_linked.T & merges_labels]
         labels[members] = [min(own, default=old) for own, old in zip(linked, labels[members])]
         region, member = np.nonzero(space.regions(among_pivots, distances))
         placed = rows.take(members[member])
@@ -157,7 +186,14 @@ def _pair_blocks(sets: DataFrame, limits: RegionLimits) -> DataFrame:
     return paired.selectExpr(region, *_SETS)
 
 
-def _join_regions(threshold: Fraction, batches: Batches) -> Iterator[Columns]:
+def _connect_regions(threshold: Fraction, batches: Batches) -> Iterator[Columns]:
     for rows in groups(batches, "region"):
         space = JaccardSpace(rows["shingles"], threshold)
         yield [rows["id"], space.connect(rows["label"].to_numpy())]
+
+
+def _list_pairs(threshold: Fraction, batches: Batches) -> Iterator[Columns]:
+    for rows in groups(batches, "region"):
+        space, ids = JaccardSpace(rows["shingles"], threshold), rows["id"].to_numpy()
+        one, other, similarity = map(np.concatenate, zip(*space.pairs()))
+        yield [np.minimum(ids[one], ids[other]), np.maximum(ids[one], ids[other]), similarity]

@@ -9,6 +9,7 @@ Unrelated texts are all about equally far from every pivot, and would lie in all
 from all pivots form a region of their own instead, whose window is only ``reach`` wide.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -66,7 +67,6 @@ class JaccardSpace:
         """Merge the ``labels`` of all linked sets into their smallest, by joining recursively.
 
         Sets with one label are known to be connected, so a region is done when it has no other.
-        Pivots have been compared with their whole region, and take no further part in it.
         """
         labels, pending = labels.copy(), [np.arange(len(labels))]
         while pending:
@@ -77,13 +77,30 @@ class JaccardSpace:
             chosen = np.flatnonzero(labels[members] != found[counts.argmax()])[:_PIVOTS_PER_STEP]
             is_linked, distances = self.compare(members[chosen], members)
             merge_labels(labels, members, is_linked)
-            others = np.delete(members, chosen)
-            regions = self.regions(distances[:, chosen], np.delete(distances, chosen, axis=1))
-            saves_work = np.square(regions.sum(axis=1)).sum() < len(others) ** 2
-            parts = [others[region] for region in regions] if saves_work else [others]
-            pending += [part for part in parts if len(part) > 1]
+            pending += self._parts(members, chosen, distances)
         return labels
 
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The two sets and the similarity of all links; one inside a window may come again."""
+        pending = [np.arange(len(self._sizes))]
+        while pending:
+            members = pending.pop()
+            chosen = np.arange(min(len(members), _PIVOTS_PER_STEP))
+            is_linked, distances = self.compare(members[chosen], members)
+            pivot, member = np.nonzero(np.triu(is_linked, 1))
+            yield members[pivot], members[member], 1 - distances[pivot, member]
+            pending += self._parts(members, chosen, distances)
+
+    def _parts(
+        self, members: np.ndarray, chosen: np.ndarray, distances: np.ndarray
+    ) -> list[np.ndarray]:
+        """What is left to join once the ``chosen`` members have been compared with all others."""
+        others = np.delete(members, chosen)
+        regions = self.regions(distances[:, chosen], np.delete(distances, chosen, axis=1))
+        saves_work = np.square(regions.sum(axis=1)).sum() < len(others) ** 2
+        parts = [others[region] for region in regions] if saves_work else [others]
+        return [part for part in parts if len(part) > 1]
+
 
 def merge_labels(labels: np.ndarray, members: np.ndarray, is_linked: np.ndarray) -> None:
     """Give the ``members`` marked in each row, and all who share their labels, the smallest one."""

@@ -20,14 +20,18 @@ def shingles_of(text: str | None, width: int) -> set[tuple]:
     return {tuple(words[start : start + width]) for start in range(n_shingles)}
 
 
+def similarities(sets: Mapping, threshold: float) -> dict[tuple, Fraction]:
+    """The Jaccard similarity of every two keys, the smaller first, whose sets are similar."""
+    measured = {
+        (one, other): Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other]))
+        for one, other in combinations(sorted(key for key in sets if sets[key]), 2)
+    }
+    return {pair: share for pair, share in measured.items() if share >= Fraction(str(threshold))}
+
+
 def components(sets: Mapping, threshold: float) -> dict:
     """For each key, the smallest one that it reaches through similar sets."""
-    links = [
-        (one, other)
-        for one, other in combinations([key for key in sets if sets[key]], 2)
-        if len(sets[one] & sets[other]) >= Fraction(str(threshold)) * len(sets[one] | sets[other])
-    ]
-    graph = neighbours_of([*links, *[(key,) for key in sets]])
+    graph = neighbours_of([*similarities(sets, threshold), *[(key,) for key in sets]])
     return {key: min(distances(graph, key)) for key in sets}
 
 

@@ -1,5 +1,6 @@
 """The metric-space join against comparing all pairs."""
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -14,7 +15,7 @@ from railweave.llm.metric_join import RegionLimits, connecting_links
 from railweave.llm.voronoi import JaccardSpace
 from tests.brute_force import distances, neighbours_of
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.brute_force import components, shingles_of
+from tests.llm.brute_force import components, shingles_of, similarities
 from tests.llm.corpora import ODD_TEXTS, as_texts, documents, edited, prose, table
 
 small_sets = st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=40)
@@ -44,6 +45,14 @@ def test_a_task_connects_what_all_pairs_connect(sets, threshold):
     assert dict(enumerate(labels)) == components(dict(enumerate(sets)), threshold)
 
 
+@given(small_sets, thresholds)
+def test_a_task_lists_every_similar_pair(sets, threshold):
+    steps = space_of(sets, threshold).pairs()
+    found = {(one, other): share for step in steps for one, other, share in zip(*step)}
+    expected = similarities(dict(enumerate(sets)), threshold)
+    assert found == pytest.approx({pair: float(share) for pair, share in expected.items()})
+
+
 @given(st.lists(st.tuples(st.integers(0, 9), st.integers(10, 70)), min_size=2), thresholds)
 def test_linked_documents_share_more_signatures_than_they_may_both_lose(spans, threshold):
     sets, exact = [set(range(*span)) for span in spans], Fraction(str(threshold))
@@ -94,6 +103,32 @@ def test_the_join_is_exact_from_a_single_region_and_lists_few_pairs(spark):
     assert len(links) < 2 * len(sets)
 
 
+def test_classes_pairs_and_link_counts_lose_no_link(spark, small_thresholds):
+    chain = prose(5, 300).split()
+    texts = [
+        *ODD_TEXTS,
+        *[edited(prose(3), n % 4, n) for n in range(80)],
+        *[" ".join(chain[n : n + 90]) for n in range(0, 200, 4)],
+    ]
+    rows = [*enumerate(texts, -3), (20, texts[23])]
+    sets = {doc_id: shingles_of(text, 5) for doc_id, text in rows}
+    links = similarities(sets, 0.8)
+    n_links = Counter(end for pair in links for end in pair)
+    first = {key: min(x for x in sets if x == key or links.get((x, key)) == 1) for key in sets}
+
+    docs, limits = documents(spark, rows), RegionLimits(24, 10**6, 4)
+    classes, pairs = jaccard_join.join_similar(docs, limits=limits)
+    between = {(first[one], first[other], float(share)) for (one, other), share in links.items()}
+    assert_same_rows(pairs, [(src, dst, share) for src, dst, share in between if src < dst])
+    expected = [(key, len(sets[key]), first[key], n_links[key]) for key in sets]
+    assert_same_rows(jaccard_join.count_links(classes, pairs), expected)
+
+
+def test_no_documents_give_no_classes_or_pairs(spark):
+    classes, pairs = jaccard_join.join_similar(documents(spark, []))
+    assert pairs.isEmpty() and jaccard_join.count_links(classes, pairs).isEmpty()
+
+
 @pytest.mark.parametrize("similarity", [0, 1.5])
 def test_a_threshold_outside_its_range_is_refused(spark, similarity):
     with pytest.raises(ValueError, match="threshold"):
