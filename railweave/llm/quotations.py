@@ -1,7 +1,11 @@
 """Passages that are copied word for word into the middle of other documents' paragraphs.
 
-Every run of so many words gets a hash, and the smallest of each few neighbouring hashes is kept
-(winnowing). A passage that is those few words longer therefore shares a kept run with its copies.
+A run is a fixed number of consecutive words. Its anchor is the smallest hash among the phrases of
+half its length inside it (winnowing), so equal runs have equal anchors and neighbours mostly share
+one. Such neighbours form a piece, and it is pieces that are counted over the corpus.
+
+Where all pieces of an anchor are equal, as they are inside a long copy, that settles their runs.
+The others, which lie at the ends of copies, are compared run by run.
 """
 
 from functools import partial
@@ -12,40 +16,80 @@ from pyspark.sql import functions as F
 
 from railweave.llm import arrays
 from railweave.llm.tasks import Columns
-from railweave.llm.texts import Texts, map_texts
+from railweave.llm.texts import Texts, join_notes, map_texts
 from railweave.sources.workspace import cleans_up, store, store_and_release
 
-SPARE_WORDS = 10
-_RUNS = "doc_id long, digest long, start int, end int"
+_PLACE = ["doc_id", "start", "end"]
+_SPANS = "doc_id long, start int, end int, anchor long, digest long"
 
 
 @cleans_up
 def quoted_spans(texts: DataFrame, n_words: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of runs of ``n_words`` words that a smaller id has too.
+    """Byte spans that cover exactly the runs of ``n_words`` words that a smaller id has too.
 
-    They cover each such passage but for at most :data:`SPARE_WORDS` words at either end.
+    Returns ``doc_id``, ``start`` and ``end``; spans may overlap. Words are compared with A to Z in
+    lower case, whatever white space stands between them.
     """
-    runs = store(map_texts(texts, partial(_winnow, n_words), _RUNS))
-    holders = runs.groupBy("digest").agg(F.expr("min(doc_id) first"), F.expr("max(doc_id) last"))
+    pieces = store(map_texts(texts, partial(_cut_pieces, n_words), _SPANS))
+    suspects = _possible_copies(pieces, "anchor")
+    unsettled = suspects.where("varies").groupBy("doc_id")
+    reopened = join_notes(texts, unsettled.agg(F.collect_set("anchor").alias("anchors")))
+    runs = store_and_release(map_texts(reopened, partial(_list_runs, n_words), _SPANS))
+    return suspects.where("NOT varies").union(_possible_copies(runs, "digest")).select(*_PLACE)
+
+
+def _possible_copies(spans: DataFrame, key: str) -> DataFrame:
+    """The spans whose ``key`` several documents have, and whether its wording ``varies``.
+
+    If it does not, the spans of its first document are left out, and the rest are copies. Both
+    sides of the join are stored, which lets adaptive execution split its hot keys.
+    """
+    holders = spans.groupBy(key).agg(
+        F.min("doc_id").alias("first"),
+        F.max("doc_id").alias("last"),
+        F.expr("min(digest) <> max(digest) AS varies"),
+    )
     shared = store_and_release(holders.where("first < last").drop("last"))
-    later = runs.join(shared, "digest").where("doc_id > first")
-    return store_and_release(later.select("doc_id", "start", "end"))
-
-
-def _winnow(n_words: int, texts: Texts) -> Columns:
-    words = texts.words()
-    digests = arrays.widen(texts.hash_words(words), 1, n_words, arrays.hash_pair)
-    n_runs = (np.diff(words.offsets) - n_words + 1).clip(0)
-    first_words = arrays.ranges(words.offsets[:-1], n_runs)
-    # A ticket's low half says which run it belongs to.
-    tickets = digests[first_words] >> 32 << 32 | first_words.view(np.uint64)
-    winners = arrays.widen(tickets, 1, SPARE_WORDS + 1, np.minimum)
-    winners = winners[arrays.ranges(arrays.offsets_of(n_runs)[:-1], (n_runs - SPARE_WORDS).clip(0))]
-    kept = winners[arrays.run_offsets(winners)[:-1]].astype(np.uint32)
-    doc = np.searchsorted(words.offsets, kept, "right") - 1
-    return [
-        texts.rows["doc_id"].take(doc),
-        digests[kept].view(np.int64),
-        words.starts[kept] - texts.offsets[doc],
-        words.ends[kept + n_words - 1] - texts.offsets[doc],
-    ]
+    possible = spans.join(shared, key).where("varies OR doc_id > first")
+    return store_and_release(possible.select(*_PLACE, "anchor", "varies"))
+
+
+def _cut_pieces(n_words: int, texts: Texts) -> Columns:
+    runs = _Runs(texts, n_words)
+    cuts = np.union1d(arrays.run_offsets(runs.anchors), runs.offsets)
+    return runs.spans(cuts[:-1], cuts[1:] - 1, arrays.row_sums(runs.digests, cuts))
+
+
+def _list_runs(n_words: int, texts: Texts) -> Columns:
+    runs = _Runs(texts, n_words)
+    wanted = np.flatnonzero(np.isin(runs.anchors, texts.rows["anchors"].flatten().to_numpy()))
+    return runs.spans(wanted, wanted, runs.digests[wanted])
+
+
+class _Runs:
+    """The ``anchors`` and ``digests`` of all runs in some texts, which ``offsets`` divides."""
+
+    def __init__(self, texts: Texts, n_words: int):
+        self._texts, self._words, self._n_words = texts, texts.words(), n_words
+        n_runs = (np.diff(self._words.offsets) - n_words + 1).clip(0)
+        self._first_words = arrays.ranges(self._words.offsets[:-1], n_runs)
+        self.offsets = arrays.offsets_of(n_runs)
+
+        half = (n_words + 1) // 2
+        phrases = arrays.widen(texts.hash_words(self._words), 1, half, arrays.hash_pair)
+        anchors = arrays.widen(phrases, 1, n_words - half + 1, np.minimum)
+        digests = arrays.widen(phrases, half, n_words, arrays.hash_pair)
+        self.anchors = anchors[self._first_words].view(np.int64)
+        self.digests = arrays.mix(digests[self._first_words])
+
+    def spans(self, firsts: np.ndarray, lasts: np.ndarray, digests: np.ndarray) -> Columns:
+        """One row for each stretch from a first to a last run of the same text."""
+        row = np.searchsorted(self.offsets, firsts, "right") - 1
+        text_starts = self._texts.offsets[row]
+        return [
+            self._texts.rows["doc_id"].take(row),
+            self._words.starts[self._first_words[firsts]] - text_starts,
+            self._words.ends[self._first_words[lasts] + self._n_words - 1] - text_starts,
+            self.anchors[firsts],
+            digests.view(np.int64),
+        ]

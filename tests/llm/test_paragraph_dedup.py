@@ -1,5 +1,6 @@
 """Passage removal against comparing all paragraphs."""
 
+import random
 import re
 from itertools import groupby
 
@@ -8,6 +9,8 @@ import pytest
 from railweave.llm import paragraph_dedup
 from railweave.llm.metric_join import RegionLimits
 from railweave.llm.paragraph_dedup import Banding, remove_repeated_passages
+from railweave.llm.quotations import quoted_spans
+from railweave.llm.texts import remove_spans, whole_texts
 from tests.comparison import assert_same_rows
 from tests.llm.brute_force import components, cut_out, shingles_of, words_of
 from tests.llm.corpora import ODD_TEXTS, as_texts, documents, edited, prose
@@ -30,6 +33,18 @@ def without_passages(rows):
         yield cut_out(doc_id, texts[doc_id], is_removed)
 
 
+def without_quotations(rows, n_words):
+    first_holders = {}
+    for doc_id, text in sorted(rows, key=lambda row: row[0]):
+        data = (text or "").encode()
+        words, is_removed = list(re.finditer(rb"\S+", data)), [False] * len(data)
+        for first, last in zip(words, words[n_words - 1 :]):
+            start, end = first.start(), last.end()
+            if first_holders.setdefault(tuple(data[start:end].lower().split()), doc_id) < doc_id:
+                is_removed[start:end] = [True] * (end - start)
+        yield cut_out(doc_id, data, is_removed)
+
+
 def test_tuned_bands_reach_their_recall_at_the_threshold():
     banding = Banding.tuned(0.8)
     assert banding.recall(0.8) >= 0.995 > Banding(banding.n_bands - 1, banding.n_rows).recall(0.8)
@@ -66,11 +81,26 @@ def test_crowded_buckets_lose_no_link(spark):
 
 
 def test_a_passage_inside_a_paragraph_goes_and_a_shorter_one_stays(spark):
-    quoted, brief = prose(1, 60), prose(2, 49)
+    quoted, brief = prose(1, 50), prose(2, 49)
     rows = [(n, f"{prose(n)} {n} {quoted} {n}> {brief} {n}! {prose(7 * n)}") for n in range(10, 30)]
     found = remove_repeated_passages(documents(spark, [*enumerate(ODD_TEXTS), *rows])).collect()
     assert sorted(row.doc_id for row in found if row.removed) == list(range(11, 30))
     for row in filter(lambda row: row.removed, found):
         [(start, end)] = row.removed
         gone = dict(rows)[row.doc_id].encode()[start:end].decode()
-        assert gone in quoted and len(gone.split()) >= 50 and brief.encode() in row.kept
+        assert gone == quoted and brief.encode() in row.kept
+
+
+@pytest.mark.parametrize("n_words", [1, 7, 50])
+def test_quotations_equal_those_found_by_listing_all_runs(spark, n_words):
+    chance, original = random.Random(n_words), prose(1, 400).split()
+    texts = [*ODD_TEXTS, "la " * 300, "LA\n" * 50, prose(2, 20_000), prose(2, 20_000)]
+    for number in range(60):
+        start = chance.randrange(300)
+        quoted = chance.choice(" \n").join(original[start : start + chance.randint(40, 70)])
+        texts.append(f"{prose(10 + number, number)} {quoted} {prose(100 + number, number % 7)}")
+    chance.shuffle(texts)
+    rows = [*enumerate(texts, -3), (0, texts[3])]
+    docs = whole_texts(documents(spark, rows))
+    found = remove_spans(docs, quoted_spans(docs, n_words))
+    assert_same_rows(found, without_quotations(rows, n_words))
