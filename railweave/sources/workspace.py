@@ -22,6 +22,8 @@ logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Only the writer knows a scratch table's name, so nobody would look for its _SUCCESS file.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _temporary: ContextVar[list[OwnedFolder] | None] = ContextVar("temporary", default=None)
 
 
@@ -115,5 +117,5 @@ class RollingStore:
 
 
 def _write_and_read(rows: DataFrame, folder: OwnedFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.location)
+    rows.write.options(**_NO_MARKER).mode("append").parquet(folder.location)
     return home_session(rows.sparkSession).read.schema(rows.schema).parquet(folder.location)
