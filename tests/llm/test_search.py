@@ -7,6 +7,7 @@ from math import log
 import numpy as np
 import pytest
 
+from railweave.llm import wand
 from railweave.llm.inverted_index import InvertedIndex
 from railweave.llm.search import search
 from railweave.llm.wand import WEIGHT_SCALE, ShardSearcher, TopK
@@ -58,3 +59,19 @@ def test_block_maxima_spare_most_documents(spark):
     pruned, everything = TopK(5), TopK(3_000)
     assert shard.search(terms, weights, pruned) < shard.search(terms, weights, everything) / 10
     assert list(pruned.doc_ids) == list(everything.doc_ids[:5])
+
+
+def test_queries_searched_together_find_what_each_finds_alone(spark, monkeypatch):
+    monkeypatch.setattr(wand, "_CELLS_PER_PRODUCT", 500)
+    docs = documents(spark, [(n, prose(n, 20 + n % 50)) for n in range(803)]).coalesce(1)
+    index = InvertedIndex.of(docs)
+    shard = ShardSearcher(index.shards.toArrow().to_batches()[0], 1.2, 0.75, index.mean_length)
+    random, offsets = np.random.default_rng(0), np.cumsum([0, *range(30)])
+    terms = random.integers(len(shard.terms), size=offsets[-1])
+    weights = random.integers(1, WEIGHT_SCALE // 30, size=offsets[-1])
+    together = [TopK(5) for _ in range(30)]
+    shard.search_all(terms, weights, offsets, together)
+    for found, start, end in zip(together, offsets, offsets[1:]):
+        shard.search(terms[start:end], weights[start:end], everything := TopK(803))
+        assert list(found.doc_ids) == list(everything.doc_ids[:5])
+        assert list(found.scores) == list(everything.scores[:5])
