@@ -1,11 +1,13 @@
 """The Spark session and the input tables that the tests share."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from railweave import session as sizing
+from railweave.graph.structure import Graph
 from railweave.operators import lines, ordering, skew
 from railweave.session import build_session
 from railweave.sources import deliveries
@@ -56,3 +58,11 @@ def small_thresholds(monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 6)
     monkeypatch.setattr(lines, "HOT_SECTION_LINES", 3)
     monkeypatch.setattr(deliveries, "LINES_PER_CHUNK", 3)
+
+
+@pytest.fixture(scope="session")
+def lattice(spark) -> Graph:
+    """A ring of 8,000 vertices, each linked to the next twenty; large enough for four tasks."""
+    links = spark.range(160_000).selectExpr("id DIV 20 AS src", "(src + 1 + id % 20) % 8000 AS dst")
+    graph = Graph.of_edges(links)
+    return replace(graph, vertices=graph.vertices.selectExpr("id", "40L AS n_links"))

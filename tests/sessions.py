@@ -1,6 +1,6 @@
 """Changing a session's settings for a moment, and seeing how much it reads."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import Accumulator
@@ -45,3 +45,16 @@ def rows_scanned(rows: DataFrame) -> int:
     scans = [leaves.apply(index) for index in range(leaves.size())]
     files = [scan for scan in scans if scan.nodeName().startswith("Scan parquet")]
     return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the jobs of ``action`` write to shuffle files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before

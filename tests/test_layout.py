@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 
+from railweave.functions.hashing import xxhash64
+from railweave.graph.layout import spring_layout
 from railweave.plans.dashboard import topology_layout
 from tests.comparison import assert_same_rows, rows_of
+from tests.sessions import bytes_shuffled
 from tests.tables import stops_along, write_tables
 
 
@@ -24,3 +27,14 @@ def test_runs_agree_and_a_sole_station_lies_at_the_origin(spark, tmp_path):
     assert_same_rows(first, rows_of(second))
     alone = write_tables(tmp_path / "alone", stops=stops_along([["Elm"]]))
     assert_same_rows(topology_layout(spark, alone)["x", "y"], [(0.0, 0.0)])
+
+
+def test_further_steps_shuffle_less_than_the_positions(spark, lattice):
+    few, many = (bytes_shuffled(spark, lambda: spring_layout(lattice, n)) for n in (2, 6))
+    assert (many - few) / 4 < 8 * lattice.n_vertices
+
+
+def test_arrays_hash_as_columns_do(spark):
+    rows = spark.range(-50, 50).selectExpr("id", "xxhash64(id) AS x", "xxhash64(id, x) AS both")
+    ids, places, expected = np.array(rows.collect()).T
+    assert list(xxhash64(ids, places)) == list(expected)
