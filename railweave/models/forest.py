@@ -1,7 +1,8 @@
 """An MLlib random forest on graph features, fitted on one row per training station.
 
 MLlib bins features by quantile, which would put all hubs in one bin with ordinary interchanges.
-Features are therefore first mapped to logarithmic levels.
+Features are therefore first mapped to logarithmic levels. Where MLlib's table of bootstrap draws
+would be large, :mod:`railweave.models.grouped_forest` grows the trees without keeping it.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railweave.models.grouped_forest import fit_on_sums
 from railweave.network import FEATURES
 from railweave.operators.skew import salted_join
 from railweave.session import partitions_for
@@ -23,6 +25,7 @@ from railweave.sources.workspace import store
 
 # MLlib holds one integer per row and tree: how often the tree's bootstrap drew the row.
 _BYTES_PER_DRAW = 4
+MAX_DRAW_BYTES = 256 * 2**20
 # MLlib looks for thresholds among as many rows as the square of its bins, a 32-bit integer.
 _MAX_BINS = isqrt(2**31 - 1)
 
@@ -86,15 +89,19 @@ def fit_forest(
     lifted = (F.col(label) - lowest + 1).cast("float").alias("label")
     rows = leveller.transform(stations).select("station_key", *levels, lifted)
     n_bytes = ranges.n_stations * settings.n_trees * _BYTES_PER_DRAW
-    dealt = rows.repartition(partitions_for(rows.sparkSession, n_bytes), "station_key")
-    forest = RandomForestRegressor(
+    regressor = RandomForestRegressor(
         predictionCol="forest_mean",
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
         maxBins=min(max(4 * settings.n_levels, isqrt(ranges.n_stations) + 1), _MAX_BINS),
         featureSubsetStrategy="all",
         seed=settings.seed,
-    ).fit(assembler.transform(dealt.sortWithinPartitions("station_key")))
+    )
+    if n_bytes > MAX_DRAW_BYTES:
+        forest = fit_on_sums(regressor, rows, levels)
+    else:
+        dealt = rows.repartition(partitions_for(rows.sparkSession, n_bytes), "station_key")
+        forest = regressor.fit(assembler.transform(dealt.sortWithinPartitions("station_key")))
 
     n_grown = settings.n_trees - forest.toDebugString.count("):\n    Predict: 0.0\n")
     mean = f"forest_mean * {settings.n_trees} / {max(n_grown, 1)} - 1 + {lowest!r}D"
