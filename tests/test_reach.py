@@ -2,12 +2,18 @@
 
 import pytest
 
+from railweave.graph import neighbourhoods
 from railweave.graph.neighbourhoods import estimate_reach
 from railweave.graph.structure import Graph
 from tests.brute_force import distances, neighbours_of
 from tests.sessions import bytes_shuffled
 
 
+@pytest.fixture(autouse=True)
+def in_blocks(monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "MAX_SHUFFLED_BYTES", 0)
+
+
 def test_a_wider_radius_shuffles_less_than_a_sketch_per_vertex(spark, lattice):
     near, far = (bytes_shuffled(spark, lambda: estimate_reach(lattice, n)) for n in (2, 3))
     assert far - near < 2**8 * lattice.n_vertices
