@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from railweave import network
 from railweave.catalog import all_jobs
 from railweave.network import DirectedNetwork
 from railweave.operators.ordering import OrderedGroups
@@ -70,3 +71,11 @@ def test_the_dashboard_sorts_lines_once(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(OrderedGroups, "rows", property(lambda self: sorts.append(1) or rows(self)))
     dashboard.dashboard_tables(spark, odd_tables)
     assert len(sorts) == 1
+
+
+def test_the_map_shuffles_station_names_once(spark, odd_tables, monkeypatch, capsys):
+    store = network.store
+    monkeypatch.setattr(network, "store", lambda rows: rows.explain("formatted") or store(rows))
+    dashboard.station_points(spark, odd_tables)
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("station_name" in each or "valueWithExtremum" in each for each in shuffled) == 1
