@@ -21,11 +21,13 @@ from railweave.network import FEATURES
 from railweave.operators.skew import salted_join
 from railweave.session import partitions_for
 from railweave.sources.filesystem import child, is_complete, mark_complete
-from railweave.sources.workspace import store
+from railweave.sources.workspace import store_counted
 
 # MLlib holds one integer per row and tree: how often the tree's bootstrap drew the row.
 _BYTES_PER_DRAW = 4
 MAX_DRAW_BYTES = 256 * 2**20
+# Predictions for up to so many combinations of levels go to the stations, which stay in place.
+MAX_BROADCAST_PREDICTIONS = 200_000
 # MLlib looks for thresholds among as many rows as the square of its bins, a 32-bit integer.
 _MAX_BINS = isqrt(2**31 - 1)
 
@@ -119,7 +121,9 @@ def predict(model: PipelineModel, stations: DataFrame, name: str) -> DataFrame:
     levels = assembler.getInputCols()
     levelled = leveller.transform(stations)
     scored = PipelineModel(model.stages[1:]).transform(levelled.select(*levels).distinct())
-    scored = store(scored.select(*levels, F.col("prediction").alias(name)))
+    scored, n_scored = store_counted(scored.select(*levels, F.col("prediction").alias(name)))
+    if n_scored <= MAX_BROADCAST_PREDICTIONS:
+        return levelled.join(F.broadcast(scored), levels).select(*stations.columns, name)
     return salted_join(levelled, scored, levels).select(*stations.columns, name)
 
 

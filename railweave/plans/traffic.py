@@ -86,11 +86,12 @@ def station_analysis_job(
     """
     network = DirectedNetwork(read_stops(spark, source))
     folder = output_folder(spark, out_dir)
-    labelled = with_traffic_proxy(network.metrics)
+    labelled = with_traffic_proxy(network.metrics).select(*network.metrics.columns, TARGET)
+    unnamed = labelled.drop("station_name")
     holdout, folds, _, _ = concurrently(
         spark,
         lambda: validation.hold_out(labelled, TARGET, PREDICTION, forest),
-        lambda: validation.cross_validate(labelled, TARGET, PREDICTION, forest),
+        lambda: validation.cross_validate(unnamed, TARGET, PREDICTION, forest),
         lambda: write_ranking_report(network, folder),
         lambda: write_map_layers(network, folder),
     )

@@ -11,6 +11,7 @@ from railweave.graph.structure import Graph
 from railweave.operators import lines, ordering, skew
 from railweave.session import build_session
 from railweave.sources import deliveries
+from tests.sessions import scoped_settings
 from tests.tables import dirty_tables, write_tables
 
 
@@ -66,3 +67,10 @@ def lattice(spark) -> Graph:
     links = spark.range(160_000).selectExpr("id DIV 20 AS src", "(src + 1 + id % 20) % 8000 AS dst")
     graph = Graph.of_edges(links)
     return replace(graph, vertices=graph.vertices.selectExpr("id", "40L AS n_links"))
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan joins as they are planned for tables that are too large to broadcast."""
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
