@@ -13,10 +13,9 @@ HOT_SECTION_LINES = 200
 
 def count_stations(stops: DataFrame) -> DataFrame:
     """Each line's distinct raw names and distinct stations."""
-    names = stops.select("line_name", "station_key", "station_name").distinct()
-    stations = names.groupBy("line_name", "station_key").count()
-    return stations.groupBy("line_name").agg(
-        F.sum("count").alias("n_names"), F.count("*").alias("n_stations")
+    return stops.groupBy("line_name").agg(
+        F.count_distinct("station_name").alias("n_names"),
+        F.count_distinct("station_key").alias("n_stations"),
     )
 
 
