@@ -12,6 +12,7 @@ from railweave.functions.text import is_present
 from railweave.operators import linking
 from railweave.operators.cleaning import coerce_numeric, is_complete, keep_stops
 from railweave.operators.ordering import OrderedGroups
+from railweave.operators.sieve import Sieve
 from railweave.operators.skew import salted_join
 from railweave.sources.workspace import store
 
@@ -66,6 +67,16 @@ def apply_edits(register: DataFrame, new_edits: DataFrame) -> DataFrame:
     return latest_per_stop(rows, in_base=F.bool_or("in_base"))
 
 
+def edited_register(register: DataFrame, new_edits: DataFrame) -> DataFrame:
+    """:func:`apply_edits` for a stored register, whose unedited rows are neither moved nor copied.
+
+    The result is cheap to read many times.
+    """
+    edited = Sieve.of(new_edits, STOP_KEY)
+    changed = store(apply_edits(edited.candidates(register), new_edits))
+    return edited.others(register).unionByName(changed)
+
+
 def live_stops(register: DataFrame) -> DataFrame:
     """The stops that are not deleted, and whether each is untouched, updated or inserted."""
     origin = "if(update_id IS NULL, 'base', if(in_base, 'updated', 'inserted'))"

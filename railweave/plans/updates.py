@@ -71,8 +71,8 @@ def pagerank_refresh(
         graph = DirectedNetwork(register, changes.REGISTER_ORDER).graph
         return resumable_pagerank(graph, child(folder, f"ranks_{version}"), max_error, guess)
 
-    before = rank(base, "before", None)
-    after = rank(store(changes.apply_edits(base, edits)), "after", before)
+    before = store(rank(base, "before", None))
+    after = rank(changes.edited_register(base, edits), "after", before)
     both = before.toDF("station_key", "rank_before").join(
         after.toDF("station_key", "rank_after"), "station_key", "full"
     )
