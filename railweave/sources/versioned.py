@@ -6,19 +6,20 @@ readable, and a repeated one changes nothing.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from railweave.operators.sieve import Sieve
 from railweave.sources.filesystem import OwnedFolder, child, exists, is_complete, names_in
 from railweave.sources.workspace import cleans_up, store, store_counted
 
 CHANGES_PER_SNAPSHOT = 16
 ROWS_PER_PAGE = 2_000
-# A lookup of more keys than this meets most pages anyway, and reads without skipping any.
+# A lookup of more keys than this meets most pages anyway, so it reads all and sifts their rows.
 MAX_SKIPPING_KEYS = 512
 _FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
 
@@ -55,16 +56,19 @@ class VersionedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows of the newest version, or of the newest one up to ``as_of``."""
-        return self._read(as_of, F.lit(True))
+        return self._read(as_of, lambda rows: rows)
 
     def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
         """Like :meth:`read`, for the rows whose lookup keys occur in a stored table."""
-        wanted = wanted.select(*self._lookup_keys).distinct()
-        slots = wanted.select(F.xxhash64(*self._lookup_keys)).take(MAX_SKIPPING_KEYS + 1)
-        # Unlike a list of values, alternatives are checked one by one against page statistics.
-        may_match = " OR ".join(["_slot IS NULL", *(f"_slot = {slot}L" for (slot,) in slots)])
-        rows = self._read(as_of, F.expr(may_match if len(slots) <= MAX_SKIPPING_KEYS else "true"))
-        return rows.join(wanted, self._lookup_keys, "left_semi").select(*self._schema.names)
+        keys = wanted.select(*self._lookup_keys).distinct()
+        slots = keys.select(F.xxhash64(*self._lookup_keys)).take(MAX_SKIPPING_KEYS + 1)
+        if len(slots) > MAX_SKIPPING_KEYS:
+            rows = self._read(as_of, Sieve.of(wanted, self._lookup_keys).candidates)
+        else:
+            # Unlike a list of values, alternatives are checked one by one against page statistics.
+            may_match = " OR ".join(["_slot IS NULL", *(f"_slot = {slot}L" for (slot,) in slots)])
+            rows = self._read(as_of, lambda stored: stored.where(may_match))
+        return rows.join(keys, self._lookup_keys, "left_semi").select(*self._schema.names)
 
     def obsolete_folders(self, keep_versions: int = 1) -> list[str]:
         """The folders without which the latest ``keep_versions`` versions can still be read."""
@@ -113,14 +117,14 @@ class VersionedTable:
         if n_upserts or n_deletes:
             self.merge(upserts, latest + 1, deletes)
 
-    def _read(self, as_of: int | None, may_match: Column) -> DataFrame:
+    def _read(self, as_of: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         history = self._history(as_of)
         if not history:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._spark.range(1).select(*nulls).limit(0)
         stored = StructType([*self._schema]).add("_deleted", "boolean").add("_slot", "long")
         reader = self._spark.read.schema(stored)
-        snapshot = reader.parquet(self._folder(*history[0])).where(may_match)[self._schema.names]
+        snapshot = narrow(reader.parquet(self._folder(*history[0])))[self._schema.names]
         if len(history) == 1:
             return snapshot
 
@@ -128,7 +132,7 @@ class VersionedTable:
             reader.parquet(self._folder(version, kind)).withColumn("_version", F.lit(version))
             for version, kind in history[1:]
         ]
-        changes = reduce(DataFrame.union, logs).where(may_match)
+        changes = narrow(reduce(DataFrame.union, logs))
         newest = F.max_by(F.struct("_deleted", *self._values), "_version").alias("_row")
         changed = changes.groupBy(*self._keys).agg(newest).select(*self._keys, "_row.*")
         untouched = snapshot.join(changes.select(*self._keys), self._keys, "left_anti")

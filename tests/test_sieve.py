@@ -3,6 +3,9 @@
 import pytest
 
 from railweave.operators import sieve
+from railweave.sources.versioned import VersionedTable
+from tests.comparison import assert_same_rows, rows_of
+from tests.sessions import bytes_shuffled
 
 
 @pytest.mark.parametrize(("address_bits", "most"), [(20, 310), (3, 3_000)])
@@ -15,3 +18,15 @@ def test_a_sieve_divides_rows_and_keeps_all_marked_keys(spark, monkeypatch, addr
     assert sorted(candidates + others) == list(range(3_000))
     assert set(candidates) >= {*range(150), *range(2_850, 3_000)}
     assert len(candidates) <= most
+
+
+def test_a_large_lookup_leaves_the_other_rows_in_place(spark, tmp_path, no_broadcasts):
+    table = VersionedTable(spark, str(tmp_path), ["id"], "id BIGINT, note STRING", ["id"])
+    table.merge(spark.range(200_000).selectExpr("id", "md5(string(id)) AS note"), 0)
+    table.merge(spark.range(900, 5_000).selectExpr("id", "'new' AS note"), 1, spark.range(10))
+    expected = rows_of(table.read().where("id < 1000"))
+
+    def look_up():
+        assert_same_rows(table.lookup(spark.range(1_000)), expected)
+
+    assert bytes_shuffled(spark, look_up) < 200_000
