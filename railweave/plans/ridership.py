@@ -76,8 +76,8 @@ def score_updated_network(
     edits = changes.edits(read_table(spark, source, "stop_updates"))
     model = training.saved_model()
 
-    register = store(changes.apply_edits(changes.base_register(training.network.raw_stops), edits))
-    updated = DirectedNetwork(register, changes.REGISTER_ORDER).metrics
+    base = store(changes.base_register(training.network.raw_stops))
+    updated = DirectedNetwork(changes.edited_register(base, edits), changes.REGISTER_ORDER).features
     known = training.network.stations.selectExpr("station_key", "false AS is_new")
     scored = predict(model, updated, PREDICTION).join(known, "station_key", "left")
     is_new = F.coalesce("is_new", F.lit(True)).alias("is_new")
@@ -101,9 +101,14 @@ class _Training:
         labels = station_counts(self.reports).select("station_key", LABEL)
         return store(self.network.metrics.join(labels, "station_key", "left"))
 
+    def counted(self) -> DataFrame:
+        """The features and labels of the counted stations."""
+        labels = station_counts(self.reports).select("station_key", LABEL)
+        return self.network.features.join(labels, "station_key")
+
     def saved_model(self) -> PipelineModel:
         """The model as loaded from storage, after training it if it is not there yet."""
         if not self.saved.exists():
-            labelled = with_split(self.stations().dropna(subset=LABEL), seed=self.settings.seed)
+            labelled = with_split(self.counted(), seed=self.settings.seed)
             self.saved.save(fit_forest(labelled.where("split = 'train'"), LABEL, self.settings))
         return self.saved.load()

@@ -7,6 +7,7 @@ import pytest
 from railweave.catalog import all_jobs
 from tests.sessions import bytes_shuffled
 from tests.tables import START, stops_along, write_tables
+from tests.test_models import SMALL_FOREST
 
 N_STATIONS, NOTE_BYTES = 400, 5_000
 
@@ -37,3 +38,7 @@ def shuffles_of_names(spark, ring, no_broadcasts):
 
 def test_refreshing_ranks_moves_unedited_stops_once(shuffles_of_names):
     assert shuffles_of_names("pagerank_refresh") < 1.5
+
+
+def test_scoring_the_updated_network_moves_names_once(shuffles_of_names):
+    assert shuffles_of_names("score_updated_network", forest=SMALL_FOREST) < 1.5
