@@ -5,7 +5,7 @@ subtree has a way out other than through its parent then depends only on the low
 number that its remaining edges reach.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +31,12 @@ class SpanningForest:
 
     nodes: DataFrame
     cross_edges: DataFrame
+    is_numbered: bool = False
 
     @classmethod
     def of(cls, graph: Graph) -> "SpanningForest":
         """Span a graph whose vertices have ``n_links``; well-linked roots keep trees shallow."""
-        return cls(*_span(graph))
+        return cls(*_span(graph), graph.is_numbered)
 
     def bridges(self) -> DataFrame:
         """The edges ``src < dst`` on no cycle, with the number of vertices on either side."""
@@ -55,7 +56,8 @@ class SpanningForest:
         children = salted_join(self.nodes.where("parent IS NOT NULL"), spans, "parent")
         # A vertex stands for the tree edge above it; two such edges on one cycle share a block.
         bypassing = children.where("low < start OR high >= stop").select("id", "parent")
-        blocks = connected_labels(Graph.of_edges(self.cross_edges.union(bypassing)))
+        on_cycles = Graph.of_edges(self.cross_edges.union(bypassing))
+        blocks = connected_labels(replace(on_cycles, is_numbered=self.is_numbered))
         in_blocks = self.nodes.join(blocks, "id", "left").selectExpr(
             "id", "parent", "size", "component_size", "coalesce(label, id) AS block"
         )

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from railweave import session as sizing
+from railweave.graph import components
 from railweave.graph.structure import Graph
 from railweave.operators import lines, ordering, skew
 from railweave.session import build_session
@@ -57,6 +58,7 @@ def small_thresholds(monkeypatch):
     monkeypatch.setattr(sizing, "MIN_TASK_BYTES", 8_000)
     monkeypatch.setattr(ordering, "MIN_BLOCK_ROWS", 4)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 6)
+    monkeypatch.setattr(components, "IDS_PER_RANGE", 16)
     monkeypatch.setattr(lines, "HOT_SECTION_LINES", 3)
     monkeypatch.setattr(deliveries, "LINES_PER_CHUNK", 3)
 
