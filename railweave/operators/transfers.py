@@ -1,6 +1,7 @@
 """Each station's nearest station on other lines: an exact nearest-neighbour join.
 
-A plain grid join would pair everything within a crowded cell. Two measures avoid that:
+Most stations find their answer within their own map tile. The others are joined to all stations on
+a grid. A plain grid join would pair everything within a crowded cell. Two measures avoid that:
 
 * Where cells are crowded, the search starts with a small radius, and only the stations that find
   nothing go on to the next.
@@ -8,15 +9,18 @@ A plain grid join would pair everything within a crowded cell. Two measures avoi
   smallest key, so a station looks deeper into a pile only while that could improve its answer.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railweave.functions.geo import Box, Grid, great_circle_km, whole_metres
+from railweave.operators.nearby import SETTLED_SCHEMA, settle_transfers
 from railweave.operators.ordering import OrderedGroups
 from railweave.operators.ranking import key_of_largest
+from railweave.operators.sieve import Sieve, sift
 from railweave.operators.skew import salted_join
+from railweave.operators.tiles import Tiles
 from railweave.sources.workspace import cleans_up, store, store_counted
 
 # A grid is crowded if one cell, or the cell of the average station, holds more than this.
@@ -24,6 +28,7 @@ MAX_CELL_LOAD = 256
 MEAN_CELL_LOAD = 12
 LONG_LINE_STATIONS = 64
 _SPOT_METRES = 0.125
+_LEAST_TILE_METRES = 10
 _RADIUS_GROWTH = 3
 _DEPTH_GROWTH = 4
 
@@ -36,29 +41,42 @@ def nearest_transfers(
 
     Distances are compared in whole ``metres``, and ties go to the smallest key.
     """
-    members = _pile_up(stations, calls, box)
+    placed = _place(stations, calls, box)
+    settled, waiting = _search_tiles(placed, box, max_metres)
+    waiting, n_waiting = store_counted(waiting.drop("pile"))
+    if not n_waiting:
+        return settled
+
+    members = _pile_up(placed)
     others = members.selectExpr(*[f"{name} AS other_{name}" for name in members.columns])
     tops = others.where(f"other_turn <= {_DEPTH_GROWTH}")
     slack = 1 + 1000 * (members.agg(F.max("spread_km")).first()[0] or 0)
-
-    waiting = members.drop("pile", "turn", "pile_size", "spread_km")
-    answers = []
+    answers = [settled]
     for radius in _search_radii(tops, box, max_metres):
         grid = Grid.reaching(radius + slack, box)
-        nearby = salted_join(
-            waiting.withColumn("cell", grid.cells_in_reach()),
-            tops.withColumn("cell", grid.cell("other_lat", "other_lon")),
-            "cell",
-        )
-        answers.append(_search_piles(nearby.drop("cell"), others, calls, radius))
-        waiting = waiting.join(answers[-1], "key", "left_anti")
-    return reduce(DataFrame.union, answers).selectExpr(
-        "key AS station_key", "best.other_key", "best.metres"
-    )
+        seeking = waiting.withColumn("cell", grid.cells_in_reach())
+        sought = tops.withColumn("cell", grid.cell("other_lat", "other_lon"))
+        nearby = salted_join(seeking, sift(sought, seeking, ["cell"]), "cell")
+        best = _search_piles(nearby.drop("cell"), others, calls, radius)
+        answers.append(best.select("key", "best.other_key", "best.metres"))
+        waiting, n_waiting = store_counted(waiting.join(best, "key", "left_anti"))
+        if not n_waiting:
+            break
+    return reduce(DataFrame.union, answers)
 
 
-def _pile_up(stations: DataFrame, calls: DataFrame, box: Box) -> DataFrame:
-    """Give each station a ``pile``, a ``turn`` in it, and a digest of its lines.
+def _search_tiles(placed: DataFrame, box: Box, max_metres: int) -> tuple[DataFrame, DataFrame]:
+    """The transfers that are certain within a tile, and the stations that are left in doubt."""
+    tiles = Tiles.of(placed.drop("is_long", "pile"), Grid.reaching(_LEAST_TILE_METRES / 2, box))
+    settle = partial(settle_transfers, box, max_metres, tiles.degrees)
+    found = store(tiles.search(settle, SETTLED_SCHEMA))
+    unsure = found.where("metres IS NULL").select("key").union(tiles.crowded.select("key"))
+    waiting = sift(placed, unsure, ["key"]).join(unsure, "key", "left_semi")
+    return found.where("metres IS NOT NULL").withColumnRenamed("key", "station_key"), waiting
+
+
+def _place(stations: DataFrame, calls: DataFrame, box: Box) -> DataFrame:
+    """Give each station a ``pile`` and a digest of its lines.
 
     A station's ``main_line`` is its longest. Those of a long one are piled apart, so that the other
     stations of that line can pass over them all at once.
@@ -71,23 +89,23 @@ def _pile_up(stations: DataFrame, calls: DataFrame, box: Box) -> DataFrame:
         F.expr(f"max(count) > {LONG_LINE_STATIONS} AS is_long"),
     )
     placed = stations.select("station_key", "lat", "lon").join(digests, "station_key")
-    placed = placed.withColumn("spot", Grid.reaching(_SPOT_METRES, box).cell()).selectExpr(
-        "station_key AS key",
-        "lat",
-        "lon",
-        "n_lines",
-        "line_bits",
-        "main_line",
-        "is_long",
-        "concat_ws(' ', spot.y, spot.x, if(is_long, main_line, '')) AS pile",
-    )
-    placed = store(placed)
+    placed = store(placed.withColumnRenamed("station_key", "key"))
+    spot = Grid.reaching(_SPOT_METRES, box).cell()
+    pile = F.concat_ws(" ", spot.y, spot.x, F.expr("if(is_long, main_line, '')"))
+    return placed.withColumn("pile", pile)
+
+
+def _pile_up(stations: DataFrame) -> DataFrame:
+    """Give each station a ``turn`` in its pile, and that pile's size and spread."""
+    shared = Sieve.of_repeats(stations, ["pile"])
+    alone = shared.others(stations).selectExpr("*", "1L turn", "1L pile_size", "0D spread_km")
+    placed = store(shared.candidates(stations))
     extents = placed.groupBy("pile").agg(
         F.count("*").alias("pile_size"),
         great_circle_km("min(lat)", "min(lon)", "max(lat)", "max(lon)").alias("spread_km"),
     )
     in_turn = OrderedGroups.of(placed, ["pile"], ["key"]).with_position("turn").rows
-    return store(salted_join(in_turn, extents, "pile"))
+    return alone.unionByName(store(salted_join(in_turn, extents, "pile")))
 
 
 def _search_radii(tops: DataFrame, box: Box, max_metres: int) -> list[int]:
@@ -144,6 +162,8 @@ def _without_common_line(pairs: DataFrame, calls: DataFrame) -> DataFrame:
         "if(n_lines <= other_n_lines, key, other_key) AS station_key",
         "if(n_lines <= other_n_lines, other_key, key) AS busier",
     )
+    ends = doubtful.selectExpr("explode(array(key, other_key)) AS station_key")
+    calls = sift(calls, ends, ["station_key"])
     busier_calls = calls.selectExpr("station_key AS busier", "line_name")
     on_lines = salted_join(doubtful, calls, "station_key")
     sharing = on_lines.join(busier_calls, ["busier", "line_name"])
