@@ -42,3 +42,7 @@ def test_refreshing_ranks_moves_unedited_stops_once(shuffles_of_names):
 
 def test_scoring_the_updated_network_moves_names_once(shuffles_of_names):
     assert shuffles_of_names("score_updated_network", forest=SMALL_FOREST) < 1.5
+
+
+def test_the_summary_names_only_its_top_hub(shuffles_of_names):
+    assert shuffles_of_names("network_summary") < 0.5
