@@ -46,3 +46,7 @@ def test_scoring_the_updated_network_moves_names_once(shuffles_of_names):
 
 def test_the_summary_names_only_its_top_hub(shuffles_of_names):
     assert shuffles_of_names("network_summary") < 0.5
+
+
+def test_callouts_name_only_their_hubs(shuffles_of_names):
+    assert shuffles_of_names("hub_callouts") < 0.5
