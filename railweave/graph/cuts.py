@@ -6,6 +6,7 @@ number that its remaining edges reach.
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from railweave.graph.components import connected_labels
 from railweave.graph.paths import least_costs
 from railweave.graph.structure import Graph, gather, loop_session
+from railweave.graph.trees import fold_along
 from railweave.operators.ordering import OrderedGroups
 from railweave.operators.ranking import key_of_largest
 from railweave.operators.skew import Salting, salted_join
@@ -78,21 +80,34 @@ class SpanningForest:
 
 
 class _Ancestry:
-    """Each vertex's ancestors 1, 2, 4... levels up, to fold trees in logarithmically many joins."""
+    """Folds over the trees of a forest: on its blocks, or by doubling if they are too deep."""
 
     def __init__(self, graph: Graph, parents: DataFrame):
-        self._graph = graph
+        self._graph, self._parents = graph, parents
         self._session = loop_session(parents.sparkSession, graph.n_tasks())
-        self._jumps: list[tuple[DataFrame, Salting]] = []
-        jump, n_rows = parents.selectExpr("id", "parent AS ancestor"), parents.count()
+        self._n_parents = parents.count()
+
+    @cached_property
+    def _jumps(self) -> list[tuple[DataFrame, Salting]]:
+        """Each vertex's ancestors 1, 2, 4... levels up, to fold in logarithmically many joins."""
+        jumps, n_rows = [], self._n_parents
+        jump = self._parents.selectExpr("id", "parent AS ancestor")
         while n_rows:
             crowded = Salting.measure(jump, ["ancestor"], n_rows=n_rows)
-            self._jumps.append((jump, crowded))
+            jumps.append((jump, crowded))
             twice = crowded.join(jump, jump.selectExpr("ancestor AS further", "id AS ancestor"))
             jump, n_rows = store_counted(twice.selectExpr("id", "further AS ancestor"))
+        return jumps
+
+    def _forest(self, src: str, dst: str) -> Graph:
+        edges = self._parents.selectExpr(f"{src} AS src", f"{dst} AS dst", "1L AS weight")
+        return replace(self._graph, edges=edges, n_edges=self._n_parents)
 
     def over_subtrees(self, values: DataFrame, **aggregates: str) -> DataFrame:
         """Aggregate the named columns over each vertex and all its descendants."""
+        upwards = replace(self._forest("id", "parent"), is_even=True)
+        if (folded := fold_along(upwards, values, **aggregates)) is not None:
+            return folded
         folds = [f"{aggregate}({name}) AS {name}" for name, aggregate in aggregates.items()]
         targets = "explode(if(ancestor IS NULL, array(id), array(id, ancestor))) AS dst"
         for jump, _ in self._jumps:
@@ -102,6 +117,9 @@ class _Ancestry:
 
     def sum_from_root(self, values: DataFrame, name: str) -> DataFrame:
         """Sum a column over each vertex and all its ancestors."""
+        downwards = self._forest("parent", "id")
+        if (folded := fold_along(downwards, values, **{name: "sum"})) is not None:
+            return folded
         themselves = self._graph.vertices.select("id", "id")
         for jump, crowded in self._jumps:
             readers = jump.union(themselves).withColumnRenamed("id", "dst")
