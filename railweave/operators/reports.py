@@ -21,11 +21,12 @@ class Section:
     lowest: bool = False
     skip_zeros: bool = False
 
-    def select(self, stations: DataFrame) -> DataFrame:
-        """The section's stations with their ``place``; ties go by key, then by name."""
+    def select(
+        self, stations: DataFrame, names: Sequence[str] = ("station_key", "station_name")
+    ) -> DataFrame:
+        """The section's stations with their ``place``; ties go by the columns that name them."""
         if self.skip_zeros:
             stations = stations.where(F.col(self.measure) > 0)
-        names = ("station_key", "station_name")
         entries = stations.select(*names, self.measure)
         return leaders(entries, self.measure, self.k, names, self.lowest)
 
@@ -58,6 +59,13 @@ def report_rows(stations: DataFrame, section: str, measure: str) -> DataFrame:
     )
 
 
+def leading_ids(vertices: DataFrame, ranks: DataFrame, sections: Sequence[Section]) -> DataFrame:
+    """The ids in any of the ``sections``, which need no names if they are in key order."""
+    tables = [ranks if part.measure in ranks.columns else vertices for part in sections]
+    parts = [part.select(table, ["id"]).select("id") for part, table in zip(sections, tables)]
+    return reduce(DataFrame.union, parts)
+
+
 def ranked_report(stations: DataFrame, sections: Sequence[Section]) -> DataFrame:
     """All ``sections`` of a stored station table, one after the other."""
     parts = [report_rows(part.select(stations), part.name, part.measure) for part in sections]

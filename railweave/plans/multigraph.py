@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railweave.network import MultiNetwork
 from railweave.operators import linking, reports
+from railweave.operators.sieve import sift
 from railweave.operators.skew import salted_join
+from railweave.operators.stations import smallest_spellings
 from railweave.sources.tables import read_stops, write_table
 from railweave.sources.workspace import output_folder
 
@@ -63,12 +65,16 @@ def multigraph_report(spark: SparkSession, source: str, out_dir: str | None = No
     Writes ``multigraph_report``.
     """
     network = MultiNetwork(read_stops(spark, source))
-    entries = salted_join(network.spellings, network.ranked["station_key", "degree"], "station_key")
-    isolated = network.ranked.where("degree = 0")
+    vertices, sections = network.graph.vertices, reports.MULTIGRAPH_SECTIONS
+    leading = network.ranked_among(reports.leading_ids(vertices, network.ranks_by_id, sections))
+    entries = salted_join(network.spellings, vertices["station_key", "degree"], "station_key")
+    isolated = vertices.where("degree = 0")
     if isolated.isEmpty():
         logger.info("No station is isolated")
+    names = smallest_spellings(sift(network.spellings, isolated, ["station_key"]))
+    isolated = isolated.join(names, "station_key")
     report = (
-        reports.report_by_spelling(network.ranked, network.spellings, reports.MULTIGRAPH_SECTIONS)
+        reports.report_by_spelling(leading, network.spellings, sections)
         .union(reports.report_rows(entries.where("degree > 0"), "degree", "degree"))
         .union(reports.report_rows(isolated, "isolated", "degree"))
         .select("section", "station_name", "station_key", "place", "value")

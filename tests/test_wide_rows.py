@@ -50,3 +50,7 @@ def test_the_summary_names_only_its_top_hub(shuffles_of_names):
 
 def test_callouts_name_only_their_hubs(shuffles_of_names):
     assert shuffles_of_names("hub_callouts") < 0.5
+
+
+def test_the_multigraph_report_moves_names_only_to_list_them(shuffles_of_names):
+    assert shuffles_of_names("multigraph_report") < 2.6
