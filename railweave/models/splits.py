@@ -7,13 +7,31 @@ from pyspark.sql import functions as F
 
 from railweave.functions.hashing import lottery_ticket
 from railweave.operators.ordering import number_rows
+from railweave.sources.workspace import store
+
+# Without these bits, a 60-bit ticket names one of 4,096 lots.
+_BITS_WITHIN_LOT = 48
 
 
 def with_split(stations: DataFrame, test_share: float = 0.25, seed: int = 42) -> DataFrame:
-    """Add ``split``: ``test`` for exactly ``test_share`` of the stations, or the next count up."""
-    shuffled, n_stations = _shuffle(stations, seed, "holdout")
-    is_test = F.col("_turn") < ceil(n_stations * test_share)
-    return shuffled.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_turn")
+    """Add ``split``: ``test`` for exactly ``test_share`` of the stations, or the next count up.
+
+    Those with the lowest tickets are chosen. The last of them is found by counting the tickets in
+    lots, so the stations, one row for each, are stored as they lie and never sorted.
+    """
+    drawn = store(stations.withColumn("_ticket", lottery_ticket("station_key", seed, "holdout")))
+    lot = F.coalesce(F.shiftright("_ticket", _BITS_WITHIN_LOT), F.lit(-1))
+    sizes = dict(drawn.groupBy(lot).count().collect())
+    n_missing = ceil(sum(sizes.values()) * test_share)
+    is_test, order = F.lit(n_missing > 0), ["_ticket", "station_key"]
+    for number, size in sorted(sizes.items()):
+        if 0 < n_missing <= size:
+            chosen = drawn.where(lot == number).orderBy(*order).limit(n_missing)
+            last = chosen.agg(F.max(F.struct(*order))).first()[0]
+            bound = [F.lit(last[x]).cast(drawn.schema[x].dataType).alias(x) for x in order]
+            is_test = F.struct(*order) <= F.struct(*bound)
+        n_missing -= size
+    return drawn.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_ticket")
 
 
 def with_folds(stations: DataFrame, n_folds: int = 5, seed: int = 42) -> DataFrame:
