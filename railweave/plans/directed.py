@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railweave.graph.pagerank import DAMPING
+from railweave.graph.structure import Graph
 from railweave.network import DirectedNetwork
 from railweave.operators import linking, reports
 from railweave.operators.maps import CONNECTIVITY_MARKER
@@ -87,7 +88,8 @@ def connectivity_map_layers(
     Writes ``map_points`` and ``map_segments``, and returns both layers in one table.
     """
     network = DirectedNetwork(read_stops(spark, source))
-    points, segments = write_map_layers(network, output_folder(spark, out_dir))
+    ranked = network.ranked_with("id", "station_key", "lon", "lat", "pagerank")
+    points, segments = write_map_layers(network.graph, ranked, output_folder(spark, out_dir))
     as_segments = points.selectExpr(
         "'point' AS layer",
         *[f"station_key AS {end}" for end in ("src", "dst")],
@@ -110,11 +112,11 @@ def write_ranking_report(network: DirectedNetwork, folder: str) -> DataFrame:
     return write_table(report, folder, "ranking_report")
 
 
-def write_map_layers(network: DirectedNetwork, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write a network's point and segment layers and return them as stored."""
+def write_map_layers(graph: Graph, ranked: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the layers of a graph's ``ranked`` points and its segments; return them as stored."""
     size = CONNECTIVITY_MARKER.size().alias("marker_size")
-    points = network.ranked.select("station_key", "lon", "lat", "pagerank", size)
-    ends = network.graph.edges_with(network.ranked.select("id", "station_key", "lon", "lat"))
+    points = ranked.select("station_key", "lon", "lat", "pagerank", size)
+    ends = graph.edges_with(ranked.select("id", "station_key", "lon", "lat"))
     segments = ends.selectExpr(
         "src_station_key AS src",
         "dst_station_key AS dst",

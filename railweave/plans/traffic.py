@@ -93,7 +93,7 @@ def station_analysis_job(
         lambda: validation.hold_out(labelled, TARGET, PREDICTION, forest),
         lambda: validation.cross_validate(unnamed, TARGET, PREDICTION, forest),
         lambda: write_ranking_report(network, folder),
-        lambda: write_map_layers(network, folder),
+        lambda: write_map_layers(network.graph, network.ranked, folder),
     )
     scores = side_by_side(holdout.scores.select(*_HOLDOUT_SCORES), folds.summary)
     logger.info("Model scores: %s", write_table(scores, folder, "model_scores").first().asDict())

@@ -54,3 +54,7 @@ def test_callouts_name_only_their_hubs(shuffles_of_names):
 
 def test_the_multigraph_report_moves_names_only_to_list_them(shuffles_of_names):
     assert shuffles_of_names("multigraph_report") < 2.6
+
+
+def test_the_map_layers_need_no_names(shuffles_of_names):
+    assert shuffles_of_names("connectivity_map_layers") < 0.5
