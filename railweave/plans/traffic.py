@@ -105,4 +105,4 @@ def station_analysis_job(
 
 
 def _labelled(spark: SparkSession, source: str) -> DataFrame:
-    return with_traffic_proxy(DirectedNetwork(read_stops(spark, source)).metrics)
+    return with_traffic_proxy(DirectedNetwork(read_stops(spark, source)).features)
