@@ -96,19 +96,14 @@ class _Training:
         for_input = child(folder, "models", fingerprint(self.network.raw_stops, self.reports))
         self.saved = SavedForest(spark, for_input, settings)
 
-    def stations(self) -> DataFrame:
-        """All stations' features, with the label where one is counted."""
+    def stations(self, how: str = "left") -> DataFrame:
+        """All stations' features with the label where one is counted; ``inner`` for only those."""
         labels = station_counts(self.reports).select("station_key", LABEL)
-        return store(self.network.metrics.join(labels, "station_key", "left"))
-
-    def counted(self) -> DataFrame:
-        """The features and labels of the counted stations."""
-        labels = station_counts(self.reports).select("station_key", LABEL)
-        return self.network.features.join(labels, "station_key")
+        return store(self.network.features.join(labels, "station_key", how))
 
     def saved_model(self) -> PipelineModel:
         """The model as loaded from storage, after training it if it is not there yet."""
         if not self.saved.exists():
-            labelled = with_split(self.counted(), seed=self.settings.seed)
+            labelled = with_split(self.stations("inner"), seed=self.settings.seed)
             self.saved.save(fit_forest(labelled.where("split = 'train'"), LABEL, self.settings))
         return self.saved.load()

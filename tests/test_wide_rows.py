@@ -62,3 +62,7 @@ def test_the_map_layers_need_no_names(shuffles_of_names):
 
 def test_the_traffic_forest_needs_no_names(shuffles_of_names):
     assert shuffles_of_names("feature_importance", forest=SMALL_FOREST) < 0.5
+
+
+def test_the_ridership_forest_needs_no_names(shuffles_of_names):
+    assert shuffles_of_names("ridership_forest", forest=SMALL_FOREST) < 0.5
