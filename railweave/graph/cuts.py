@@ -5,12 +5,14 @@ subtree has a way out other than through its parent then depends only on the low
 number that its remaining edges reach.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railweave.graph.branches import find_branches
 from railweave.graph.components import connected_labels
 from railweave.graph.paths import least_costs
 from railweave.graph.structure import Graph, gather, loop_session
@@ -24,26 +26,32 @@ from railweave.sources.workspace import cleans_up, store, store_counted
 
 @dataclass(frozen=True)
 class SpanningForest:
-    """A breadth-first tree in each component of an undirected graph.
+    """A breadth-first tree in each component of an undirected graph, known by its weak edges.
 
-    ``nodes`` holds each vertex's ``parent`` (null at a root), its subtree's ``size`` and first
-    preorder number ``first``, the ``low`` and ``high`` numbers that the subtree touches without
-    using tree edges, and its ``component_size``. ``cross_edges`` are the edges outside the trees.
+    Both tables give subtrees by ``parent``, ``size`` and ``component_size``. ``sealed`` has the
+    ``id`` of those whose tree edge is their only way out. ``branches`` finds the biconnected
+    ``block`` of those whose tree edge shares no cycle with their parent's.
     """
 
-    nodes: DataFrame
-    cross_edges: DataFrame
-    is_numbered: bool = False
+    sealed: DataFrame
+    branches: Callable[[], DataFrame]
 
     @classmethod
     def of(cls, graph: Graph) -> "SpanningForest":
-        """Span a graph whose vertices have ``n_links``; well-linked roots keep trees shallow."""
-        return cls(*_span(graph), graph.is_numbered)
+        """Span a graph whose vertices have ``n_links``; well-linked roots keep trees shallow.
+
+        A numbered graph stays in its patches throughout. Joins shuffle far more, but take any ids
+        and cross paths of any length in few steps.
+        """
+        if graph.is_numbered and (branches := find_branches(graph)) is not None:
+            return cls(branches.where("is_bridge = 1"), lambda: branches)
+        nodes, cross_edges = _span(graph)
+        sealed = nodes.where("parent IS NOT NULL AND low >= first AND high < first + size")
+        return cls(sealed, partial(_join_branches, nodes, cross_edges, graph.is_numbered))
 
     def bridges(self) -> DataFrame:
         """The edges ``src < dst`` on no cycle, with the number of vertices on either side."""
-        sealed = self.nodes.where("parent IS NOT NULL AND low >= first AND high < first + size")
-        return sealed.selectExpr(
+        return self.sealed.selectExpr(
             "least(id, parent) AS src",
             "greatest(id, parent) AS dst",
             "if(id < parent, size, component_size - size) AS src_side",
@@ -54,26 +62,15 @@ class SpanningForest:
     def cut_vertices(self) -> DataFrame:
         """The vertices whose removal leaves ``n_pieces >= 2``, with ``n_cut_off`` vertices
         outside the largest piece."""
-        spans = self.nodes.selectExpr("id AS parent", "first AS start", "first + size AS stop")
-        children = salted_join(self.nodes.where("parent IS NOT NULL"), spans, "parent")
-        # A vertex stands for the tree edge above it; two such edges on one cycle share a block.
-        bypassing = children.where("low < start OR high >= stop").select("id", "parent")
-        on_cycles = Graph.of_edges(self.cross_edges.union(bypassing))
-        blocks = connected_labels(replace(on_cycles, is_numbered=self.is_numbered))
-        in_blocks = self.nodes.join(blocks, "id", "left").selectExpr(
-            "id", "parent", "size", "component_size", "coalesce(label, id) AS block"
-        )
-
-        below = in_blocks.groupBy(F.expr("parent AS id"), "block").agg(F.sum("size").alias("size"))
-        hanging = below.join(in_blocks, ["id", "block"], "left_anti").groupBy("id")
-        pieces = hanging.agg(
+        branches = self.branches().withColumn("others", F.col("component_size") - 1)
+        hanging = branches.groupBy("parent", "others", "block").agg(F.sum("size").alias("size"))
+        pieces = hanging.groupBy("parent", "others").agg(
             F.count("*").alias("n_below"),
             F.sum("size").alias("all_below"),
             F.max("size").alias("largest_below"),
         )
-        around = pieces.join(self.nodes.selectExpr("id", "component_size - 1 AS others"), "id")
-        return around.selectExpr(
-            "id",
+        return pieces.selectExpr(
+            "parent AS id",
             "n_below + int(others > all_below) AS n_pieces",
             "others - greatest(largest_below, others - all_below) AS n_cut_off",
         ).where("n_pieces >= 2")
@@ -130,7 +127,12 @@ class _Ancestry:
 
 @cleans_up
 def _span(graph: Graph) -> tuple[DataFrame, DataFrame]:
-    """The nodes and cross edges of a :class:`SpanningForest`."""
+    """The nodes of a :class:`SpanningForest`, and the edges outside its trees.
+
+    A node has its ``parent`` (null at a root), its subtree's ``size`` and first preorder number
+    ``first``, the ``low`` and ``high`` numbers that the subtree touches without using tree edges,
+    and its ``component_size``.
+    """
     members = store(connected_labels(graph).join(graph.vertices.select("id", "n_links"), "id"))
     components = members.groupBy("label").agg(
         F.expr(f"{key_of_largest('n_links', 'id')} AS root"),
@@ -155,6 +157,23 @@ def _span(graph: Graph) -> tuple[DataFrame, DataFrame]:
     return numbered.join(extremes, "id").join(sizes, "id"), cross_edges.select("src", "dst")
 
 
+def _join_branches(nodes: DataFrame, cross_edges: DataFrame, is_numbered: bool) -> DataFrame:
+    """The children whose ``block`` is not their parent's, in one row per parent and block."""
+    spans = nodes.selectExpr("id AS parent", "first AS start", "first + size AS stop")
+    children = salted_join(nodes.where("parent IS NOT NULL"), spans, "parent")
+    # A vertex stands for the tree edge above it; two such edges on one cycle share a block.
+    bypassing = children.where("low < start OR high >= stop").select("id", "parent")
+    on_cycles = Graph.of_edges(cross_edges.union(bypassing))
+    blocks = connected_labels(replace(on_cycles, is_numbered=is_numbered))
+    in_blocks = nodes.join(blocks, "id", "left").selectExpr(
+        "id", "parent", "size", "component_size", "coalesce(label, id) AS block"
+    )
+    below = in_blocks.where("parent IS NOT NULL").groupBy("parent", "block")
+    below = below.agg(F.sum("size").alias("size"), F.max("component_size").alias("component_size"))
+    above = in_blocks.selectExpr("id AS parent", "block")
+    return below.join(above, ["parent", "block"], "left_anti")
+
+
 def _parents(graph: Graph, roots: DataFrame) -> DataFrame:
     """For each vertex but the roots, its smallest neighbour one link closer to the root."""
     depths = least_costs(graph.both_ways(), roots)
