@@ -3,17 +3,21 @@
 from collections import defaultdict
 from itertools import pairwise
 from os.path import commonprefix
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from railweave.llm import anchors, suffix_array
+from railweave.llm import anchors, suffix_array, suffix_dedup
 from railweave.llm.suffix_dedup import Sharding, remove_repeats
+from railweave.llm.texts import excerpts, whole_texts
+from railweave.sources import workspace
 from tests.comparison import assert_same_rows
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import ODD_TEXTS, as_texts, documents, edited, prose
+from tests.sessions import scoped_settings
 
 repetitive = st.builds(
     lambda parts: "".join(part * times for part, times in parts).encode(),
@@ -81,3 +85,39 @@ def test_a_frequent_phrase_changes_no_result(spark, sharding):
     rows = [(n, f"{prose(n, 3)} {phrase} {prose(n % 25, 2)} {prose(n, 4)}") for n in range(60)]
     found = remove_repeats(documents(spark, rows), 40, sharding)
     assert_same_rows(found, without_repeats(rows, 40))
+
+
+def test_near_copies_are_cut_three_times_but_searched_once(spark, monkeypatch):
+    cuts, searches = Mock(wraps=suffix_dedup.map_texts), Mock(wraps=suffix_dedup.map_batches)
+    tables = Mock(wraps=workspace.scratch_folder)
+    monkeypatch.setattr(suffix_dedup, "map_texts", cuts)
+    monkeypatch.setattr(suffix_dedup, "map_batches", searches)
+    monkeypatch.setattr(workspace, "scratch_folder", tables)
+    rows = [(n, edited(prose(1, 40), 2, n % 70)) for n in range(80)]
+    found = remove_repeats(documents(spark, rows), 40, Sharding(300, 3))
+    assert_same_rows(found, without_repeats(rows, 40))
+    assert (cuts.call_count, searches.call_count) == (3, 1)
+    assert tables.call_count <= 2 * cuts.call_count + 2
+
+
+def test_the_pieces_of_a_frequent_anchor_are_split_between_tasks(spark, no_broadcasts):
+    columns = ["id", "0 AS start", "40 AS end", "id AS digest", "false AS recurs"]
+    pieces = spark.range(20_000).selectExpr(*columns, "if(id % 10 = 0, id, -1) AS anchor")
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with scoped_settings(spark, settings):
+        shared = suffix_dedup._with_shared_anchors(pieces)
+        assert [row.n_pieces for row in shared.collect()] == [18_000] * 18_000
+    assert "skew=true" in shared._jdf.queryExecution().executedPlan().toString()
+
+
+def test_excerpts_count_bytes_and_end_with_their_text(spark):
+    texts = {1: "Été \U0001f689", 2: None, 3: prose(5, 2_000)}
+    places = [(1, 1, 4), (1, 2, 2), (1, 7, 99), (2, 0, 5), *((3, n, n + 9) for n in range(500))]
+    spans = spark.createDataFrame(places, "doc_id long, start int, end int")
+    docs = whole_texts(documents(spark, [*texts.items(), (1, texts[1]), (4, "not wanted")]))
+    expected = [(start, (texts[key] or "").encode()[start:end]) for key, start, end in places]
+    assert_same_rows(excerpts(docs, spans.selectExpr("*", "start AS origin")), expected)
