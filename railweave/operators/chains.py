@@ -28,8 +28,7 @@ _LEVEL_BITS = 4
 
 def chain(register: DataFrame) -> DataFrame:
     """The hops of all lines of a stored register."""
-    stops = _stops_of(register)
-    return _link(store(stops.union(_line_starts(stops))))
+    return _link(_stops_of(register).union(store(_line_starts(register))))
 
 
 def cells_around(rows: DataFrame) -> DataFrame:
@@ -45,21 +44,29 @@ def rechain(hops: DataFrame, edited: DataFrame) -> DataFrame:
     ``hops`` must include all in the cells around those stops, before and after the edit. They form
     stretches that end at unedited stops, whose own hops lie outside and stay as they are.
     """
-    leaving = hops.selectExpr(*STOP_KEY, "dist_km", "src AS station_key", "true AS departs")
-    arriving = hops.selectExpr("line_name", "next_stop_no", "next_dist_km", "dst", "false").dropna()
-    unedited = leaving.union(arriving).join(edited, list(STOP_KEY), "left_anti")
+    both_ends = "stack(2, stop_no, dist_km, src, true, next_stop_no, next_dist_km, dst, false)"
+    ends = hops.select("line_name", F.expr(both_ends).alias(*_STOP, "departs"))
+    unedited = ends.where("stop_no IS NOT NULL").join(edited, list(STOP_KEY), "left_anti")
     new = _stops_of(edited)
     new_lines = _line_starts(new.select("line_name").subtract(hops[["line_name"]].distinct()))
     stops = unedited.union(new).union(new_lines).groupBy("line_name", *_STOP)
     return _link(store(stops.agg(F.bool_or("departs").alias("departs"))))
 
 
+def changed_hops(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each :data:`HOP_KEY` whose hop differs, with the ``old`` and ``new`` hop; one may be null."""
+    values = F.struct(*old.drop(*HOP_KEY).columns)
+    old, new = old.select(*HOP_KEY, values.alias("old")), new.select(*HOP_KEY, values.alias("new"))
+    return old.join(new, list(HOP_KEY), "full").where("old IS DISTINCT FROM new")
+
+
 def _stops_of(register: DataFrame) -> DataFrame:
     return keep_stops(register).selectExpr("line_name", *_STOP, "true AS departs")
 
 
 def _line_starts(stops: DataFrame) -> DataFrame:
-    return stops.select("line_name").distinct().selectExpr("*", _START, _START, "NULL", "true")
+    start = [f"{_START} AS stop_no", f"{_START} AS dist_km", "string(NULL) AS station_key"]
+    return stops.select("line_name").distinct().selectExpr("*", *start, "true AS departs")
 
 
 def _link(stops: DataFrame) -> DataFrame:

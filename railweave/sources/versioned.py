@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ CHANGES_PER_SNAPSHOT = 16
 ROWS_PER_PAGE = 2_000
 # A lookup of more keys than this meets most pages anyway, so it reads all and sifts their rows.
 MAX_SKIPPING_KEYS = 512
+_PREVIEW_ROWS = 4 * MAX_SKIPPING_KEYS
 _FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
 
 
@@ -61,13 +62,13 @@ class VersionedTable:
     def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
         """Like :meth:`read`, for the rows whose lookup keys occur in a stored table."""
         keys = wanted.select(*self._lookup_keys).distinct()
-        slots = keys.select(F.xxhash64(*self._lookup_keys)).take(MAX_SKIPPING_KEYS + 1)
+        slots = self._slots(wanted)
         if len(slots) > MAX_SKIPPING_KEYS:
-            rows = self._read(as_of, Sieve.of(wanted, self._lookup_keys).candidates)
+            rows = self._read_few(as_of, Sieve.of(wanted, self._lookup_keys).candidates)
         else:
             # Unlike a list of values, alternatives are checked one by one against page statistics.
             may_match = " OR ".join(["_slot IS NULL", *(f"_slot = {slot}L" for (slot,) in slots)])
-            rows = self._read(as_of, lambda stored: stored.where(may_match))
+            rows = self._read_few(as_of, lambda stored: stored.where(may_match))
         return rows.join(keys, self._lookup_keys, "left_semi").select(*self._schema.names)
 
     def obsolete_folders(self, keep_versions: int = 1) -> list[str]:
@@ -139,6 +140,30 @@ class VersionedTable:
         rows = untouched.unionByName(changed.where("NOT _deleted").drop("_deleted"))
         return rows.select(*self._schema.names)
 
+    def _read_few(self, as_of: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like :meth:`_read` with one scan per folder, if ``narrow`` leaves few rows to group."""
+        history = self._history(as_of)
+        if len(history) < 2:
+            return self._read(as_of, narrow)
+        stored = StructType([*self._schema]).add("_deleted", "boolean").add("_slot", "long")
+        reader = self._spark.read.schema(stored)
+        versions = [
+            reader.parquet(self._folder(version, kind)).withColumn("_version", F.lit(version))
+            for version, kind in history
+        ]
+        newest = F.max_by(F.struct("_deleted", *self._values), "_version").alias("_row")
+        rows = narrow(reduce(DataFrame.union, versions)).groupBy(*self._keys).agg(newest)
+        return rows.select(*self._keys, "_row.*").where("_deleted IS NOT TRUE").drop("_deleted")
+
+    def _slots(self, wanted: DataFrame) -> list[Row]:
+        """The distinct hashes of the wanted keys: all, or more than ``MAX_SKIPPING_KEYS``."""
+        slots = wanted.select(F.xxhash64(*self._lookup_keys))
+        # Unless keys repeat a lot, the first rows tell, and nothing is shuffled.
+        first = slots.take(_PREVIEW_ROWS)
+        if len(first) < _PREVIEW_ROWS or len(set(first)) > MAX_SKIPPING_KEYS:
+            return sorted(set(first))
+        return slots.distinct().take(MAX_SKIPPING_KEYS + 1)
+
     def _history(self, as_of: int | None = None) -> list[tuple[int, str]]:
         """The newest complete snapshot and the changes after it, oldest first."""
         history = []

@@ -52,15 +52,16 @@ class LiveGraph:
         before = store(self.register.lookup(edits, batch_id))
         after = store(changes.apply_edits(before, edits))
         old = store(self.hops.lookup(chains.cells_around(before.unionByName(after)), batch_id))
-        new = store(chains.rechain(old, after))
-        signed = new.selectExpr("*", "1L AS weight").union(old.selectExpr("*", "-1L"))
-        gone = old.join(new, list(chains.HOP_KEY), "left_anti")
+        changed = store(chains.changed_hops(old, chains.rechain(old, after)))
+        signs = "stack(2, new.src, new.dst, 1L, old.src, old.dst, -1L) AS (src, dst, weight)"
+        signed = changed.selectExpr("line_name", signs)
+        new = changed.where("new IS NOT NULL").select(*chains.HOP_KEY, "new.*")
         edge_gains, call_gains, _, _ = concurrently(
             updates.sparkSession,
             lambda: _add(self.edges, _sum_by(linking.drop_self_loops(signed), _EDGE_KEY), batch_id),
             lambda: _add(self.calls, _sum_by(signed, _CALL_KEY), batch_id),
             lambda: self.register.merge(after, batch_id + 1),
-            lambda: self.hops.merge(new.subtract(old), batch_id + 1, gone),
+            lambda: self.hops.merge(new, batch_id + 1, changed.where("new IS NULL")),
         )
         gains = store(_count(edge_gains, call_gains, "gain"))
         counts = store(_total(self.degrees.lookup(gains, batch_id), gains))
