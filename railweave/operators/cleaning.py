graph_variant_comparison: count the stops of all graphs in one pass

Symptom: The job read the stop register nine times and derived every station key twice for each graph.
Evidence: Each graph had its own scan for three distinct counts, which tripled the rows and shuffled about 80 MB, although its degree table already lists every station.
Fix: Count stops, spellings and lines for all three sets of rules in one scan, and take the number of stations from the degrees.
Effect: at 1 GB of input CPU 2780 -> 2194 s, shuffle 9.31 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.03 GB, longest task 44 -> 51 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 13907 -> 10294 s, shuffle 57.18 -> 44.25 GB, spill 0.00 -> 0.00 GB, read 22.47 -> 18.19 GB, longest task 71 -> 67 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 2979 -> 2357 s, shuffle 9.52 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.09 GB, longest task 44 -> 58 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -46,6 +46,12 @@ def is_complete(fields: Sequence[str]) -> Column:
     return reduce(and_, checks)
 
 
+def meets(rules: Rules) -> Column:
+    """Whether a typed row is one that :func:`keep_stops` keeps."""
+    has_fields = is_complete(rules.required)
+    return has_fields & rules.box.contains() if rules.box else has_fields
+
+
 def keep_stops(raw_stops: DataFrame, rules: Rules = DIRECTED_RULES) -> DataFrame:
     """The typed rows that meet ``rules``, each with its ``station_key``."""
     kept = coerce_numeric(raw_stops).where(is_complete(rules.required))

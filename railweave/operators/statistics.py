@@ -1,6 +1,6 @@
 """Figures about a network as a whole: size, distributions and growth."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from railweave.functions.parsing import to_date
 from railweave.functions.text import lower_case
 from railweave.operators import linking
+from railweave.operators.cleaning import Rules, coerce_numeric, meets
 from railweave.operators.ordering import OrderedGroups
 from railweave.sources.workspace import store
 
+_SIZES = ("stops", "stations", "spellings", "lines", "edges", "isolated")
+
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """Combine one-row summaries with different columns into one row, without a join."""
@@ -20,18 +23,33 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
 
 
-def network_size(stops: DataFrame, degrees: DataFrame) -> DataFrame:
-    """One row with the exact numbers of stops, stations, spellings, lines, edges and isolates."""
-    register = stops.agg(
-        F.count("*").alias("n_stops"),
-        F.count_distinct("station_key").alias("n_stations"),
-        F.count_distinct("station_name").alias("n_spellings"),
-        F.count_distinct("line_name").alias("n_lines"),
-    )
-    graph = degrees.selectExpr(
-        "coalesce(sum(degree) DIV 2, 0) AS n_edges", "count_if(degree = 0) AS n_isolated"
-    )
-    return side_by_side(register, graph)
+def network_size(raw_stops: DataFrame, graphs: Mapping[str, tuple[Rules, DataFrame]]) -> DataFrame:
+    """Each ``graph``'s exact numbers of stops, stations, spellings, lines, edges and isolates.
+
+    A graph is given by its rules and the ``degree`` of all its stations. One pass over the register
+    counts the stops, spellings and lines of all graphs.
+    """
+    texts = F.expr("stack(2, 'spelling', station_name, 'line', line_name)").alias("kind", "text")
+    kept = [meets(rules).alias(name) for name, (rules, _) in graphs.items()]
+    stops = coerce_numeric(raw_stops).select("station_name", "line_name", *kept)
+    n_uses = [F.count_if(name).alias(name) for name in graphs]
+    uses = stops.select(texts, *graphs).groupBy("kind", "text").agg(*n_uses)
+    register, summaries, rows = [], [], []
+    for name, (_, degrees) in graphs.items():
+        register += [
+            f"coalesce(sum({name}) FILTER (WHERE kind = 'line'), 0) AS {name}_stops",
+            f"count_if(kind = 'spelling' AND {name} > 0) AS {name}_spellings",
+            f"count_if(kind = 'line' AND {name} > 0) AS {name}_lines",
+        ]
+        summary = degrees.selectExpr(
+            f"count(*) AS {name}_stations",
+            f"coalesce(sum(degree) DIV 2, 0) AS {name}_edges",
+            f"count_if(degree = 0) AS {name}_isolated",
+        )
+        summaries.append(summary)
+        sizes = [F.col(f"{name}_{size}").alias(f"n_{size}") for size in _SIZES]
+        rows.append(F.struct(F.lit(name).alias("graph"), *sizes))
+    return side_by_side(uses.selectExpr(*register), *summaries).select(F.inline(F.array(*rows)))
 
 
 def estimate_size(lines: OrderedGroups, log2_registers: int = 14) -> DataFrame:

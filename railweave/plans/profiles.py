@@ -1,13 +1,13 @@
 """Descriptive figures about lines and about the network as a whole."""
 
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railweave.functions.geo import SERVICE_BOX, Box
 from railweave.network import DirectedNetwork, MapNetwork, MultiNetwork
 from railweave.operators import lines, linking, statistics
+from railweave.operators.cleaning import DIRECTED_RULES, MAP_RULES, MULTIGRAPH_RULES
 from railweave.sources.tables import read_stops
 from railweave.sources.workspace import store
 
@@ -15,17 +15,13 @@ from railweave.sources.workspace import store
 def graph_variant_comparison(spark: SparkSession, source: str, box: Box = SERVICE_BOX) -> DataFrame:
     """Show how the three sets of cleaning and linking rules change the size of the network."""
     raw_stops = read_stops(spark, source)
-    networks = {
-        "directed": DirectedNetwork(raw_stops),
-        "undirected": MapNetwork(raw_stops, box),
-        "multigraph": MultiNetwork(raw_stops),
+    links = MapNetwork(raw_stops, box).degrees.withColumnRenamed("n_links", "degree")
+    graphs = {
+        "directed": (DIRECTED_RULES, DirectedNetwork(raw_stops).degrees),
+        "undirected": (replace(MAP_RULES, box=box), links),
+        "multigraph": (MULTIGRAPH_RULES, MultiNetwork(raw_stops).degrees),
     }
-    sizes = {
-        name: statistics.network_size(it.stops, it.degrees.withColumnRenamed("n_links", "degree"))
-        for name, it in networks.items()
-    }
-    rows = [size.select(F.lit(name).alias("graph"), "*") for name, size in sizes.items()]
-    return reduce(DataFrame.union, rows)
+    return statistics.network_size(raw_stops, graphs)
 
 
 def line_profiles(spark: SparkSession, source: str) -> DataFrame:
