@@ -9,7 +9,9 @@ import pyarrow.compute as pc
 
 from railweave.functions.geo import EARTH_RADIUS_KM, Box, Grid
 
-SETTLED_SCHEMA = "key string, other_key string, metres long"
+SEEKER_COLUMNS = ("lat", "lon", "n_lines", "line_bits", "main_line")
+SETTLED_SCHEMA = """key string, other_key string, metres long,
+    lat double, lon double, n_lines long, line_bits long, main_line string"""
 MAX_NEIGHBOURS = 128
 _SEEKERS_AT_ONCE = 8_000
 # A distance this close to half a metre might be rounded the other way in SQL.
@@ -18,7 +20,8 @@ _NONE = 2**63 - 1
 
 
 def settle_transfers(box: Box, max_metres: int, degrees: float, tile: pa.Table) -> pa.Table:
-    """Each ``key``'s transfer if that is certain, no row if it has none, and else a row of nulls.
+    """Each ``key``'s transfer if that is certain, no row if it has none, and else a row without
+    ``metres`` that has the :data:`SEEKER_COLUMNS` for a further search.
 
     A transfer is in doubt if the tile's border is as near, if very many stations are, or if the
     digests of both stations' lines do not rule out a common one.
@@ -46,6 +49,8 @@ def settle_transfers(box: Box, max_metres: int, degrees: float, tile: pa.Table)
         "other_key": tile["key"].take(pa.array(others, mask=~is_sure)),
         "metres": pa.array(metres, mask=~is_sure),
     }
+    in_doubt = pa.array(np.arange(len(tile)), mask=is_sure)
+    transfers |= {name: tile[name].take(in_doubt) for name in SEEKER_COLUMNS}
     return pa.table(transfers).filter(is_found | ~is_sure)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railweave.functions.geo import Box, Grid, great_circle_km, whole_metres
-from railweave.operators.nearby import SETTLED_SCHEMA, settle_transfers
+from railweave.operators.nearby import SEEKER_COLUMNS, SETTLED_SCHEMA, settle_transfers
 from railweave.operators.ordering import OrderedGroups
 from railweave.operators.ranking import key_of_largest
 from railweave.operators.sieve import Sieve, sift
@@ -43,22 +43,23 @@ def nearest_transfers(
     """
     placed = _place(stations, calls, box)
     settled, waiting = _search_tiles(placed, box, max_metres)
-    waiting, n_waiting = store_counted(waiting.drop("pile"))
+    waiting, n_waiting = store_counted(waiting)
     if not n_waiting:
         return settled
 
-    members = _pile_up(placed)
-    others = members.selectExpr(*[f"{name} AS other_{name}" for name in members.columns])
-    tops = others.where(f"other_turn <= {_DEPTH_GROWTH}")
-    slack = 1 + 1000 * (members.agg(F.max("spread_km")).first()[0] or 0)
+    alone, piled = map(_as_others, _pile_up(placed))
+    tops = alone.unionByName(piled.where(f"other_turn <= {_DEPTH_GROWTH}"))
+    slack = 1 + 1000 * (piled.agg(F.max("other_spread_km")).first()[0] or 0)
     answers = [settled]
     for radius in _search_radii(tops, box, max_metres):
         grid = Grid.reaching(radius + slack, box)
         seeking = waiting.withColumn("cell", grid.cells_in_reach())
         sought = tops.withColumn("cell", grid.cell("other_lat", "other_lon"))
         nearby = salted_join(seeking, sift(sought, seeking, ["cell"]), "cell")
-        best = _search_piles(nearby.drop("cell"), others, calls, radius)
+        best = _search_piles(nearby.drop("cell"), piled, calls, radius)
         answers.append(best.select("key", "best.other_key", "best.metres"))
+        if radius == max_metres:
+            break
         waiting, n_waiting = store_counted(waiting.join(best, "key", "left_anti"))
         if not n_waiting:
             break
@@ -70,9 +71,10 @@ def _search_tiles(placed: DataFrame, box: Box, max_metres: int) -> tuple[DataFra
     tiles = Tiles.of(placed.drop("is_long", "pile"), Grid.reaching(_LEAST_TILE_METRES / 2, box))
     settle = partial(settle_transfers, box, max_metres, tiles.degrees)
     found = store(tiles.search(settle, SETTLED_SCHEMA))
-    unsure = found.where("metres IS NULL").select("key").union(tiles.crowded.select("key"))
-    waiting = sift(placed, unsure, ["key"]).join(unsure, "key", "left_semi")
-    return found.where("metres IS NOT NULL").withColumnRenamed("key", "station_key"), waiting
+    settled = found.where("metres IS NOT NULL").drop(*SEEKER_COLUMNS)
+    unsure = found.where("metres IS NULL").select("key", *SEEKER_COLUMNS)
+    waiting = unsure.union(tiles.crowded.select(*unsure.columns))
+    return settled.withColumnRenamed("key", "station_key"), waiting
 
 
 def _place(stations: DataFrame, calls: DataFrame, box: Box) -> DataFrame:
@@ -95,8 +97,11 @@ def _place(stations: DataFrame, calls: DataFrame, box: Box) -> DataFrame:
     return placed.withColumn("pile", pile)
 
 
-def _pile_up(stations: DataFrame) -> DataFrame:
-    """Give each station a ``turn`` in its pile, and that pile's size and spread."""
+def _pile_up(stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each station a ``turn`` in its pile, and that pile's size and spread.
+
+    The first table has only stations that are alone; the second, stored, has all the rest.
+    """
     shared = Sieve.of_repeats(stations, ["pile"])
     alone = shared.others(stations).selectExpr("*", "1L turn", "1L pile_size", "0D spread_km")
     placed = store(shared.candidates(stations))
@@ -105,7 +110,11 @@ def _pile_up(stations: DataFrame) -> DataFrame:
         great_circle_km("min(lat)", "min(lon)", "max(lat)", "max(lon)").alias("spread_km"),
     )
     in_turn = OrderedGroups.of(placed, ["pile"], ["key"]).with_position("turn").rows
-    return alone.unionByName(store(salted_join(in_turn, extents, "pile")))
+    return alone, store(salted_join(in_turn, extents, "pile"))
+
+
+def _as_others(stations: DataFrame) -> DataFrame:
+    return stations.selectExpr(*[f"{name} AS other_{name}" for name in stations.columns])
 
 
 def _search_radii(tops: DataFrame, box: Box, max_metres: int) -> list[int]:
@@ -121,7 +130,7 @@ def _search_radii(tops: DataFrame, box: Box, max_metres: int) -> list[int]:
     return radii
 
 
-def _search_piles(pairs: DataFrame, others: DataFrame, calls: DataFrame, radius: int) -> DataFrame:
+def _search_piles(pairs: DataFrame, piled: DataFrame, calls: DataFrame, radius: int) -> DataFrame:
     """Each ``key``'s ``best`` transfer within the radius, from its pairs with the tops of piles."""
     km = great_circle_km("lat", "lon", "other_lat", "other_lon")
     distances = {
@@ -135,7 +144,9 @@ def _search_piles(pairs: DataFrame, others: DataFrame, calls: DataFrame, radius:
         goes_deeper = f"(other_turn = {depth} AND other_pile_size > {depth})"
         is_candidate = f"(metres <= {radius} AND other_main_line <> main_line)"
         pairs = pairs.withColumns(distances).where(worth_a_look)
-        pairs = store(pairs.where(f"{is_candidate} OR {goes_deeper}"))
+        pairs, n_pairs = store_counted(pairs.where(f"{is_candidate} OR {goes_deeper}"))
+        if not n_pairs and best is not None:
+            return best
         found = _without_common_line(pairs.where(is_candidate), calls)
         found = found.selectExpr("key", "struct(metres, other_key) AS best")
         found = found if best is None else found.union(best)
@@ -151,7 +162,7 @@ def _search_piles(pairs: DataFrame, others: DataFrame, calls: DataFrame, radius:
         )
         if not n_probes:
             return best
-        pairs = salted_join(probes, others, ["other_pile", "other_turn"])
+        pairs = salted_join(probes, piled, ["other_pile", "other_turn"])
 
 
 def _without_common_line(pairs: DataFrame, calls: DataFrame) -> DataFrame:
@@ -163,7 +174,7 @@ def _without_common_line(pairs: DataFrame, calls: DataFrame) -> DataFrame:
         "if(n_lines <= other_n_lines, other_key, key) AS busier",
     )
     ends = doubtful.selectExpr("explode(array(key, other_key)) AS station_key")
-    calls = sift(calls, ends, ["station_key"])
+    calls = store(sift(calls, ends, ["station_key"]))
     busier_calls = calls.selectExpr("station_key AS busier", "line_name")
     on_lines = salted_join(doubtful, calls, "station_key")
     sharing = on_lines.join(busier_calls, ["busier", "line_name"])
